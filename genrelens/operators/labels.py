@@ -81,7 +81,8 @@ def expand_copies(df: DataFrame, count_col: str, out: str = "copy_no") -> DataFr
     chunks = chunks.repartition("__chunk", *[c for c in df.columns if c != count_col])
     lo = F.col("__chunk") * COPY_CHUNK + 1
     hi = F.least(F.col(count_col), (F.col("__chunk") + 1) * COPY_CHUNK)
-    return chunks.withColumn(out, F.explode(F.sequence(lo, hi)).cast("int")).drop("__chunk", count_col)
+    expanded = chunks.withColumn(out, F.explode(F.sequence(lo, hi)))
+    return expanded.withColumn(out, F.col(out).cast("int")).drop("__chunk", count_col)
 
 
 def validated_label_rows(label_rows: DataFrame) -> DataFrame:
