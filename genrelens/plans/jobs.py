@@ -557,3 +557,55 @@ def pending_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     path = _ws(spark, source_dir).path("pending_analysis")
     write_stage(H.pending_analysis(t.review_files, t.query_texts, t.analyzer_calls), path)
     return read_stage(spark, path)
+
+
+# --- legacy and incremental jobs ---------------------------------------------------------------------------
+
+def build_legacy_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The older profile: untrimmed, unlemmatised entities merged within a review by the
+    pairwise running average, a mean per genre and entity, TF-IDF over the merged facts,
+    no strength filter and no histogram; written one output per genre and orientation."""
+    t = Tables(spark, source_dir)
+    rows = M.review_mentions(t.review_files, t.analyzer_calls, t.analyzer_entities, t.noun_index,
+                             t.lemma_exceptions, t.suffix_rules, lemmas=False)
+    rows = rows.withColumn("entity", normalize_name("name"))
+    key = ["collection", "orientation", "review_id", "entity"]
+    merged = fold_average(rows, key, ["entity_pos"], out="sentiment").withColumn("entity_pos", F.lit(0))
+    facts = L.fan_out(merged, L.review_labels(L.decoded_labels(t.label_rows)))
+    stats = P.entity_stats(facts).persist()
+    weights = P.tf_idf(stats, P.vocabulary(stats))
+    out = weights.select("collection", "orientation", "genre", "entity", "tfidf", "vocab_index",
+                         F.col("avg_sent").alias("sentiment"))
+    path = _ws(spark, source_dir).path("legacy_profiles")
+    write_stage(out, path, ["collection", "orientation", "genre"])
+    return read_stage(spark, path, ["collection", "orientation", "genre", "entity", "tfidf", "vocab_index",
+                                    "sentiment"])
+
+
+def upsert_mentions(spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Start from mentions of calls before ``cutoff``, merge the later calls by review; return the store."""
+    from genrelens.plans import incremental as I
+
+    t = Tables(spark, source_dir)
+    ws = _ws(spark, source_dir)
+    store = ws.scratch("mentions_store")
+    calls = t.analyzer_calls
+    early = calls.where(F.col("called_at") < F.lit(cutoff))
+    I.write_mentions_store(spark, store, I.mentions_from_calls(t, early))
+    late = calls.where(F.col("called_at") >= F.lit(cutoff))
+    I.upsert_mentions(spark, store, t, late, calls, staging=ws.scratch("mentions_staging"))
+    return read_stage(spark, store, I.STORE_COLS)
+
+
+def incremental_profiles(spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Profiles built from calls before ``cutoff``, refreshed with all calls; only changed genres rewritten."""
+    from genrelens.plans import incremental as I
+
+    t = Tables(spark, source_dir)
+    ws = _ws(spark, source_dir)
+    store = ws.scratch("profile_store")
+    calls = t.analyzer_calls
+    early = I.mentions_from_calls(t, calls.where(F.col("called_at") < F.lit(cutoff))).drop("call_id")
+    write_stage(I.profiles_from_mentions(t, early), store, ["collection", "orientation", "genre"])
+    after = _profiles(spark, source_dir)
+    return I.refresh_profiles(spark, store, after, ws.scratch("profile_refresh"))
