@@ -14,6 +14,14 @@ QUERY_TEXT_KEY = ["query_id", "text_no"]
 DICTIONARY_ROWS = 5_000_000
 
 
+def review_key_rows(paths: DataFrame, path: str = "path") -> DataFrame:
+    """(collection, orientation, review_id) of the review paths that yield an id."""
+    k = review_key(path)
+    return paths.select(k["collection"].alias("collection"), k["orientation"].alias("orientation"),
+                        k["review_id"].alias("review_id")).where(
+        F.col("review_id").isNotNull() & F.col("collection").isNotNull()).distinct()
+
+
 def current_calls(calls: DataFrame, text_key: list[str]) -> DataFrame:
     """Latest OK call of each text (by called_at, ties by larger call_id): ``text_key + [call_id]``.
 

@@ -78,15 +78,19 @@ def profiles_from_mentions(t: Tables, mentions: DataFrame) -> DataFrame:
     return P.profiles(stats, P.vocabulary(stats))
 
 
-def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging: str) -> DataFrame:
+def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging: str,
+                     groups: DataFrame | None = None) -> DataFrame:
     """Rewrite in ``store`` only the genres whose profile rows differ from ``after``.
 
     Returns per (collection, orientation, genre): rows before and after and
-    whether the genre changed.
+    whether the genre changed. With ``groups``, only those (collection,
+    orientation) groups are compared.
     """
     key = ["collection", "orientation", "genre"]
     row_key = key + ["entity"]
     before = read_stage(spark, store, P.PROFILE_COLS)
+    if groups is not None:
+        before = before.join(groups, ["collection", "orientation"])
     vals = [c for c in P.PROFILE_COLS if c not in row_key]
     b = before.select(*row_key, F.struct(*vals).alias("b"), F.lit(1).alias("in_b"))
     a = after.select(*row_key, F.struct(*vals).alias("a"), F.lit(1).alias("in_a"))
