@@ -60,6 +60,15 @@ def mention_sentiments(entities: DataFrame) -> DataFrame:
     )
 
 
+def name_forms(entities: DataFrame) -> DataFrame:
+    """Distinct normalised forms of all entity names: a one-column scan, no join.
+
+    A superset of the forms of any selection of calls, so the lemma map is
+    computed once and independently of the current-call join.
+    """
+    return entities.select(entity_from_name("name").alias("form")).distinct()
+
+
 def entity_lemmas(
     forms: DataFrame, nouns: DataFrame, exceptions: DataFrame, rules: DataFrame, form: str = "form"
 ) -> DataFrame:
@@ -143,7 +152,7 @@ def review_mentions(
     reviews = files.join(cur, "path").drop("path")
     rows = entity_rows(entities, reviews)
     if lemmas:
-        rows = lemmatize(rows, entity_lemmas(rows.select(F.col("entity").alias("form")), nouns, exceptions, rules))
+        rows = lemmatize(rows, entity_lemmas(name_forms(entities), nouns, exceptions, rules))
     cols = REVIEW_KEY + ["entity_pos", "name", "entity", "sentiment"]
     return rows.select(*cols, *(["call_id"] if with_call_id else []))
 
@@ -160,5 +169,5 @@ def query_mentions(
     texts = query_texts.select(*QUERY_TEXT_KEY).distinct()
     cur = current_calls(calls, QUERY_TEXT_KEY).join(texts, QUERY_TEXT_KEY)
     rows = entity_rows(entities, cur)
-    rows = lemmatize(rows, entity_lemmas(rows.select(F.col("entity").alias("form")), nouns, exceptions, rules))
+    rows = lemmatize(rows, entity_lemmas(name_forms(entities), nouns, exceptions, rules))
     return rows.select(*QUERY_TEXT_KEY, "entity_pos", "name", "entity", "sentiment")

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from importlib import resources
 
-ORACLE_NAMES = ["build_mentions"]
+ORACLE_NAMES = [
+    "build_mentions", "mention_sentiments", "normalized_entity_names", "entity_lemmas", "review_file_ids",
+    "analyzer_call_outcomes",
+]
 
 
 def load(name: str) -> str:

@@ -87,3 +87,24 @@ def test_label_reports_consistent(spark, src):
         assert r.labelled + r.unlabelled_reviews == r.reviews
     ids = jobs.label_row_ids(spark, src).toPandas()
     assert ids.groupby("label_file").first_row.min().eq(1).all()
+
+
+@pytest.mark.parametrize("name,key", [
+    ("mention_sentiments", ["call_id", "entity_pos"]),
+    ("normalized_entity_names", ["name"]),
+    ("entity_lemmas", ["form"]),
+    ("review_file_ids", ["path"]),
+    ("analyzer_call_outcomes", ["review_path", "query_id", "text_no"]),
+])
+def test_jobs_match_sql(spark, src, con, name, key):
+    got = getattr(jobs, name)(spark, src).toPandas()
+    exp = con.execute(sql.load(name)).df()
+    assert len(got) == len(exp)
+    g = got.sort_values(key, na_position="first").reset_index(drop=True)
+    e = exp.sort_values(key, na_position="first").reset_index(drop=True)
+    for c in got.columns:
+        a, b = g[c], e[c]
+        if a.dtype.kind == "f" or b.dtype.kind == "f":
+            assert np.allclose(a.astype(float), b.astype(float), atol=1e-12, equal_nan=True), c
+        else:
+            assert (a.fillna(-1).astype(str).values == b.fillna(-1).astype(str).values).all(), c
