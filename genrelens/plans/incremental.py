@@ -26,6 +26,14 @@ CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 MENTION_BUCKETS = 64
 REVIEW = ["collection", "orientation", "review_id"]
 STORE_COLS = S.MENTION_COLS + ["call_id"]
+STORE_SCHEMA = (
+    "collection string, orientation string, review_id bigint, entity_pos int, name string, entity string, "
+    "sentiment double, call_id bigint, bucket int"
+)
+PROFILE_SCHEMA = (
+    "entity string, tf bigint, tfidf double, vocab_index int, avg_sent double, std_sent double, "
+    "num_sents bigint, sent_hist array<bigint>, collection string, orientation string, genre string"
+)
 
 
 def _bucket(n: int) -> F.Column:
@@ -88,7 +96,7 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     """
     key = ["collection", "orientation", "genre"]
     row_key = key + ["entity"]
-    before = read_stage(spark, store, P.PROFILE_COLS)
+    before = spark.read.schema(PROFILE_SCHEMA).parquet(store).select(*P.PROFILE_COLS)
     if groups is not None:
         before = before.join(groups, ["collection", "orientation"])
     vals = [c for c in P.PROFILE_COLS if c not in row_key]
@@ -103,5 +111,5 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     summary = read_stage(spark, f"{staging}/summary")
     changed = summary.where("changed").select(*key)
     write_stage(after.join(changed, key), f"{staging}/rows")
-    write_stage(read_stage(spark, f"{staging}/rows", P.PROFILE_COLS), store, key)
+    write_stage(spark.read.schema(PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS), store, key)
     return summary.select(*key, "rows_before", "rows_after", "changed")

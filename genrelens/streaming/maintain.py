@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from genrelens.operators import mentions as M
 from genrelens.plans import incremental as I
 from genrelens.session import path_exists
-from genrelens.sources.stages import read_stage, write_stage
+from genrelens.sources.stages import write_stage
 from genrelens.sources.tables import SCHEMAS
 
 KINDS = ("analyzer_calls", "analyzer_entities", "review_files")
@@ -65,7 +65,7 @@ class RawTables:
             rows = batch.where(F.col("kind") == kind).select(*cols)
             path = f"{self.root}/{kind}/batch={batch_id}"
             write_stage(rows, path)
-            new[kind] = read_stage(self.spark, path)
+            new[kind] = self.spark.read.schema(SCHEMAS[kind]).parquet(path)
         return new
 
     def table(self, kind: str) -> DataFrame:
@@ -113,12 +113,12 @@ def upsert_reviews(spark: SparkSession, store: str, rows: DataFrame, reviews: Da
     touched = reviews.select("collection", "orientation", "bucket").distinct()
     new_rows = rows.withColumn("bucket", I._bucket(buckets)).select(*I.STORE_COLS, "bucket")
     if path_exists(spark, store):
-        old = read_stage(spark, store).select(*I.STORE_COLS, "bucket")
+        old = spark.read.schema(new_rows.schema).parquet(store).select(*I.STORE_COLS, "bucket")
         kept = old.join(touched, ["collection", "orientation", "bucket"]).join(
             reviews, I.REVIEW + ["bucket"], "left_anti")
         new_rows = kept.unionByName(new_rows)
     write_stage(new_rows, staging)
-    write_stage(read_stage(spark, staging), store, ["collection", "orientation", "bucket"])
+    write_stage(spark.read.schema(new_rows.schema).parquet(staging), store, ["collection", "orientation", "bucket"])
     reviews.unpersist()
 
 
@@ -171,7 +171,7 @@ def profile_updater(spark: SparkSession, tables, mentions_store: str, profile_st
 
     def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict) -> None:
         groups = reviews.select("collection", "orientation").distinct()
-        mentions = read_stage(spark, mentions_store, I.STORE_COLS).drop("call_id").join(
+        mentions = spark.read.schema(I.STORE_SCHEMA).parquet(mentions_store).select(*I.STORE_COLS).drop("call_id").join(
             groups, ["collection", "orientation"])
         facts = L.fan_out(mentions, L.review_labels(L.decoded_labels(tables.label_rows)))
         stats = P.entity_stats(facts).persist()
@@ -206,12 +206,12 @@ def ranking_updater(spark: SparkSession, tables, model, ranking_store: str, stat
         rows = ranks.withColumn("bucket", bucket)
         tb = touched.withColumn("bucket", bucket)
         if path_exists(spark, ranking_store):
-            old = read_stage(spark, ranking_store)
+            old = spark.read.schema(rows.schema).parquet(ranking_store)
             kept = old.join(tb.select("bucket").distinct(), "bucket").join(tb, ["query_id", "bucket"], "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
         staging = f"{state}/ranking_staging/{batch_id}"
         write_stage(rows, staging)
-        write_stage(read_stage(spark, staging), ranking_store, ["bucket"])
+        write_stage(spark.read.schema(rows.schema).parquet(staging), ranking_store, ["bucket"])
         touched.unpersist()
 
     return hook
