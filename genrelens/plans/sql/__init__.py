@@ -10,12 +10,27 @@ from importlib import resources
 
 ORACLE_NAMES = [
     "build_mentions", "mention_sentiments", "normalized_entity_names", "entity_lemmas", "review_file_ids",
-    "analyzer_call_outcomes",
+    "analyzer_call_outcomes", "decoded_genre_labels", "build_facts", "build_profiles", "entity_vocabulary",
+    "genre_tfidf", "genre_tfidf_min_tf", "term_weights", "genre_bags", "entity_sentiment_stats",
+    "top_genre_entities", "genre_sentiment_summary", "most_positive_mentions", "genre_merged_sentiment",
+    "merge_duplicate_mentions", "genre_domain",
 ]
 
 
+INCLUDE = "-- include: "
+
+
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The statement of ``name``; ``-- include: <part>`` lines are replaced by that part's text."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    out = []
+    for line in text.splitlines():
+        if line.startswith(INCLUDE):
+            part = load(line[len(INCLUDE):].strip())
+            out.append("\n".join(x for x in part.splitlines() if not x.startswith("-- ")) + ",")
+        else:
+            out.append(line)
+    return "\n".join(out).replace(",\nSELECT", "\nSELECT")
 
 
 def oracles() -> dict[str, str]:

@@ -51,7 +51,8 @@ def build_mentions(
         t.review_files, t.analyzer_calls, t.analyzer_entities, t.noun_index, t.lemma_exceptions,
         t.suffix_rules, collection, orientation,
     )
-    write_stage(rows, ws.path("mentions"), ["collection", "orientation"])
+    full = collection is None and orientation is None
+    write_stage(rows, ws.path("mentions"), ["collection", "orientation"], replace_all=full)
     write_stage(unkeyed_review_files(t.review_files), ws.path("bad_paths"))
     ws.mark_complete("mentions")
     return mentions_stage(spark, source_dir, ws, build=False)
@@ -75,7 +76,7 @@ def build_facts(
     mentions = mentions_stage(spark, source_dir, ws)
     labels = L.review_labels(L.decoded_labels(t.label_rows))
     facts = L.fan_out(mentions, labels)
-    write_stage(facts, ws.path("facts"), ["collection", "orientation"])
+    write_stage(facts, ws.path("facts"), ["collection", "orientation"], replace_all=True)
     ws.mark_complete("facts")
     return facts_stage(spark, source_dir, ws, build=False)
 
@@ -96,8 +97,9 @@ def build_profiles(
 ) -> DataFrame:
     """Profiles of every genre, written partitioned by collection, orientation and genre.
 
-    Only the partitions written are replaced, so profiling one collection
-    or orientation leaves the stored profiles of the others untouched.
+    A run restricted to a collection or orientation replaces only the
+    partitions it writes, leaving the stored profiles of the others
+    untouched; an unrestricted run replaces the whole stage.
     """
     ws = ws or workspace(spark, source_dir)
     facts = facts_stage(spark, source_dir, ws)
@@ -107,7 +109,8 @@ def build_profiles(
         facts = facts.where(F.col("orientation") == orientation)
     stats = P.entity_stats(facts).persist()
     prof = P.profiles(stats, P.vocabulary(stats))
-    write_stage(prof, ws.path("profiles"), ["collection", "orientation", "genre"])
+    full = collection is None and orientation is None
+    write_stage(prof, ws.path("profiles"), ["collection", "orientation", "genre"], replace_all=full)
     ws.mark_complete("profiles")
     stats.unpersist()
     return profiles_stage(spark, source_dir, ws, build=False)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False) -> None:
     """Write a stage as Parquet.
 
-    Without partition columns the stage is replaced; with them only the
-    partitions present in ``df`` are replaced (dynamic overwrite), so a run
-    for one collection or genre leaves the others untouched.
+    Without partition columns, or with ``replace_all``, the whole stage is
+    replaced. Otherwise only the partitions present in ``df`` are replaced
+    (dynamic overwrite), so a run for one collection or genre leaves the
+    others untouched.
     """
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        mode = "static" if replace_all else "dynamic"
+        w = w.option("partitionOverwriteMode", mode).partitionBy(*partition_by)
     w.parquet(path)
 
 

@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,22 +90,31 @@ def test_label_reports_consistent(spark, src):
     assert ids.groupby("label_file").first_row.min().eq(1).all()
 
 
-@pytest.mark.parametrize("name,key", [
-    ("mention_sentiments", ["call_id", "entity_pos"]),
-    ("normalized_entity_names", ["name"]),
-    ("entity_lemmas", ["form"]),
-    ("review_file_ids", ["path"]),
-    ("analyzer_call_outcomes", ["review_path", "query_id", "text_no"]),
-])
-def test_jobs_match_sql(spark, src, con, name, key):
+
+def _norm(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return "|".join(_norm(x) for x in v)
+    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
+        return "<null>"
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float):
+        return "0" if v == 0 else f"{v:.9g}"
+    return str(v)
+
+
+def _rows(df, cols):
+    return sorted(tuple(_norm(v) for v in r) for r in df[cols].itertuples(index=False))
+
+
+@pytest.mark.parametrize("name", sql.ORACLE_NAMES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_equals_sql(spark, data_dir, name, scale):
+    src = os.path.join(data_dir, scale)
+    c = duckdb.connect()
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM '{src}/{t}.parquet'")
+    exp = c.execute(sql.load(name)).df()
     got = getattr(jobs, name)(spark, src).toPandas()
-    exp = con.execute(sql.load(name)).df()
-    assert len(got) == len(exp)
-    g = got.sort_values(key, na_position="first").reset_index(drop=True)
-    e = exp.sort_values(key, na_position="first").reset_index(drop=True)
-    for c in got.columns:
-        a, b = g[c], e[c]
-        if a.dtype.kind == "f" or b.dtype.kind == "f":
-            assert np.allclose(a.astype(float), b.astype(float), atol=1e-12, equal_nan=True), c
-        else:
-            assert (a.fillna(-1).astype(str).values == b.fillna(-1).astype(str).values).all(), c
+    assert list(exp.columns) == list(got.columns)
+    assert _rows(exp, list(got.columns)) == _rows(got, list(got.columns))
