@@ -13,24 +13,38 @@ ORACLE_NAMES = [
     "analyzer_call_outcomes", "decoded_genre_labels", "build_facts", "build_profiles", "entity_vocabulary",
     "genre_tfidf", "genre_tfidf_min_tf", "term_weights", "genre_bags", "entity_sentiment_stats",
     "top_genre_entities", "genre_sentiment_summary", "most_positive_mentions", "genre_merged_sentiment",
-    "merge_duplicate_mentions", "genre_domain",
+    "merge_duplicate_mentions", "genre_domain", "query_mentions", "query_entity_stats", "pooled_query_sentiment",
+    "query_summaries", "train_genre_classifier", "classify_texts", "classify_texts_raw_tf", "relative_genre_scores",
+    "evaluate_classifier",
 ]
 
 
 INCLUDE = "-- include: "
 
 
-def load(name: str) -> str:
-    """The statement of ``name``; ``-- include: <part>`` lines are replaced by that part's text."""
+def load(name: str, _seen: set[str] | None = None) -> str:
+    """The statement of ``name``; ``-- include: <part>`` lines are replaced by that part's text.
+
+    Each part is included once, however many parts ask for it.
+    """
+    top = _seen is None
+    seen = set() if _seen is None else _seen
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     out = []
     for line in text.splitlines():
         if line.startswith(INCLUDE):
-            part = load(line[len(INCLUDE):].strip())
-            out.append("\n".join(x for x in part.splitlines() if not x.startswith("-- ")) + ",")
+            part_name = line[len(INCLUDE):].strip()
+            if part_name in seen:
+                continue
+            seen.add(part_name)
+            part = load(part_name, seen)
+            part = "\n".join(x for x in part.splitlines() if not x.startswith("-- ")).strip()
+            if part:
+                out.append(part if part.endswith(",") else part + ",")
         else:
             out.append(line)
-    return "\n".join(out).replace(",\nSELECT", "\nSELECT")
+    joined = "\n".join(out)
+    return joined.replace(",\nSELECT", "\nSELECT") if top else joined
 
 
 def oracles() -> dict[str, str]:

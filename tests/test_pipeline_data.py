@@ -92,6 +92,8 @@ def test_label_reports_consistent(spark, src):
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return "|".join(_norm(x) for x in v)
     if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
