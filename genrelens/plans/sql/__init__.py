@@ -15,7 +15,8 @@ ORACLE_NAMES = [
     "top_genre_entities", "genre_sentiment_summary", "most_positive_mentions", "genre_merged_sentiment",
     "merge_duplicate_mentions", "genre_domain", "query_mentions", "query_entity_stats", "pooled_query_sentiment",
     "query_summaries", "train_genre_classifier", "classify_texts", "classify_texts_raw_tf", "relative_genre_scores",
-    "evaluate_classifier",
+    "evaluate_classifier", "match_texts_gaussian", "match_texts_histogram", "match_texts_premerged",
+    "weighted_match_scores", "compare_orientations", "orientation_overlap", "top_match_entities",
 ]
 
 

@@ -101,6 +101,7 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
+        v = round(v, 9)
         return "0" if v == 0 else f"{v:.9g}"
     return str(v)
 
