@@ -17,6 +17,10 @@ ORACLE_NAMES = [
     "query_summaries", "train_genre_classifier", "classify_texts", "classify_texts_raw_tf", "relative_genre_scores",
     "evaluate_classifier", "match_texts_gaussian", "match_texts_histogram", "match_texts_premerged",
     "weighted_match_scores", "compare_orientations", "orientation_overlap", "top_match_entities",
+    "label_row_ids", "pair_reviews_labels_by_position", "label_join_coverage", "label_rows_validated",
+    "film_genre_reviews", "pending_analysis", "stage_row_counts", "genre_stat_lists", "review_mention_lists",
+    "read_reviews_joined", "genre_label_index", "upsert_mentions", "write_profiles_partitioned",
+    "read_selected_profiles", "build_legacy_profiles",
 ]
 
 
