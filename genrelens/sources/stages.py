@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# each partition folder is written by up to this many tasks (rows spread by a hash)
+FILES_PER_PARTITION = 4
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False) -> None:
@@ -13,6 +17,12 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
     (dynamic overwrite), so a run for one collection or genre leaves the
     others untouched.
     """
+    if partition_by:
+        # cluster rows by folder first, spread over a few tasks per folder by a hash of
+        # the remaining columns, so folders get a few files and a large folder many writers
+        rest = [c for c in df.columns if c not in partition_by][:2]
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(FILES_PER_PARTITION)) if rest else F.lit(0)
+        df = df.repartition(*[F.col(c) for c in partition_by], salt)
     w = df.write.mode("overwrite")
     if partition_by:
         mode = "static" if replace_all else "dynamic"

@@ -52,12 +52,13 @@ def test_vocabulary_order_and_cap(spark):
 def test_rank_in_groups_matches_row_number(spark):
     rows = [(g, f"e{i:04d}", (i * 7919) % 13) for g in ("x", "y", None) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, e string, n int").repartition(9)
-    got = rank_in_groups(df, ["g"], [F.col("n").desc(), F.col("e").asc()], out="pos", start=1)
     w = Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("e").asc())
     exp = df.withColumn("pos", F.row_number().over(w))
-    a = sorted((r.g or "", r.e, r.pos) for r in got.collect())
     b = sorted((r.g or "", r.e, r.pos) for r in exp.collect())
-    assert a == b
+    for small_rows in (0, 10_000):
+        got = rank_in_groups(df, ["g"], [F.col("n").desc(), F.col("e").asc()], out="pos", start=1,
+                             small_rows=small_rows)
+        assert sorted((r.g or "", r.e, r.pos) for r in got.collect()) == b
 
 
 def test_profiles_threshold_and_single_value(spark):
