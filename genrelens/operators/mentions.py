@@ -168,6 +168,7 @@ def query_mentions(
     """Mention rows of each listed query text's current analysis, with the review rules."""
     texts = query_texts.select(*QUERY_TEXT_KEY).distinct()
     cur = current_calls(calls, QUERY_TEXT_KEY).join(texts, QUERY_TEXT_KEY)
-    rows = entity_rows(entities, cur)
-    rows = lemmatize(rows, entity_lemmas(name_forms(entities), nouns, exceptions, rules))
+    rows = entity_rows(entities, cur).persist()
+    # query texts are few: lemmatise only their own forms
+    rows = lemmatize(rows, entity_lemmas(rows.select(F.col("entity").alias("form")), nouns, exceptions, rules))
     return rows.select(*QUERY_TEXT_KEY, "entity_pos", "name", "entity", "sentiment")

@@ -111,5 +111,6 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     summary = read_stage(spark, f"{staging}/summary")
     changed = summary.where("changed").select(*key)
     write_stage(after.join(changed, key), f"{staging}/rows")
-    write_stage(spark.read.schema(PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS), store, key)
+    write_stage(spark.read.schema(PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS), store, key,
+                cluster=True)
     return summary.select(*key, "rows_before", "rows_after", "changed")

@@ -514,7 +514,7 @@ def write_profiles_partitioned(spark: SparkSession, source_dir: str, genres: tup
     if genres is not None:
         prof = prof.where(F.col("genre").isin(list(genres)))
     path = _ws(spark, source_dir).path("profile_store")
-    write_stage(prof, path, ["collection", "orientation", "genre"])
+    write_stage(prof, path, ["collection", "orientation", "genre"], cluster=True)
     return S.read_profiles(spark, path)
 
 
@@ -577,7 +577,7 @@ def build_legacy_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     out = weights.select("collection", "orientation", "genre", "entity", "tfidf", "vocab_index",
                          F.col("avg_sent").alias("sentiment"))
     path = _ws(spark, source_dir).path("legacy_profiles")
-    write_stage(out, path, ["collection", "orientation", "genre"])
+    write_stage(out, path, ["collection", "orientation", "genre"], cluster=True)
     return read_stage(spark, path, ["collection", "orientation", "genre", "entity", "tfidf", "vocab_index",
                                     "sentiment"])
 

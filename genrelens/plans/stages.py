@@ -110,7 +110,7 @@ def build_profiles(
     stats = P.entity_stats(facts).persist()
     prof = P.profiles(stats, P.vocabulary(stats))
     full = collection is None and orientation is None
-    write_stage(prof, ws.path("profiles"), ["collection", "orientation", "genre"], replace_all=full)
+    write_stage(prof, ws.path("profiles"), ["collection", "orientation", "genre"], replace_all=full, cluster=True)
     ws.mark_complete("profiles")
     stats.unpersist()
     return profiles_stage(spark, source_dir, ws, build=False)

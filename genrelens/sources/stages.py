@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 FILES_PER_PARTITION = 4
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False) -> None:
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False,
+                cluster: bool = False) -> None:
     """Write a stage as Parquet.
 
     Without partition columns, or with ``replace_all``, the whole stage is
     replaced. Otherwise only the partitions present in ``df`` are replaced
     (dynamic overwrite), so a run for one collection or genre leaves the
-    others untouched.
+    others untouched. ``cluster`` shuffles rows by folder first; it suits
+    aggregated tables with many folders (profiles per genre), not large
+    stages with few folders, whose writers should stay as many as the tasks.
     """
-    if partition_by:
+    if partition_by and cluster:
         # cluster rows by folder first, spread over a few tasks per folder by a hash of
         # the remaining columns, so folders get a few files and a large folder many writers
         rest = [c for c in df.columns if c not in partition_by][:2]
