@@ -263,3 +263,60 @@ __all__ = [
     "NaiveBayesModel", "fit_naive_bayes", "classify", "relative_scores", "evaluate", "label_index",
     "fit_forest", "forest_scores", "forest_idf", "rank_scores", "to_vectors",
 ]
+
+
+def cross_validate_nb(facts: DataFrame, folds: int, grid: list[tuple[int, int]], cap: int = 262_144) -> DataFrame:
+    """Held-out accuracy of Naive Bayes for every (min_tf, min_df) setting and fold, in one keyed job.
+
+    ``facts`` carries a ``fold`` column (0..folds-1, drawn by review). Counts
+    are aggregated per (fold, genre, entity) once; the training counts of a
+    held-out fold are the totals minus that fold, so raw facts are never
+    replicated, only aggregates, once per setting. A setting keeps training
+    (genre, entity) counts of at least ``min_tf`` and entities found in at
+    least ``min_df`` genres. Held-out bags are scored with the sparse form
+    ``-ln N + sum x ln(w + 1) - (sum x) ln(W + V)``, so no dense theta table is
+    built. Returns min_tf, min_df, fold, accuracy, rows.
+    """
+    from genrelens.operators.ranking import rank_in_groups
+
+    per_fold = facts.groupBy("fold", "genre", "entity").agg(F.count(F.lit(1)).alias("tf_h")).persist()
+    total = per_fold.groupBy("genre", "entity").agg(F.sum("tf_h").alias("tf_all"))
+    held = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("h")
+    train = (
+        total.select("genre", "entity", "tf_all", held)
+        .join(per_fold.withColumnRenamed("fold", "h"), ["h", "genre", "entity"], "left")
+        .select("h", "genre", "entity", (F.col("tf_all") - F.coalesce("tf_h", F.lit(0))).alias("tf"))
+        .where(F.col("tf") > 0)
+    )
+    settings = F.explode(F.array(*[F.struct(F.lit(a).alias("min_tf"), F.lit(b).alias("min_df")) for a, b in grid]))
+    key = ["min_tf", "min_df", "h"]
+    tr = train.select("*", settings.alias("s")).select("s.min_tf", "s.min_df", "h", "genre", "entity", "tf") \
+        .where(F.col("tf") >= F.col("min_tf"))
+    ent = tr.groupBy(*key, "entity").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total")) \
+        .where(F.col("df") >= F.col("min_df"))
+    ent = rank_in_groups(ent, key, [F.col("total").desc(), F.col("entity").asc()], out="vi").where(F.col("vi") < cap)
+    tr = tr.join(ent.select(*key, "entity", "df"), key + ["entity"]).persist()
+    groups = tr.groupBy(*key).agg(F.countDistinct("genre").alias("n"), F.countDistinct("entity").alias("v"))
+    voc = ent.select(*key, "entity", "df").join(groups, key).withColumn(
+        "idf", F.log((F.col("n") + F.lit(1.0)) / (F.col("df") + F.lit(1.0))))
+    w = tr.join(voc.select(*key, "entity", "idf"), key + ["entity"]).withColumn("w", F.col("tf") * F.col("idf"))
+    wt = w.groupBy(*key, "genre").agg(F.sum("w").alias("W"))
+    model_genres = tr.select(*key, "genre").distinct().join(wt, key + ["genre"], "left").join(groups, key)
+    test = per_fold.select(F.col("fold").alias("h"), F.col("genre").alias("true_genre"), "entity",
+                           F.col("tf_h").alias("tf"))
+    feats = test.join(voc.select(*key, "entity", "idf"), ["h", "entity"]).withColumn("x", F.col("tf") * F.col("idf"))
+    s2 = feats.groupBy(*key, "true_genre").agg(F.sum("x").alias("sx"))
+    s1 = feats.join(w.select(*key, "entity", "genre", "w"), key + ["entity"]).groupBy(*key, "true_genre", "genre") \
+        .agg(F.sum(F.col("x") * F.log(F.col("w") + F.lit(1.0))).alias("s1"))
+    known = test.select("h", "true_genre").distinct().join(model_genres.select(*key, F.col("genre").alias("true_genre")),
+                                                             ["h", "true_genre"])
+    pairs = known.join(model_genres, key).join(s1, key + ["true_genre", "genre"], "left") \
+        .join(s2, key + ["true_genre"], "left")
+    score = (-F.log(F.col("n").cast("double")) + F.coalesce("s1", F.lit(0.0))
+             - F.coalesce("sx", F.lit(0.0)) * F.log(F.coalesce("W", F.lit(0.0)) + F.col("v")))
+    wr = Window.partitionBy(*key, "true_genre").orderBy(F.col("log_score").desc(), F.col("genre").asc())
+    pred = pairs.withColumn("log_score", score).withColumn("r", F.row_number().over(wr)).where("r = 1")
+    return pred.groupBy(*key).agg(
+        F.avg((F.col("genre") == F.col("true_genre")).cast("double")).alias("accuracy"),
+        F.count(F.lit(1)).alias("rows"),
+    ).select("min_tf", "min_df", F.col("h").cast("int").alias("fold"), "accuracy", "rows")

@@ -625,28 +625,15 @@ def cross_validate_classifier(spark: SparkSession, source_dir: str, folds: int =
 
     Folds are drawn by review (a hash of the review id), so every genre keeps
     rows in each fold. For each fold and setting the model is fitted on the
-    other folds' genre bags and scored on the held-out fold's bags. Rows:
+    other folds' genre bags and scored on the held-out fold's bags, all
+    settings and folds in one keyed job. Rows:
     one per setting and fold, plus the mean per setting (fold null) with the
     best setting by mean accuracy flagged.
     """
     facts = _train_group(spark, source_dir).withColumn(
-        "fold", F.pmod(F.xxhash64("review_id"), F.lit(folds)).cast("int")).persist()
-    parts = []
-    for f in range(folds):
-        train_st = P.entity_stats(facts.where(F.col("fold") != f)).persist()
-        test = facts.where(F.col("fold") == f).groupBy("genre", "entity").agg(F.count(F.lit(1)).alias("tf")) \
-            .withColumn("split", F.lit(f"fold{f}"))
-        for min_tf in min_tf_grid:
-            st = train_st.where(F.col("tf") >= min_tf)
-            for min_df in min_df_grid:
-                keep = st.groupBy("entity").agg(F.count(F.lit(1)).alias("__df")).where(F.col("__df") >= min_df)
-                st2 = st.join(keep.select("entity"), "entity").persist()
-                model, _ = C.fit_naive_bayes(st2.select("genre", "entity", "tf"), P.vocabulary(st2))
-                ev = C.evaluate(test, model).where(F.col("metric") == "accuracy")
-                row = ev.first()
-                parts.append((min_tf, min_df, f, float(row.value) if row and row.value is not None else None,
-                              int(row.rows) if row else 0))
-    df = spark.createDataFrame(parts, "min_tf int, min_df int, fold int, accuracy double, rows bigint")
+        "fold", F.pmod(F.xxhash64("review_id"), F.lit(folds)).cast("int"))
+    grid = [(a, b) for a in min_tf_grid for b in min_df_grid]
+    df = C.cross_validate_nb(facts, folds, grid).persist()
     mean = df.groupBy("min_tf", "min_df").agg(F.avg("accuracy").alias("accuracy"), F.sum("rows").alias("rows"))
     best = mean.orderBy(F.col("accuracy").desc(), "min_tf", "min_df").first()
     mean = mean.select("min_tf", "min_df", F.lit(None).cast("int").alias("fold"), "accuracy", "rows",

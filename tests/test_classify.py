@@ -80,3 +80,32 @@ def test_classify_scores_and_probabilities(spark):
     assert all(r.log_score == pytest.approx(-math.log(4)) for r in by_q[3])
     rel = C.relative_scores(q, analysed, model).collect()
     assert len(rel) == 12
+
+
+def test_keyed_cross_validation_equals_per_fold_fits(spark):
+    import random
+
+    rng = random.Random(5)
+    genres = ["Action", "Comedy", "Drama", "Horror", "War"]
+    rows = []
+    for review in range(120):
+        g = genres[review % 5]
+        for pos in range(rng.randint(3, 12)):
+            # entities skewed toward the review's genre, made up for the test
+            e = f"{g.lower()}{rng.randint(0, 6)}" if rng.random() < 0.6 else f"common{rng.randint(0, 9)}"
+            rows.append(("reviews", "pos", review, pos, g, e, 1.0, review % 3))
+    facts = spark.createDataFrame(
+        rows, "collection string, orientation string, review_id bigint, entity_pos int, genre string, "
+              "entity string, sentiment double, fold int")
+    grid = [(1, 1), (2, 1), (1, 2)]
+    keyed = {(r.min_tf, r.min_df, r.fold): r.accuracy for r in C.cross_validate_nb(facts, 3, grid).collect()}
+    for (min_tf, min_df) in grid:
+        for f in range(3):
+            st = P.entity_stats(facts.where(F.col("fold") != f)).where(F.col("tf") >= min_tf)
+            keep = st.groupBy("entity").count().where(F.col("count") >= min_df).select("entity")
+            st = st.join(keep, "entity")
+            model, _ = C.fit_naive_bayes(st.select("genre", "entity", "tf"), P.vocabulary(st))
+            test = facts.where(F.col("fold") == f).groupBy("genre", "entity").agg(F.count(F.lit(1)).alias("tf")) \
+                .withColumn("split", F.lit("x"))
+            acc = C.evaluate(test, model).where("metric = 'accuracy'").first().value
+            assert keyed[(min_tf, min_df, f)] == pytest.approx(acc)
