@@ -28,17 +28,18 @@ from genrelens.session import path_exists
 from genrelens.sources.stages import write_stage
 from genrelens.sources.tables import SCHEMAS
 
-KINDS = ("analyzer_calls", "analyzer_entities", "review_files")
+KINDS = ("analyzer_calls", "analyzer_entities", "review_files", "query_texts")
 
 
 def _envelope(spark: SparkSession, folders: dict[str, str], max_files: int) -> DataFrame:
     """One stream of all three inputs: ``kind`` plus every column of each, nulls elsewhere."""
+    kinds = [k for k in KINDS if k in folders]
     fields = []
     for kind in KINDS:
         for f in SCHEMAS[kind].fields:
             fields.append((f"{kind}__{f.name}", f.dataType))
     parts = []
-    for kind in KINDS:
+    for kind in kinds:
         s = spark.readStream.schema(SCHEMAS[kind]).option("maxFilesPerTrigger", max_files).parquet(folders[kind])
         cols = [F.lit(kind).alias("kind")]
         for name, dtype in fields:
@@ -58,9 +59,9 @@ class RawTables:
         self.spark = spark
         self.root = root
 
-    def append(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def append(self, batch: DataFrame, batch_id: int, kinds=KINDS) -> dict[str, DataFrame]:
         new = {}
-        for kind in KINDS:
+        for kind in kinds:
             cols = [F.col(f"{kind}__{f.name}").alias(f.name) for f in SCHEMAS[kind].fields]
             rows = batch.where(F.col("kind") == kind).select(*cols)
             path = f"{self.root}/{kind}/batch={batch_id}"
@@ -78,12 +79,13 @@ class RawTables:
 class _Dictionaries:
     """Input tables that do not stream (lemma dictionaries, labels, query texts)."""
 
-    def __init__(self, tables, raw: RawTables):
+    def __init__(self, tables, raw: RawTables, streamed):
         self._t = tables
         self._raw = raw
+        self._streamed = set(streamed)
 
     def __getattr__(self, name):
-        if name in KINDS:
+        if name in self._streamed:
             return self._raw.table(name)
         return getattr(self._t, name)
 
@@ -133,23 +135,26 @@ def run_review_mentions(
 ) -> None:
     """Run the mentions stream until the arrived files are processed (``availableNow``).
 
-    ``folders`` maps each streamed table to its arrival folder; ``tables``
-    gives the non-streamed inputs; ``state`` holds the raw tables, staging
+    ``folders`` maps each streamed table (the analyzer's calls and entity
+    rows, review files, optionally query texts) to its arrival folder;
+    ``tables`` gives the non-streamed inputs; ``state`` holds the raw tables, staging
     folders and the streaming checkpoint.
-    ``on_batch(batch_id, reviews, raw, new)`` runs after each upsert with the
-    changed review keys, the raw tables and the batch's new rows.
+    ``on_batch(batch_id, reviews, raw, new, inputs)`` runs after each upsert
+    with the changed review keys, the raw tables, the batch's new rows and
+    the inputs (streamed kinds read from the raw tables).
     """
     raw = RawTables(spark, f"{state}/raw")
-    dicts = _Dictionaries(tables, raw)
+    streamed = [k for k in KINDS if k in folders]
+    dicts = _Dictionaries(tables, raw, streamed)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new = raw.append(batch, batch_id)
+        new = raw.append(batch, batch_id, streamed)
         paths = affected_reviews(raw, new).persist()
         keyed = M.review_key_rows(paths)
         rows = recompute_mentions(dicts, raw, paths)
         upsert_reviews(spark, store, rows, keyed, f"{state}/staging/{batch_id}")
         if on_batch is not None:
-            on_batch(batch_id, keyed, raw, new)
+            on_batch(batch_id, keyed, raw, new, dicts)
         paths.unpersist()
 
     q = (
@@ -169,7 +174,7 @@ def profile_updater(spark: SparkSession, tables, mentions_store: str, profile_st
     from genrelens.operators import labels as L
     from genrelens.operators import profiles as P
 
-    def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict) -> None:
+    def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict, inputs) -> None:
         groups = reviews.select("collection", "orientation").distinct()
         mentions = spark.read.schema(I.STORE_SCHEMA).parquet(mentions_store).select(*I.STORE_COLS).drop("call_id").join(
             groups, ["collection", "orientation"])
@@ -190,13 +195,16 @@ def ranking_updater(spark: SparkSession, tables, model, ranking_store: str, stat
     from genrelens.operators import classify as C
     from genrelens.operators import queries as Q
 
-    def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict) -> None:
+    def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict, inputs) -> None:
         calls = raw.table("analyzer_calls")
         by_calls = new["analyzer_calls"].where(F.col("query_id").isNotNull()).select("query_id")
         by_entities = new["analyzer_entities"].select("call_id").distinct().join(calls, "call_id").where(
             F.col("query_id").isNotNull()).select("query_id")
-        touched = by_calls.unionByName(by_entities).distinct().persist()
-        texts = tables.query_texts.join(touched, "query_id")
+        touched = by_calls.unionByName(by_entities)
+        if "query_texts" in new:
+            touched = touched.unionByName(new["query_texts"].select("query_id"))
+        touched = touched.distinct().persist()
+        texts = inputs.query_texts.join(touched, "query_id")
         qm = M.query_mentions(texts, calls, raw.table("analyzer_entities"), tables.noun_index,
                               tables.lemma_exceptions, tables.suffix_rules)
         analysed = M.current_calls(calls, ["query_id", "text_no"]).join(
