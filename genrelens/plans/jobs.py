@@ -410,24 +410,40 @@ def save_reload_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- random forest -------------------------------------------------------------------------------
 
-def _forest(spark: SparkSession, source_dir: str, seed: int = 42):
+def _forest_inputs(spark: SparkSession, source_dir: str):
     st = P.entity_stats(_train_group(spark, source_dir)).persist()
     vocab = P.vocabulary(st).persist()
-    tf = P.genre_tfidf_min_tf(st, vocab, 0.01)
-    model, labels, size = C.fit_forest(tf, vocab, seed=seed)
-    return model, labels, size, tf, vocab
+    return P.genre_tfidf_min_tf(st, vocab, 0.01), vocab
 
 
 def train_forest_classifier(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Fit the random forest (20 trees, depth 5, Gini, 32 bins) and save it; returns its trees' summary."""
-    model, labels, size, _, _ = _forest(spark, source_dir, seed)
-    path = _ws(spark, source_dir).path("model", "forest")
-    model.write().overwrite().save(path)
+    """Fit the random forest (20 trees, depth 5, Gini, 32 bins) and save it with its labels and
+    vocabulary size; returns one row per tree (depth, nodes) with the feature and class counts."""
+    tf, vocab = _forest_inputs(spark, source_dir)
+    model, labels, size = C.fit_forest(tf, vocab, seed=seed)
+    ws = _ws(spark, source_dir)
+    model.write().overwrite().save(ws.path("model", "forest"))
+    spark.createDataFrame([(g, i, size) for i, g in enumerate(labels)], "genre string, genre_id int, size bigint") \
+        .coalesce(1).write.mode("overwrite").parquet(ws.path("model", "forest_labels"))
+    ws.mark_complete("model", "forest")
     rows = [(i, t.depth, t.numNodes) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree int, depth int, nodes int").withColumn(
         "num_features", F.lit(size)).withColumn("num_classes", F.lit(len(labels)))
 
 
+def _forest(spark: SparkSession, source_dir: str, seed: int = 42):
+    """The saved forest (fitted first when missing), its labels, size and training inputs."""
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    ws = _ws(spark, source_dir)
+    if not ws.exists("model", "forest"):
+        train_forest_classifier(spark, source_dir, seed)
+    model = RandomForestClassificationModel.load(ws.path("model", "forest"))
+    lab = spark.read.parquet(ws.path("model", "forest_labels")).orderBy("genre_id").collect()
+    tf, vocab = _forest_inputs(spark, source_dir)
+    return model, [r.genre for r in lab], int(lab[0].size), tf, vocab
+
+
 def classify_texts_forest(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """The three best genres of every query by the forest's raw vote score."""
     model, labels, size, tf, vocab = _forest(spark, source_dir, seed)

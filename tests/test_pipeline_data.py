@@ -121,3 +121,23 @@ def test_job_equals_sql(spark, data_dir, name, scale):
     got = getattr(jobs, name)(spark, src).toPandas()
     assert list(exp.columns) == list(got.columns)
     assert _rows(exp, list(got.columns)) == _rows(got, list(got.columns))
+
+
+def test_forest_scores_are_vote_shares(spark, src):
+    ranks = jobs.classify_texts_forest(spark, src).toPandas()
+    assert set(ranks["rank"]) <= {1, 2, 3}
+    assert ((ranks.score >= 0) & (ranks.score <= 20)).all()
+    total = ranks.score / (1 - ranks.relative)
+    assert np.allclose(total[ranks.relative < 1], 20.0)
+    for _, g in ranks.groupby("query_id"):
+        g = g.sort_values("rank")
+        assert (np.diff(g.score.values) <= 1e-12).all()
+    ev = jobs.evaluate_forest(spark, src).toPandas()
+    assert set(ev.split) <= {"train", "test"} and ((ev.value >= 0) & (ev.value <= 1)).all()
+
+
+def test_cross_validation_rows(spark, src):
+    cv = jobs.cross_validate_classifier(spark, src).toPandas()
+    means = cv[cv.fold.isna()]
+    assert len(means) == 4 and means.best.sum() == 1
+    assert ((cv.accuracy >= 0) & (cv.accuracy <= 1)).all()
