@@ -24,6 +24,7 @@ from genrelens.sources.tables import Tables
 
 CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 MENTION_BUCKETS = 64
+DOUBLE_COLS = {"tfidf", "avg_sent", "std_sent"}
 REVIEW = ["collection", "orientation", "review_id"]
 STORE_COLS = S.MENTION_COLS + ["call_id"]
 STORE_SCHEMA = (
@@ -100,9 +101,19 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     if groups is not None:
         before = before.join(groups, ["collection", "orientation"])
     vals = [c for c in P.PROFILE_COLS if c not in row_key]
-    b = before.select(*row_key, F.struct(*vals).alias("b"), F.lit(1).alias("in_b"))
-    a = after.select(*row_key, F.struct(*vals).alias("a"), F.lit(1).alias("in_a"))
-    cmp = b.join(a, row_key, "full").withColumn("diff", ~F.col("a").eqNullSafe(F.col("b")))
+    b = before.select(*row_key, *[F.col(c).alias(f"b_{c}") for c in vals], F.lit(1).alias("in_b"))
+    a = after.select(*row_key, *[F.col(c).alias(f"a_{c}") for c in vals], F.lit(1).alias("in_a"))
+    cmp = b.join(a, row_key, "full")
+    same = F.col("in_a").isNotNull() & F.col("in_b").isNotNull()
+    for c in vals:
+        x, y = F.col(f"b_{c}"), F.col(f"a_{c}")
+        if c in DOUBLE_COLS:
+            # equal up to rounding: the same facts summed in another order may differ in the last bit
+            close = F.abs(x - y) <= F.lit(1e-12) * F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
+            same = same & (x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
+        else:
+            same = same & x.eqNullSafe(y)
+    cmp = cmp.withColumn("diff", ~same)
     per_genre = cmp.groupBy(*key).agg(
         F.count("in_b").alias("rows_before"), F.count("in_a").alias("rows_after"),
         F.max(F.col("diff").cast("int")).cast("boolean").alias("changed"),

@@ -141,3 +141,21 @@ def test_cross_validation_rows(spark, src):
     means = cv[cv.fold.isna()]
     assert len(means) == 4 and means.best.sum() == 1
     assert ((cv.accuracy >= 0) & (cv.accuracy <= 1)).all()
+
+
+def test_profile_refresh_rewrites_only_changed_genres(spark, src, scratch):
+    from genrelens.plans import incremental as I
+    from genrelens.sources.stages import write_stage
+
+    prof = S.profiles_stage(spark, src)
+    store = f"{scratch}/store"
+    write_stage(prof, store, ["collection", "orientation", "genre"], cluster=True)
+    same = I.refresh_profiles(spark, store, prof, f"{scratch}/r1").toPandas()
+    assert not same.changed.any()
+    drama = (F.col("genre") == "Drama") & (F.col("collection") == "reviews") & (F.col("orientation") == "pos")
+    altered = prof.withColumn("tf", F.when(drama, F.col("tf") + 1).otherwise(F.col("tf")))
+    out = I.refresh_profiles(spark, store, altered, f"{scratch}/r2").toPandas()
+    changed = out[out.changed]
+    assert list(zip(changed.collection, changed.orientation, changed.genre)) == [("reviews", "pos", "Drama")]
+    stored = S.read_profiles(spark, store)
+    assert stored.exceptAll(altered.select(*stored.columns)).count() == 0
