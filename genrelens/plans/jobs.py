@@ -655,3 +655,15 @@ def cross_validate_classifier(spark: SparkSession, source_dir: str, folds: int =
     mean = mean.select("min_tf", "min_df", F.lit(None).cast("int").alias("fold"), "accuracy", "rows",
                        ((F.col("min_tf") == best.min_tf) & (F.col("min_df") == best.min_df)).alias("best"))
     return df.withColumn("best", F.lit(None).cast("boolean")).unionByName(mean)
+
+
+def unkeyed_review_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review files whose names yield no review id, with the file name: they never enter the pipeline."""
+    k = review_key("path")
+    return S.unkeyed_review_files(Tables(spark, source_dir).review_files).select(
+        "path", k["file_name"].alias("file_name"))
+
+
+def label_na_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per label file: distinct lines and lines whose payload decoded to ["NA"]."""
+    return L.na_counts(L.decoded_labels(Tables(spark, source_dir).label_rows))

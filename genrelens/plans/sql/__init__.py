@@ -20,7 +20,8 @@ ORACLE_NAMES = [
     "label_row_ids", "pair_reviews_labels_by_position", "label_join_coverage", "label_rows_validated",
     "film_genre_reviews", "pending_analysis", "stage_row_counts", "genre_stat_lists", "review_mention_lists",
     "read_reviews_joined", "genre_label_index", "upsert_mentions", "write_profiles_partitioned",
-    "read_selected_profiles", "build_legacy_profiles", "save_reload_classifier",
+    "read_selected_profiles", "build_legacy_profiles", "save_reload_classifier", "unkeyed_review_files",
+    "label_na_counts",
 ]
 
 
