@@ -159,3 +159,22 @@ def test_profile_refresh_rewrites_only_changed_genres(spark, src, scratch):
     assert list(zip(changed.collection, changed.orientation, changed.genre)) == [("reviews", "pos", "Drama")]
     stored = S.read_profiles(spark, store)
     assert stored.exceptAll(altered.select(*stored.columns)).count() == 0
+
+
+def test_hashed_and_approximate_counts(spark, src):
+    facts = S.facts_stage(spark, src)
+    key = ["collection", "orientation", "genre"]
+    exact = facts.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("entity").alias("d")).toPandas()
+    hashed = jobs.hashed_term_counts(spark, src).toPandas()
+    assert hashed.bucket.between(0, 1023).all()
+    sums = hashed.groupby(key).tf.sum().reset_index().merge(exact, on=key)
+    assert (sums.tf == sums.n).all()
+    approx = jobs.approx_genre_entity_counts(spark, src).toPandas().merge(exact, on=key)
+    assert (approx.facts == approx.n).all()
+    assert (abs(approx.approx_entities - approx.d) <= 0.05 * approx.d).all()
+    # one entity lands in one bucket in every genre
+    from genrelens.operators.profiles import hashed_term_counts
+
+    one = spark.createDataFrame([("c", "o", "g1", "movie"), ("c", "o", "g2", "movie")],
+                                "collection string, orientation string, genre string, entity string")
+    assert len({r.bucket for r in hashed_term_counts(one).collect()}) == 1
