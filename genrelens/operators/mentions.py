@@ -118,8 +118,15 @@ def entity_lemmas(
 
 
 def lemmatize(df: DataFrame, lemmas: DataFrame, column: str = "entity") -> DataFrame:
-    """Replace ``column`` by its lemma (a left join on the distinct forms)."""
-    lm = lemmas.select(F.col("form").alias(column), F.col("lemma").alias("__lemma"))
+    """Replace ``column`` by its lemma (a left join on the distinct forms).
+
+    A few forms (``movie``, ``film``) carry a large share of all mentions, so
+    a shuffle join on the form would load one task with them; the map has
+    one row per distinct form and is broadcast when a count proves it small.
+    """
+    lm = bounded_broadcast(
+        lemmas.select(F.col("form").alias(column), F.col("lemma").alias("__lemma")), DICTIONARY_ROWS
+    )
     return df.join(lm, column, "left").withColumn(column, F.coalesce("__lemma", column)).drop("__lemma")
 
 
