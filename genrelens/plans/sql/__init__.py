@@ -21,11 +21,13 @@ ORACLE_NAMES = [
     "film_genre_reviews", "pending_analysis", "stage_row_counts", "genre_stat_lists", "review_mention_lists",
     "read_reviews_joined", "genre_label_index", "upsert_mentions", "write_profiles_partitioned",
     "read_selected_profiles", "build_legacy_profiles", "save_reload_classifier", "unkeyed_review_files",
-    "label_na_counts",
+    "label_na_counts", "incremental_profiles",
 ]
 
 
 INCLUDE = "-- include: "
+# includes a part again, with its own parts, inside a nested WITH scope
+INCLUDE_FRESH = "-- include-fresh: "
 
 
 def load(name: str, _seen: set[str] | None = None) -> str:
@@ -38,7 +40,11 @@ def load(name: str, _seen: set[str] | None = None) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     out = []
     for line in text.splitlines():
-        if line.startswith(INCLUDE):
+        if line.startswith(INCLUDE_FRESH):
+            part = load(line[len(INCLUDE_FRESH):].strip(), set())
+            part = "\n".join(x for x in part.splitlines() if not x.startswith("-- ")).strip()
+            out.append(part.rstrip(","))
+        elif line.startswith(INCLUDE):
             part_name = line[len(INCLUDE):].strip()
             if part_name in seen:
                 continue
