@@ -279,7 +279,7 @@ def cross_validate_nb(facts: DataFrame, folds: int, grid: list[tuple[int, int]],
     """
     from genrelens.operators.ranking import rank_in_groups
 
-    per_fold = facts.groupBy("fold", "genre", "entity").agg(F.count(F.lit(1)).alias("tf_h")).persist()
+    per_fold = facts.groupBy("fold", "genre", "entity").agg(F.count(F.lit(1)).alias("tf_h"))
     total = per_fold.groupBy("genre", "entity").agg(F.sum("tf_h").alias("tf_all"))
     held = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("h")
     train = (
@@ -295,7 +295,7 @@ def cross_validate_nb(facts: DataFrame, folds: int, grid: list[tuple[int, int]],
     ent = tr.groupBy(*key, "entity").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total")) \
         .where(F.col("df") >= F.col("min_df"))
     ent = rank_in_groups(ent, key, [F.col("total").desc(), F.col("entity").asc()], out="vi").where(F.col("vi") < cap)
-    tr = tr.join(ent.select(*key, "entity", "df"), key + ["entity"]).persist()
+    tr = tr.join(ent.select(*key, "entity", "df"), key + ["entity"])
     groups = tr.groupBy(*key).agg(F.countDistinct("genre").alias("n"), F.countDistinct("entity").alias("v"))
     voc = ent.select(*key, "entity", "df").join(groups, key).withColumn(
         "idf", F.log((F.col("n") + F.lit(1.0)) / (F.col("df") + F.lit(1.0))))

@@ -37,7 +37,6 @@ def rank_in_groups(
     from ``row_number`` over a window per group; larger inputs take the
     range-sorted path, which never puts a whole group into one task.
     """
-    df = df.persist()
     if df.count() <= small_rows:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         return df.withColumn(out, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))

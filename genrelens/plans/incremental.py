@@ -73,6 +73,7 @@ def upsert_mentions(
     staging = staging or f"{store}_staging"
     write_stage(rows, staging)
     write_stage(read_stage(spark, staging), store, ["collection", "orientation", "bucket"])
+    changed_reviews.unpersist()
 
 
 def write_mentions_store(spark: SparkSession, store: str, rows: DataFrame, buckets: int = MENTION_BUCKETS) -> None:
@@ -83,7 +84,7 @@ def write_mentions_store(spark: SparkSession, store: str, rows: DataFrame, bucke
 def profiles_from_mentions(t: Tables, mentions: DataFrame) -> DataFrame:
     labels = L.review_labels(L.decoded_labels(t.label_rows))
     facts = L.fan_out(mentions, labels)
-    stats = P.entity_stats(facts).persist()
+    stats = P.entity_stats(facts)
     return P.profiles(stats, P.vocabulary(stats))
 
 

@@ -22,7 +22,7 @@ from genrelens.operators import profiles as P
 from genrelens.operators import queries as Q
 from genrelens.operators.folds import fold_average
 from genrelens.plans import stages as S
-from genrelens.session import Workspace
+from genrelens.session import Workspace, checkpointed
 from genrelens.sources.stages import append_documents, read_stage, write_stage
 from genrelens.sources.tables import Tables
 
@@ -162,7 +162,7 @@ def film_genre_reviews(spark: SparkSession, source_dir: str, genre: str = "Horro
                        film_id: str | None = None) -> DataFrame:
     t = Tables(spark, source_dir)
     # decode once: a filter on the decoded list would otherwise be pushed into the decoder
-    decoded = L.decoded_labels(t.label_rows).persist()
+    decoded = checkpointed(L.decoded_labels(t.label_rows))
     return L.film_genre_reviews(decoded, t.review_files, genre, film_id)
 
 
@@ -173,17 +173,17 @@ def entity_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def genre_tfidf(spark: SparkSession, source_dir: str, min_doc_freq: int = 0) -> DataFrame:
-    st = _stats(spark, source_dir).persist()
+    st = _stats(spark, source_dir)
     return P.genre_tfidf(st, P.vocabulary(st), min_doc_freq)
 
 
 def genre_tfidf_min_tf(spark: SparkSession, source_dir: str, min_tf: float = 0.01) -> DataFrame:
-    st = _stats(spark, source_dir).persist()
+    st = _stats(spark, source_dir)
     return P.genre_tfidf_min_tf(st, P.vocabulary(st), min_tf)
 
 
 def term_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = _stats(spark, source_dir).persist()
+    st = _stats(spark, source_dir)
     return P.term_weights(st, P.vocabulary(st))
 
 
@@ -326,7 +326,7 @@ def _train_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, source_dir: str):
-    st = P.entity_stats(_train_group(spark, source_dir)).persist()
+    st = P.entity_stats(_train_group(spark, source_dir))
     return C.fit_naive_bayes(st.select("genre", "entity", "tf"), P.vocabulary(st))
 
 
@@ -394,7 +394,7 @@ def save_reload_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the fitted model, reload it, and check the reloaded rankings equal the fitted ones."""
     ws = _ws(spark, source_dir)
     model, _ = _fit(spark, source_dir)
-    qs = Q.query_entity_stats(_query_mentions(spark, source_dir)).persist()
+    qs = Q.query_entity_stats(_query_mentions(spark, source_dir))
     analysed = _analysed_queries(spark, source_dir)
     before = C.classify(qs, analysed, model)
     path = ws.path("model", "naive_bayes_copy")
@@ -411,8 +411,8 @@ def save_reload_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- random forest -------------------------------------------------------------------------------
 
 def _forest_inputs(spark: SparkSession, source_dir: str):
-    st = P.entity_stats(_train_group(spark, source_dir)).persist()
-    vocab = P.vocabulary(st).persist()
+    st = P.entity_stats(_train_group(spark, source_dir))
+    vocab = P.vocabulary(st)
     return P.genre_tfidf_min_tf(st, vocab, 0.01), vocab
 
 
@@ -497,7 +497,7 @@ def match_texts_premerged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weighted_match_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    qs = _q_stats(spark, source_dir).persist()
+    qs = _q_stats(spark, source_dir)
     prof = _profiles(spark, source_dir)
     return X.weighted_scores(X.gaussian_matches(qs, prof), X.histogram_matches(qs, prof))
 
@@ -594,6 +594,7 @@ def build_legacy_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.col("avg_sent").alias("sentiment"))
     path = _ws(spark, source_dir).path("legacy_profiles")
     write_stage(out, path, ["collection", "orientation", "genre"], cluster=True)
+    stats.unpersist()
     return read_stage(spark, path, ["collection", "orientation", "genre", "entity", "tfidf", "vocab_index",
                                     "sentiment"])
 
@@ -649,7 +650,7 @@ def cross_validate_classifier(spark: SparkSession, source_dir: str, folds: int =
     facts = _train_group(spark, source_dir).withColumn(
         "fold", F.pmod(F.xxhash64("review_id"), F.lit(folds)).cast("int"))
     grid = [(a, b) for a in min_tf_grid for b in min_df_grid]
-    df = C.cross_validate_nb(facts, folds, grid).persist()
+    df = checkpointed(C.cross_validate_nb(facts, folds, grid))
     mean = df.groupBy("min_tf", "min_df").agg(F.avg("accuracy").alias("accuracy"), F.sum("rows").alias("rows"))
     best = mean.orderBy(F.col("accuracy").desc(), "min_tf", "min_df").first()
     mean = mean.select("min_tf", "min_df", F.lit(None).cast("int").alias("fold"), "accuracy", "rows",

@@ -91,12 +91,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; else leave it to a shuffle join.
 
-    Used for per-group summaries (one row per genre, per label file, ...)
-    that are joined back onto large tables: their key has few values, so a
-    shuffle join would put a whole group into one task.  The table is cached
-    first so the count and the join read it once.
+    Used for dictionaries and per-group summaries (one row per genre, per
+    label file, ...) that are joined onto large tables: their key has few or
+    very frequent values, so a shuffle join would load one task. The table
+    is counted, not cached: a cached plan over a folder would be reused by
+    later plans over the same folder even after new files arrive.
     """
-    df = df.persist()
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df)
