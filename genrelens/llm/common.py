@@ -95,7 +95,7 @@ def pair_blocks(df: DataFrame, sizes: DataFrame, group: str, member: str, block:
     are dealt by a hash. Members of a group with one part stay together in
     block 0. Otherwise each two parts meet in a block of their own, so every
     pair of members meets in at least one block and no block holds more than
-    two parts. Adds ``block`` and ``part``.
+    two parts. Adds ``block`` (lower part * parts + higher part), ``part`` and ``parts``.
     """
     part = F.pmod(F.xxhash64(F.lit("part"), F.col(member)), F.col("parts"))
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
@@ -105,7 +105,7 @@ def pair_blocks(df: DataFrame, sizes: DataFrame, group: str, member: str, block:
     dealt = dealt.where((F.col("parts") <= 2) & (F.col("other") == 0) | (F.col("parts") > 2) & (F.col("other") != F.col("part")))
     low, high = F.least("part", "other"), F.greatest("part", "other")
     at = F.when(F.col("parts") <= 2, F.lit(0)).otherwise(low * F.col("parts") + high)
-    return dealt.withColumn(block, at.cast("long")).drop("other", "parts")
+    return dealt.withColumn(block, at.cast("long")).drop("other")
 
 
 def forest(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
