@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genrelens.llm.common import read_table, saved
+from genrelens.session import bounded_broadcast
 
 #: tokens in a sequence
 LENGTH = 2048
@@ -185,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, shares: dict[str, float] | N
                 kinds = [pa.int64()] * 7 + [pa.binary()]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
-    ready = rows.join(bases, ["queue", "part"]).select("id", "queue", (F.col("begin") + F.col("base")).alias("begin"), "n", "ids")
+    ready = rows.join(bounded_broadcast(bases), ["queue", "part"]).select("id", "queue", (F.col("begin") + F.col("base")).alias("begin"), "n", "ids")
     pieces = ready.mapInArrow(run, "id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
                                    "sequence_id bigint, offset bigint, ids binary")
     return pieces.withColumnRenamed("id", id_col) if with_ids else pieces.drop("ids").withColumnRenamed("id", id_col)
