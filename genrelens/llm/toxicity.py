@@ -13,12 +13,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrelens.llm.common import read_table, text_share
+from genrelens.llm.common import read_table, saved
+from genrelens.session import bounded_broadcast
 
 #: words and stems compressed at a time
 WINDOW = 24
-#: labelled texts per class that the dictionaries and the calibration learn from, about; chosen by a hash of the text
-SAMPLE = 20_000
+#: labelled documents that the dictionaries and the calibration learn from, about
+SAMPLE = 40_000
 #: words and stems in each dictionary's own part and in the part that both share
 OWN_WORDS, SHARED_WORDS = 1000, 1000
 #: standard deviations by which a class must use a word more often than the other to own it
@@ -86,22 +87,17 @@ def _scored(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, saving int")
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Model:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
     """Dictionaries and calibration from labelled texts (label 1: toxic, 0: ordinary; others are left out).
 
-    Half of the sample builds the dictionaries. Each holds the words that its
-    class uses far more often, put before the
-    frequent words of both, which therefore save nothing. The other half
-    shows which share of texts is toxic from each saving on. Without texts of
-    both classes every score is the share of the one there is, or 0.
+    Half of the distinct texts build the dictionaries. Each holds the words that its
+    class uses far more often, put before the frequent words of both, which
+    therefore save nothing. The other half shows which share of texts is toxic
+    from each saving on. Without texts of both classes every score is the
+    share of the one there is, or 0.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)")
-    n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    chosen = F.lit(False)
-    for y in n:
-        chosen = chosen | (F.col("label") == y) & text_share("text", min(1.0, sample / n[y]))
-    rows = rows.where(chosen).distinct()
+    rows = saved(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
+        "text is not null and label in (0, 1)"), "labelled").distinct()
     half = F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)) == 0
     learned = rows.where(half)
 
@@ -120,7 +116,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample:
         F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     pooled = (F.col("ordinary") + F.col("toxic") + 1) / (a + b + 2)
     gap = (F.col("toxic") / b - F.col("ordinary") / a) / F.sqrt(pooled * (1 - pooled) * (1 / a + 1 / b))
-    counts = counts.withColumn("gap", gap)
+    counts = saved(counts.withColumn("gap", gap), "word-counts")
     top = lambda df, order, k: b"".join(spell(bytes(r["word"])) for r in df.orderBy(order, "word").limit(k).collect())
     shared = top(counts.where(F.abs("gap") < EVIDENCE), F.desc(F.col("ordinary") + F.col("toxic")), SHARED_WORDS)
     in_toxic, in_ordinary = F.col("toxic") / b, F.col("ordinary") / a
@@ -131,7 +127,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample:
     held = _scored(rows.where(~half).select(F.col("label").cast("long").alias("id"), "text"), model)
     seen = np.zeros((2, WINDOW * SPELLING + 1))
     for r in held.groupBy("id", "saving").count().collect():
-        seen[r["id"], min(r["saving"], seen.shape[1] - 1)] += r["count"] * n[r["id"]] / max(1, min(sample, n[r["id"]]))
+        seen[r["id"], min(r["saving"], seen.shape[1] - 1)] += r["count"]
     return model._replace(scores=tuple(_rising(seen[1], seen.sum(axis=0))))
 
 
@@ -159,9 +155,15 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text: str
     return found.select(F.col("id").alias(id_col), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts, without the fifth of the documents held out by a checksum of their id."""
-    return docs.select("doc_id", "text").where(~held_out()).join(labels.select("doc_id", "toxic"), "doc_id")
+def learning_rows(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` labelled texts, none from the fifth of the documents held out by a checksum of their id.
+
+    The sample is drawn from the labels, so that only its texts are moved.
+    """
+    free = labels.select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
+    parts = max(1, round(free.count() / sample * 1000))
+    drawn = free.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(parts)) < 1000)
+    return docs.select("doc_id", "text").join(bounded_broadcast(drawn), "doc_id")
 
 
 def held_out():
