@@ -246,6 +246,12 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
+def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the near copies of a document with a smaller id, and without repeated rows."""
+    copies = near_documents(docs, id_col, text).where("not kept").select(id_col).distinct()
+    return docs.join(copies, id_col, "left_anti").select(*docs.columns).dropDuplicates([id_col, text])
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_documents(read_table(spark, source_dir, "documents"))

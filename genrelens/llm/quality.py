@@ -104,14 +104,24 @@ def verdict(rules: list[Rule] = RULES, m: str = "m") -> Column:
     return reduce(Column.__and__, tests)
 
 
+def failed_base(m: str = "m") -> Column:
+    """Fewer than ten words, or over a fifth of the words in repeated five-word windows."""
+    return (F.col(f"{m}.n_words") < 10) | (100 * F.col(f"{m}.n_repeat_words") > 20 * F.col(f"{m}.n_words"))
+
+
+def keep_good(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that meet the rules, with all their columns; null texts go."""
+    rows = measured(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")))
+    return rows.where(~failed_base() & verdict(rules)).select("row.*")
+
+
 def rate_documents(docs: DataFrame, rules: list[Rule] = RULES, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Measures and verdict per row of ``docs``; repeated rows give repeated results, null texts fail.
 
-    ``base_failed`` marks texts of fewer than ten words and those where
-    repeated five-word windows hold over a fifth of the words.
+    ``base_failed`` tells ``failed_base``, which no table of rules lifts.
     """
     rows = measured(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")))
-    failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
+    failed = failed_base()
     return rows.select(F.col("id").alias(id_col), "m.*", failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept"))
 
 

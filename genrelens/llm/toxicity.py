@@ -155,6 +155,19 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text: str
     return found.select(F.col("id").alias(id_col), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_clean(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not predicted toxic, with all their columns; null and empty texts stay."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, ordinary = _compressor(model.toxic), _compressor(model.ordinary)
+        for batch in batches:
+            found = (min(savings(x.as_py(), toxic, ordinary), len(model.scores) - 1) for x in batch.column(place))
+            yield batch.filter(pa.array([model.scores[s] < 0.5 for s in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def learning_rows(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """About ``sample`` labelled texts, none from the fifth of the documents held out by a checksum of their id.
 
