@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from genrelens.llm.common import map_groups, read_table, saved
 
 #: bytes of context at most
-DEPTH = 4
+DEPTH = 6
 #: bytes of text that share one lookup of the statistics, about
 BLOCK_BYTES = 24_000_000
 #: added to every token count of the plain model
 SMOOTHING = 0.1
+#: strings whose trees are mixed in one step, about
+STEP_ROWS = 500_000
 
 #: marks the keys of words among those of byte strings
 _WORD = 1 << 62
@@ -58,18 +60,19 @@ def blocks(docs: DataFrame) -> DataFrame:
         rows: list[tuple] = []
 
         def close() -> pa.RecordBatch:
-            keys, counts, recent, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
             known: dict[bytes, int] = {}
+            recent, size, found = ([], []), 0, []
             for k, (_, training, body) in enumerate(rows):
-                own = np.concatenate([strings(body), word_keys(body[:-1].split() + [_END], known)])
-                recent.append((own, np.full(len(own), int(training))))
-                size += len(own)
+                recent[training].extend([strings(body), word_keys(body[:-1].split() + [_END], known)])
+                size += len(body)
                 if size > 2_000_000 or k == len(rows) - 1:
-                    every = np.concatenate([keys, *(r[0] for r in recent)])
-                    weight = np.concatenate([counts, *(r[1] for r in recent)])
-                    keys, at = np.unique(every, return_inverse=True)
-                    counts = np.bincount(at, weight, len(keys)).astype(np.int64)
-                    recent, size = [], 0
+                    for weight, own in enumerate(recent):
+                        if own:
+                            keys, n = np.unique(np.concatenate(own), return_counts=True)
+                            found.append((keys, n * weight))
+                    recent, size = ([], []), 0
+            keys, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([f[1] for f in found]), len(keys)).astype(np.int64)
             packed = zstandard.ZstdCompressor(level=1).compress(b"".join(r[2] for r in rows))
             return pa.record_batch([
                 pa.array([part << 32 | made], pa.int64()), pa.array([[r[0] for r in rows]], pa.list_(pa.int64())),
@@ -112,31 +115,45 @@ def weigh(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
 
 
-def climb(grams: np.ndarray, n: np.ndarray, level: int, top: int) -> tuple[np.ndarray, ...]:
-    """Mix the context trees of one bit of the last byte, from the deepest contexts up to depth ``top``.
+def shorten(grams: np.ndarray, n: np.ndarray, top: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The distinct strings and their counts for contexts of every depth, from the deepest up to ``top``.
 
-    Returns, per string, the mixed probability of its bit below ``top`` and
-    its node there; then, per such node, zeros, ones and log probability.
+    The third array tells where each string of the table before (for the
+    first table, of ``grams``) stands once its context is cut.
     """
-    symbol = grams & 255
-    bit = symbol >> (7 - level) & 1
-    node = 1 << level | symbol >> (8 - level)
-    chance = below = at_child = None
+    out = []
     for depth in range(DEPTH, top - 1, -1):
-        key = (grams >> 8 & (1 << 8 * depth) - 1) << 8 | node
-        nodes, first, at = np.unique(key, return_index=True, return_inverse=True)
-        ones = np.bincount(at, n * bit, len(nodes))
-        zeros = np.bincount(at, n, len(nodes)) - ones
-        own = estimate(zeros, ones)
+        grams, at = np.unique(grams & (1 << 8 * depth + 8) - 1, return_inverse=True)
+        n = np.bincount(at, n, len(grams))
+        out.append((grams, n, at))
+    return out
+
+
+def climb(tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]], level: int) -> tuple[np.ndarray, ...]:
+    """Mix the context trees of one bit of the last byte over all depths in ``tables``.
+
+    Returns the mixed probability of the bit for each string; then, per node
+    of the last table, a string there, zeros, ones and log probability.
+    """
+    steps, total, first = [], None, None
+    for grams, n, place in tables:
+        # strings are sorted, so those of a node (context and earlier bits) stand together
+        prefix, bit = grams >> 8 - level, grams >> 7 - level & 1
+        new = np.append(True, prefix[1:] != prefix[:-1])
+        at, child, first = np.cumsum(new) - 1, first, np.flatnonzero(new)
+        ones = np.bincount(at, n * bit, len(first))
+        zeros = np.bincount(at, n, len(first)) - ones
         here = (np.where(bit, ones[at], zeros[at]) + 0.5) / (zeros + ones + 1.0)[at]
-        if chance is None:
-            chance, total = here, own
+        own = estimate(zeros, ones)
+        if child is None:
+            total, weight = own, np.ones(len(first))
         else:
-            total, weight = weigh(own, np.bincount(at[at_child], below, len(nodes)))
-            chance = weight[at] * here + (1 - weight[at]) * chance
-        # one string per node stands for it among the nodes above
-        below, at_child = total, first
-    return chance, nodes, at, zeros, ones, below
+            total, weight = weigh(own, np.bincount(at[place[child]], total, len(first)))
+        steps.append((here, weight[at], place))
+    chance, rest = np.zeros(len(tables[-1][0])), np.ones(len(tables[-1][0]))
+    for here, weight, place in reversed(steps):
+        chance, rest = (chance + rest * weight * here)[place], (rest * (1 - weight))[place]
+    return chance, grams[first], zeros, ones, total
 
 
 def score_strings(counted: DataFrame) -> DataFrame:
@@ -150,12 +167,14 @@ def score_strings(counted: DataFrame) -> DataFrame:
 
     def sums(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-        found = [climb(grams, n, level, 2)[1:] for level in range(8)]
-        nodes, zeros, ones, total = (np.concatenate([f[k] for f in found]) for k in (0, 2, 3, 4))
-        last = nodes & 0xFFFF  # last context byte and node of the bit tree
+        tables = shorten(grams, n, 2)
+        found = [climb(tables, level)[1:] for level in range(8)]
+        zeros, ones, total = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
+        # last context byte and node of the bit tree
+        last = np.concatenate([f[0] & 0xFF00 | 1 << level | (f[0] & 255) >> 8 - level for level, f in enumerate(found)])
         return pa.record_batch([pa.array(last), pa.array(zeros), pa.array(ones), pa.array(total)], ["node", "zeros", "ones", "total"])
 
-    rows = map_groups(grouped, ["context"], sums, "node bigint, zeros double, ones double, total double").groupBy("node").agg(
+    rows = map_groups(grouped, ["context"], sums, "node bigint, zeros double, ones double, total double", STEP_ROWS).groupBy("node").agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("total")).orderBy("node").toArrow()
     node, zeros, ones, below = (rows[c].to_numpy() for c in ("node", "zeros", "ones", "total"))
     total, weight = weigh(estimate(zeros, ones), below)
@@ -168,18 +187,18 @@ def score_strings(counted: DataFrame) -> DataFrame:
     def chances(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
         first, root = upper.value
-        out = np.zeros(len(grams))
+        tables, out = shorten(grams, n, 2), np.zeros(len(grams))
         for level in range(8):
             symbol = grams & 255
             bit, at = symbol >> (7 - level) & 1, 1 << level | symbol >> (8 - level)
-            chance = climb(grams, n, level, 2)[0]
+            chance = climb(tables, level)[0]
             for held in (first[(grams >> 8 & 255) << 8 | at], root[at]):
                 own = (np.where(bit, held[:, 2], held[:, 1]) + 0.5) / (held[:, 1] + held[:, 2] + 1.0)
                 chance = held[:, 0] * own + (1 - held[:, 0]) * chance
             out += np.log10(chance)
         return pa.record_batch([batch.column("key"), pa.array(out)], ["key", "value"])
 
-    return map_groups(grouped, ["context"], chances, "key bigint, value double")
+    return map_groups(grouped, ["context"], chances, "key bigint, value double", STEP_ROWS)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,30 +223,25 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     # a word that one block alone holds is counted there already
     values = score_strings(sums.where(F.col("key") < _WORD).select("key", "n")).union(
         words.where("blocks > 1").select("key", F.col("n").cast("double")))
-    found = held.select("block", "key").join(saved(values, "text-values"), "key").groupBy("block").agg(
-        F.collect_list("key").alias("found"), F.collect_list("value").alias("values"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                yield score_block(*(batch.column(c).slice(k, 1) for c in ("ids", "sizes", "bodies", "keys", "counts", "found", "values")))
-
-    def score_block(ids, sizes, bodies, keys, counts, found, values) -> pa.RecordBatch:
-        flat = lambda c: c.flatten().to_numpy(zero_copy_only=False)
-        keys, value = flat(keys), flat(counts).astype(float)
-        value[np.searchsorted(keys, flat(found))] = flat(values)
-        body, at, known, out = zstandard.ZstdDecompressor().decompress(bodies[0].as_py()), 0, {}, []
-        for size in flat(sizes).tolist():
+    found = held.select("block", "key").join(saved(values, "text-values"), "key")
+
+    def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
+        ids, sizes, keys, value = (texts.column(c).combine_chunks().flatten().to_numpy() for c in ("ids", "sizes", "keys", "counts"))
+        value = value.astype(float)
+        value[np.searchsorted(keys, found.column("key").to_numpy())] = found.column("value").to_numpy()
+        body, at, known, out = zstandard.ZstdDecompressor().decompress(texts.column("bodies")[0].as_py()), 0, {}, []
+        for size in sizes.tolist():
             own = body[at:at + size]
             at += size
             seen = value[np.searchsorted(keys, word_keys(own[:-1].split() + [_END], known))]
             base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
             out.append((len(seen), int((seen > 0).sum()), base, value[np.searchsorted(keys, strings(own))].sum()))
         n, n_known, base, score = zip(*out)
-        return pa.record_batch([ids.flatten(), pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(score)],
-                               ["id", "n_tokens", "n_known", "base_score", "score"])
+        return pa.table([pa.array(ids), pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(score)],
+                        ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = packed.join(found, "block").mapInArrow(run, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    scored = packed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        score_block, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
