@@ -6,7 +6,7 @@ ISO-8859-1, one character per byte, and walked by position: a header
 (0x80, protocol, ``]``, optional memo), then ``(`` ... ``e`` or one item and
 ``a``, then ``.``. Each item is ``X``, a four-byte little-endian length, the
 UTF-8 text and a memo marker (``q`` + 1 byte or ``r`` + 4 bytes). Anything
-else, a truncated payload, or an empty list decodes to null, which the label
+else, invalid UTF-8, a truncated payload, or an empty list decodes to null, which the label
 operators turn into the single genre ``NA``.
 
 All of it is Spark SQL (regular expressions and higher-order functions), so
@@ -22,6 +22,8 @@ NA_GENRE = "NA"
 
 _WRAPPED = r"(?s)^b(['\"])(.*)\1$"
 _BASE64 = r"^[A-Za-z0-9+/]+={0,2}$"
+# a character that stands for no byte
+_NO_BYTE = r"[^\x00-\xFF]"
 # one token of printed bytes: \xNN, a one-letter escape, any other character, or a stray backslash
 _TOKEN = r"\\x[0-9a-fA-F]{2}|\\[tnr\\'\"]|[^\\]|\\"
 _ESCAPES = {"\\t": 9, "\\n": 10, "\\r": 13, "\\\\": 92, "\\'": 39, '\\"': 34}
@@ -66,12 +68,12 @@ def _walk_items(s: Column, start: Column) -> Column:
         )
         nxt = pos + 5 + n
         marker = s.substr(nxt.cast("int"), F.lit(1))
-        memo = F.when(marker == "q", 2).when(marker == "r", 5).otherwise(0)
+        memo = F.when(marker == "q", 2).otherwise(5)
         item = s.substr((pos + 5).cast("int"), n.cast("int"))
         can_read = (
             (s.substr(pos, F.lit(1)) == "X")
             & (pos + 4 <= F.length(s))
-            & (nxt - 1 <= F.length(s))
+            & marker.isin("q", "r")
         )
         read = F.struct(
             (nxt + memo).cast("int").alias("pos"),
@@ -100,7 +102,7 @@ def with_decoded_genres(df: DataFrame, payload: str, out: str = "decoded") -> Da
     b64 = F.decode(F.try_to_binary(i, F.lit("base64")), "ISO-8859-1")
     df = df.withColumn(
         f"{t}s",
-        F.when(i.isNotNull() & (i != ""), F.when(i.rlike(_BASE64), b64).otherwise(escaped_bytes(i))),
+        F.when(i.isNotNull() & (i != "") & ~i.rlike(_NO_BYTE), F.when(i.rlike(_BASE64), b64).otherwise(escaped_bytes(i))),
     )
     s = F.col(f"{t}s")
     header_ok = (
@@ -119,10 +121,10 @@ def with_decoded_genres(df: DataFrame, payload: str, out: str = "decoded") -> Da
     w = F.col(f"{t}w")
     rest = s.substr(w["pos"], F.length(s))
     tail_ok = F.when(F.col(f"{t}multi"), rest == "e.").otherwise((F.size(w["names"]) == 1) & (rest == "a."))
-    names = F.transform(w["names"], lambda n: F.decode(F.encode(n, "ISO-8859-1"), "UTF-8"))
+    names = F.transform(w["names"], lambda n: F.try_validate_utf8(F.encode(n, "ISO-8859-1").cast("string")))
     df = df.withColumn(
         out,
-        F.when(F.col(f"{t}ok") & w["ok"] & (F.size(w["names"]) > 0) & tail_ok, names),
+        F.when(F.col(f"{t}ok") & w["ok"] & (F.size(w["names"]) > 0) & tail_ok & ~F.exists(names, lambda n: n.isNull()), names),
     )
     return df.drop(*[c for c in df.columns if c.startswith(t)])
 

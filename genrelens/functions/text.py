@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A review file is <collection>/<orientation>/<digits>_<rating>.txt; the review
 # id is the number before the underscore plus one.
-REVIEW_NAME = r"(?s)^([0-9]+)_(.*)\.txt$"
+REVIEW_NAME = r"(?s)^([0-9]+)_(.*)\.txt\z"
 
 
 def review_key(path: Column | str) -> Column:
@@ -28,7 +28,7 @@ def review_key(path: Column | str) -> Column:
     digits = F.regexp_extract(name, REVIEW_NAME, 1)
     rest = F.regexp_extract(name, REVIEW_NAME, 2)
     review_id = F.when(matches, _try_bigint(digits) + F.lit(1))
-    rating = F.when(matches & rest.rlike("^[0-9]+$"), _try_int(rest))
+    rating = F.when(matches & rest.rlike(r"^[0-9]+\z"), _try_int(rest))
     return F.struct(
         collection.alias("collection"),
         orientation.alias("orientation"),
@@ -46,6 +46,11 @@ def _try_int(c: Column) -> Column:
     return c.try_cast("int")
 
 
+def joined_lines(text: Column | str) -> Column:
+    """The lines of a text joined by single spaces, without one final line break."""
+    return F.regexp_replace(F.regexp_replace(text, r"(\r\n|\n)\z", ""), r"\r\n|\n|\r", " ")
+
+
 def normalize_name(name: Column | str) -> Column:
     """Lower-case (Unicode rules), then delete every character but a-z and space."""
     name = F.col(name) if isinstance(name, str) else name

@@ -133,7 +133,7 @@ def softmax_rank(scores: DataFrame, key: list[str], score: str = "log_score", to
     m = F.max(score).over(wk)
     e = F.exp(F.col(score) - m)
     prob = scores.withColumn("__e", e).withColumn("probability", F.col("__e") / F.sum("__e").over(wk)).drop("__e")
-    wr = Window.partitionBy(*key).orderBy(F.col("probability").desc(), F.col(score).desc(), F.col("genre").asc())
+    wr = Window.partitionBy(*key).orderBy(F.col("probability").desc(), F.col("genre").asc())
     return prob.withColumn("rank", F.row_number().over(wr).cast("int")).where(F.col("rank") <= top)
 
 

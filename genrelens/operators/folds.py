@@ -4,19 +4,16 @@ Starting from the first value, the fold of x_1..x_n equals
 ``x_1 / 2^(n-1) + sum_{k>=2} x_k / 2^(n-k+1)``: a weighted sum whose weight
 depends only on the value's position counted from the end. Counting from
 the end, the i-th latest value (i = 1 for the last) weighs 2^-i, except the
-first value, which weighs 2^-(n-1). Weights below 2^-1000 are smaller than
-double rounding of any result they could join, so only the latest 1000
-values of a group are ranked; Spark then keeps 1000 rows per group in each
-task before the shuffle, and a hot group costs no more than any other.
+first value, which weighs 2^-(n-1). Positions come from a range-partitioned
+sort, so a hot group is spread over many tasks, and the sum combines partially.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# positions from the end that can still change a double result
-FOLD_DEPTH = 1000
+from genrelens.operators.ranking import rank_in_groups
 
 
 def fold_average(df: DataFrame, keys: list[str], order: list[str], value: str = "sentiment",
@@ -25,20 +22,13 @@ def fold_average(df: DataFrame, keys: list[str], order: list[str], value: str =
 
     ``order`` must be total within a group. Returns ``keys + [out]``.
     """
-    desc: list[Column] = [F.col(c).desc() for c in order]
-    w = Window.partitionBy(*keys).orderBy(*desc)
-    latest = df.select(*keys, *order, value).withColumn("__i", F.row_number().over(w)).where(
-        F.col("__i") <= FOLD_DEPTH
-    )
+    latest_first = [F.col(c).desc() for c in order]
+    ranked = rank_in_groups(df.select(*keys, *order, value), keys, latest_first, out="__i", start=1)
     x = F.col(value)
-    weight = F.pow(F.lit(2.0), -F.col("__i"))
-    agg = latest.groupBy(*keys).agg(
-        F.sum(x * weight).alias("__s"),
+    agg = ranked.groupBy(*keys).agg(
+        F.sum(x * F.pow(F.lit(2.0), -F.col("__i"))).alias("__s"),
         F.max("__i").alias("__n"),
         F.max_by(x, "__i").alias("__first"),
     )
     # the first value weighs twice the pattern: add it once more
-    first_extra = F.when(F.col("__n") < FOLD_DEPTH, F.col("__first") * F.pow(F.lit(2.0), -F.col("__n"))).otherwise(
-        F.lit(0.0)
-    )
-    return agg.select(*keys, (F.col("__s") + first_extra).alias(out))
+    return agg.select(*keys, (F.col("__s") + F.col("__first") * F.pow(F.lit(2.0), -F.col("__n"))).alias(out))

@@ -52,7 +52,7 @@ def pending_analysis(review_files: DataFrame, query_texts: DataFrame, calls: Dat
     j = texts.join(per_text, cond, "left").select(
         *[texts[k] for k in TEXT_KEY], "text", "mtime", "attempts", "last_ok", "last_status"
     )
-    blank = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s", " ")) == ""
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"(?U)\S")
     never = F.col("attempts").isNull()
     reason = (
         F.when(never & blank, "blank")

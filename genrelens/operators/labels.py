@@ -11,8 +11,8 @@ from genrelens.operators.ranking import rank_in_groups
 from genrelens.session import bounded_broadcast
 
 LINE_COLS = ["label_file", "line_no", "review_index", "film_id", "genre"]
-LABEL_FILE_NAME = r"^genres_(train|test)_urls_(pos|neg)\.csv$"
-FILM_ID = r"^[0-9]{7}$"
+LABEL_FILE_NAME = r"^genres_(train|test)_urls_(pos|neg)\.csv\z"
+FILM_ID = r"^[0-9]{7}\z"
 # copies of one line are regenerated in chunks of this many rows, so a line
 # logged a huge number of times is expanded by many tasks
 COPY_CHUNK = 100_000

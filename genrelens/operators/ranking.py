@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from genrelens.session import bounded_broadcast, checkpointed
 
-# below this many rows a window per group is cheaper than sorting and offsets,
-# and no group can outgrow a task
-SMALL_INPUT_ROWS = 2_000_000
-
 
 def rank_in_groups(
     df: DataFrame,
@@ -27,19 +23,12 @@ def rank_in_groups(
     order: list[Column],
     out: str = "position",
     start: int = 0,
-    small_rows: int = SMALL_INPUT_ROWS,
 ) -> DataFrame:
     """Add ``out``: the row's position within its group in ``order``, from ``start``.
 
     ``order`` must make the order total within a group (add a unique key as
     the last tie-break), otherwise equal rows get positions in any order.
-    When a count proves the input at most ``small_rows`` rows, positions come
-    from ``row_number`` over a window per group; larger inputs take the
-    range-sorted path, which never puts a whole group into one task.
     """
-    if df.count() <= small_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(out, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
     sorted_df = df.orderBy(*[F.col(c).asc_nulls_first() for c in group_cols], *order)
     tagged = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()

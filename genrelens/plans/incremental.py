@@ -19,7 +19,7 @@ from genrelens.operators import labels as L
 from genrelens.operators import mentions as M
 from genrelens.operators import profiles as P
 from genrelens.plans import stages as S
-from genrelens.sources.stages import read_stage, write_stage
+from genrelens.sources.stages import read_stage, with_emptied, write_stage
 from genrelens.sources.tables import Tables
 
 CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -28,13 +28,10 @@ DOUBLE_COLS = {"tfidf", "avg_sent", "std_sent"}
 REVIEW = ["collection", "orientation", "review_id"]
 STORE_COLS = S.MENTION_COLS + ["call_id"]
 STORE_SCHEMA = (
-    "collection string, orientation string, review_id bigint, entity_pos int, name string, entity string, "
-    "sentiment double, call_id bigint, bucket int"
-)
-PROFILE_SCHEMA = (
-    "entity string, tf bigint, tfidf double, vocab_index int, avg_sent double, std_sent double, "
-    "num_sents bigint, sent_hist array<bigint>, collection string, orientation string, genre string"
+    "review_id bigint, entity_pos int, name string, entity string, sentiment double, call_id bigint, "
+    "collection string, orientation string, bucket int"
 )
+STORE_KEY = ["collection", "orientation", "bucket"]
 
 
 def _bucket(n: int) -> F.Column:
@@ -65,20 +62,23 @@ def upsert_mentions(
         changed_calls.withColumnRenamed("review_path", "path"), "path").select(*REVIEW).distinct()
     changed_reviews = changed_reviews.withColumn("bucket", _bucket(buckets)).persist()
     touched = changed_reviews.select("collection", "orientation", "bucket").distinct()
-    old = read_stage(spark, store)
-    kept = old.join(touched, ["collection", "orientation", "bucket"]).join(
+    kept = read_mentions_store(spark, store).join(touched, STORE_KEY).join(
         changed_reviews, REVIEW + ["bucket"], "left_anti")
     rows = kept.select(*STORE_COLS, "bucket").unionByName(
         incoming.withColumn("bucket", _bucket(buckets)).select(*STORE_COLS, "bucket"))
     staging = staging or f"{store}_staging"
-    write_stage(rows, staging)
-    write_stage(read_stage(spark, staging), store, ["collection", "orientation", "bucket"])
+    write_stage(with_emptied(rows, touched, STORE_KEY), staging)
+    write_stage(spark.read.schema(STORE_SCHEMA).parquet(staging), store, STORE_KEY)
     changed_reviews.unpersist()
 
 
+def read_mentions_store(spark: SparkSession, store: str) -> DataFrame:
+    return read_stage(spark, store, STORE_COLS + ["bucket"], STORE_SCHEMA, STORE_KEY)
+
+
 def write_mentions_store(spark: SparkSession, store: str, rows: DataFrame, buckets: int = MENTION_BUCKETS) -> None:
     write_stage(rows.withColumn("bucket", _bucket(buckets)).select(*STORE_COLS, "bucket"), store,
-                ["collection", "orientation", "bucket"])
+                STORE_KEY)
 
 
 def profiles_from_mentions(t: Tables, mentions: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     """
     key = ["collection", "orientation", "genre"]
     row_key = key + ["entity"]
-    before = spark.read.schema(PROFILE_SCHEMA).parquet(store).select(*P.PROFILE_COLS)
+    before = S.read_profiles(spark, store)
     if groups is not None:
         before = before.join(groups, ["collection", "orientation"])
     vals = [c for c in P.PROFILE_COLS if c not in row_key]
@@ -122,7 +122,7 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     write_stage(per_genre, f"{staging}/summary")
     summary = read_stage(spark, f"{staging}/summary")
     changed = summary.where("changed").select(*key)
-    write_stage(after.join(changed, key), f"{staging}/rows")
-    write_stage(spark.read.schema(PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS), store, key,
+    write_stage(with_emptied(after.join(changed, key), changed, key), f"{staging}/rows")
+    write_stage(spark.read.schema(S.PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS), store, key,
                 cluster=True)
     return summary.select(*key, "rows_before", "rows_after", "changed")

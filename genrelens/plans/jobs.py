@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrelens.functions.text import entity_from_name, normalize_name, review_key
+from genrelens.functions.text import entity_from_name, joined_lines, normalize_name, review_key
 from genrelens.operators import classify as C
 from genrelens.operators import health as H
 from genrelens.operators import labels as L
@@ -22,8 +22,8 @@ from genrelens.operators import profiles as P
 from genrelens.operators import queries as Q
 from genrelens.operators.folds import fold_average
 from genrelens.plans import stages as S
-from genrelens.session import Workspace, checkpointed
-from genrelens.sources.stages import append_documents, read_stage, write_stage
+from genrelens.session import Workspace, checkpointed, path_exists
+from genrelens.sources.stages import append_documents, read_stage, with_emptied, write_stage
 from genrelens.sources.tables import Tables
 
 TRAIN_COLLECTION = "reviews"
@@ -86,9 +86,7 @@ def read_reviews_joined(spark: SparkSession, source_dir: str, collection: str =
         & F.col("k.review_id").isNotNull()
     )
     top = files.orderBy(F.col("k.review_id"), F.col("path")).limit(n)
-    body = F.regexp_replace(F.col("text"), r"(\r\n|\n)$", "")
-    body = F.regexp_replace(body, r"\r\n|\n|\r", " ")
-    return top.select(F.col("k.review_id").alias("doc_id"), "path", body.alias("text"))
+    return top.select(F.col("k.review_id").alias("doc_id"), "path", joined_lines("text").alias("text"))
 
 
 # --- stages ----------------------------------------------------------------------
@@ -530,7 +528,9 @@ def write_profiles_partitioned(spark: SparkSession, source_dir: str, genres: tup
     if genres is not None:
         prof = prof.where(F.col("genre").isin(list(genres)))
     path = _ws(spark, source_dir).path("profile_store")
-    write_stage(prof, path, ["collection", "orientation", "genre"], cluster=True)
+    if genres is not None and path_exists(spark, path):
+        prof = with_emptied(prof, S.read_profiles(spark, path, list(genres)), S.PROFILE_KEY)
+    write_stage(prof, path, S.PROFILE_KEY, replace_all=genres is None, cluster=True)
     return S.read_profiles(spark, path)
 
 
@@ -611,7 +611,7 @@ def upsert_mentions(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     I.write_mentions_store(spark, store, I.mentions_from_calls(t, early))
     late = calls.where(F.col("called_at") >= F.lit(cutoff))
     I.upsert_mentions(spark, store, t, late, calls, staging=ws.scratch("mentions_staging"))
-    return read_stage(spark, store, I.STORE_COLS)
+    return I.read_mentions_store(spark, store).drop("bucket")
 
 
 def incremental_profiles(spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:

@@ -8,5 +8,5 @@ mx AS (
   FROM mx
 )
 SELECT query_id, CAST(rank AS INTEGER) AS rank, genre, log_score, probability FROM (
-  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY probability DESC, log_score DESC, genre) AS rank
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY probability DESC, genre) AS rank
   FROM prob) WHERE rank <= 9

@@ -14,12 +14,24 @@ from genrelens.functions.text import review_key
 from genrelens.operators import labels as L
 from genrelens.operators import mentions as M
 from genrelens.operators import profiles as P
-from genrelens.session import Workspace
-from genrelens.sources.stages import read_stage, write_stage
+from genrelens.session import Workspace, path_exists
+from genrelens.sources.stages import read_stage, with_emptied, write_stage
 from genrelens.sources.tables import Tables
 
 MENTION_COLS = ["collection", "orientation", "review_id", "entity_pos", "name", "entity", "sentiment"]
 FACT_COLS = ["collection", "orientation", "review_id", "entity_pos", "genre", "entity", "sentiment"]
+GROUP = ["collection", "orientation"]
+PROFILE_KEY = GROUP + ["genre"]
+MENTION_SCHEMA = (
+    "review_id bigint, entity_pos int, name string, entity string, sentiment double, collection string, orientation string"
+)
+FACT_SCHEMA = (
+    "review_id bigint, entity_pos int, genre string, entity string, sentiment double, collection string, orientation string"
+)
+PROFILE_SCHEMA = (
+    "entity string, tf bigint, tfidf double, vocab_index int, avg_sent double, std_sent double, "
+    "num_sents bigint, sent_hist array<bigint>, collection string, orientation string, genre string"
+)
 
 
 def workspace(spark: SparkSession, source_dir: str, root: str | None = None) -> Workspace:
@@ -43,7 +55,8 @@ def build_mentions(
 
     Reads the analyzer's log (never the analyzer itself), so re-running
     costs no service calls. Files whose names yield no review id are written
-    to ``bad_paths`` beside the stage.
+    to ``bad_paths`` beside the stage. A run restricted to a collection or
+    orientation replaces only that part, and never makes the stage complete.
     """
     ws = ws or workspace(spark, source_dir)
     t = Tables(spark, source_dir)
@@ -54,7 +67,8 @@ def build_mentions(
     full = collection is None and orientation is None
     write_stage(rows, ws.path("mentions"), ["collection", "orientation"], replace_all=full)
     write_stage(unkeyed_review_files(t.review_files), ws.path("bad_paths"))
-    ws.mark_complete("mentions")
+    if full:
+        ws.mark_complete("mentions")
     return mentions_stage(spark, source_dir, ws, build=False)
 
 
@@ -62,7 +76,7 @@ def mentions_stage(spark: SparkSession, source_dir: str, ws: Workspace | None =
     ws = ws or workspace(spark, source_dir)
     if build and not ws.exists("mentions"):
         return build_mentions(spark, source_dir, ws=ws)
-    return read_stage(spark, ws.path("mentions"), MENTION_COLS)
+    return read_stage(spark, ws.path("mentions"), MENTION_COLS, MENTION_SCHEMA, GROUP)
 
 
 def build_facts(
@@ -85,7 +99,7 @@ def facts_stage(spark: SparkSession, source_dir: str, ws: Workspace | None = Non
     ws = ws or workspace(spark, source_dir)
     if build and not ws.exists("facts"):
         return build_facts(spark, source_dir, ws=ws)
-    return read_stage(spark, ws.path("facts"), FACT_COLS)
+    return read_stage(spark, ws.path("facts"), FACT_COLS, FACT_SCHEMA, GROUP)
 
 
 def build_profiles(
@@ -110,8 +124,11 @@ def build_profiles(
     stats = P.entity_stats(facts).persist()
     prof = P.profiles(stats, P.vocabulary(stats))
     full = collection is None and orientation is None
-    write_stage(prof, ws.path("profiles"), ["collection", "orientation", "genre"], replace_all=full, cluster=True)
-    ws.mark_complete("profiles")
+    if not full and path_exists(spark, ws.path("profiles")):
+        prof = with_emptied(prof, read_profiles(spark, ws.path("profiles"), None, orientation, collection), PROFILE_KEY)
+    write_stage(prof, ws.path("profiles"), PROFILE_KEY, replace_all=full, cluster=True)
+    if full:
+        ws.mark_complete("profiles")
     stats.unpersist()
     return profiles_stage(spark, source_dir, ws, build=False)
 
@@ -120,7 +137,7 @@ def profiles_stage(spark: SparkSession, source_dir: str, ws: Workspace | None =
     ws = ws or workspace(spark, source_dir)
     if build and not ws.exists("profiles"):
         return build_profiles(spark, source_dir, ws=ws)
-    return read_stage(spark, ws.path("profiles"), P.PROFILE_COLS)
+    return read_stage(spark, ws.path("profiles"), P.PROFILE_COLS, PROFILE_SCHEMA, PROFILE_KEY)
 
 
 def read_profiles(
@@ -132,7 +149,7 @@ def read_profiles(
     The filters are on partition columns, so only those folders are listed
     and read.
     """
-    df = spark.read.parquet(path)
+    df = read_stage(spark, path, schema=PROFILE_SCHEMA, partition_by=PROFILE_KEY)
     if collection is not None:
         df = df.where(F.col("collection") == collection)
     if orientation is not None:

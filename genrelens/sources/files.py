@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from genrelens.functions.text import joined_lines, review_key
+
 LABEL_FILE_SCHEMA = T.StructType([
     T.StructField("position", T.LongType()),
     T.StructField("index", T.LongType()),
@@ -21,16 +23,11 @@ LABEL_FILE_SCHEMA = T.StructType([
 def read_review_folder(spark: SparkSession, root: str, pattern: str = "*/*/*") -> DataFrame:
     """One row per file below ``root`` (``<collection>/<orientation>/<file>``): path, whole text, mtime.
 
-    ``wholetext`` keeps each file one row; the path and modification time
-    come from the file metadata, so ids are derived from names, never from
-    read order. Empty files yield no row from the text source.
+    Ids are derived from names, never from read order. An empty file gives a
+    row with an empty text.
     """
-    df = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("text"),
-        F.col("_metadata.file_modification_time").alias("mtime"),
-    )
+    df = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{pattern}")
+    return df.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"), F.col("modificationTime").alias("mtime"))
 
 
 def read_label_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -54,11 +51,8 @@ def read_label_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_reviews_joined(spark: SparkSession, root: str, collection: str, orientation: str, n: int = 100) -> DataFrame:
     """The first ``n`` files of one folder by review id, each file's lines joined by single spaces."""
-    from genrelens.functions.text import review_key
-
     files = read_review_folder(spark, root, f"{collection}/{orientation}/*")
     k = review_key("path")
     keyed = files.select("path", "text", k["review_id"].alias("doc_id")).where(F.col("doc_id").isNotNull())
     top = keyed.orderBy("doc_id", "path").limit(n)
-    body = F.regexp_replace(F.regexp_replace("text", r"(\r\n|\n)$", ""), r"\r\n|\n|\r", " ")
-    return top.select("doc_id", "path", body.alias("text"))
+    return top.select("doc_id", "path", joined_lines("text").alias("text"))

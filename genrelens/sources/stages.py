@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # each partition folder is written by up to this many tasks (rows spread by a hash)
 FILES_PER_PARTITION = 4
@@ -33,8 +34,30 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def with_emptied(rows: DataFrame, touched: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``rows`` and, for each partition of ``touched`` that has none, one row that is null but for its partition.
+
+    A dynamic overwrite replaces only partitions that it gets rows for; such
+    a row makes it replace the old rows of an emptied one. ``read_stage``
+    leaves these rows out.
+    """
+    empty = touched.select(*partition_by).distinct().join(rows.select(*partition_by).distinct(), partition_by, "left_anti")
+    return rows.unionByName(empty, allowMissingColumns=True)
+
+
+def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None, schema: str | StructType | None = None,
+               partition_by: list[str] | None = None) -> DataFrame:
+    """A stage as written, with the types of ``schema`` if given.
+
+    With ``partition_by``, empty names of partitions (which folders hold as
+    null) come back, and rows that mark emptied partitions stay out: the
+    first column outside ``partition_by`` is null in no other row.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if partition_by:
+        df = df.where(F.col(next(c for c in df.columns if c not in partition_by)).isNotNull())
+        texts = [c for c, kind in df.dtypes if c in partition_by and kind == "string"]
+        df = df.withColumns({c: F.coalesce(c, F.lit("")) for c in texts})
     return df.select(*columns) if columns else df
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from genrelens.operators import mentions as M
 from genrelens.plans import incremental as I
 from genrelens.session import path_exists
-from genrelens.sources.stages import write_stage
+from genrelens.sources.stages import read_stage, with_emptied, write_stage
 from genrelens.sources.tables import SCHEMAS
 
 KINDS = ("analyzer_calls", "analyzer_entities", "review_files", "query_texts")
@@ -115,12 +115,11 @@ def upsert_reviews(spark: SparkSession, store: str, rows: DataFrame, reviews: Da
     touched = reviews.select("collection", "orientation", "bucket").distinct()
     new_rows = rows.withColumn("bucket", I._bucket(buckets)).select(*I.STORE_COLS, "bucket")
     if path_exists(spark, store):
-        old = spark.read.schema(new_rows.schema).parquet(store).select(*I.STORE_COLS, "bucket")
-        kept = old.join(touched, ["collection", "orientation", "bucket"]).join(
+        kept = I.read_mentions_store(spark, store).join(touched, I.STORE_KEY).join(
             reviews, I.REVIEW + ["bucket"], "left_anti")
-        new_rows = kept.unionByName(new_rows)
+        new_rows = with_emptied(kept.unionByName(new_rows), touched, I.STORE_KEY)
     write_stage(new_rows, staging)
-    write_stage(spark.read.schema(new_rows.schema).parquet(staging), store, ["collection", "orientation", "bucket"])
+    write_stage(spark.read.schema(new_rows.schema).parquet(staging), store, I.STORE_KEY)
     reviews.unpersist()
 
 
@@ -176,7 +175,7 @@ def profile_updater(spark: SparkSession, tables, mentions_store: str, profile_st
 
     def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict, inputs) -> None:
         groups = reviews.select("collection", "orientation").distinct()
-        mentions = spark.read.schema(I.STORE_SCHEMA).parquet(mentions_store).select(*I.STORE_COLS).drop("call_id").join(
+        mentions = I.read_mentions_store(spark, mentions_store).drop("call_id", "bucket").join(
             groups, ["collection", "orientation"])
         facts = L.fan_out(mentions, L.review_labels(L.decoded_labels(tables.label_rows)))
         stats = P.entity_stats(facts).persist()
@@ -214,9 +213,9 @@ def ranking_updater(spark: SparkSession, tables, model, ranking_store: str, stat
         rows = ranks.withColumn("bucket", bucket)
         tb = touched.withColumn("bucket", bucket)
         if path_exists(spark, ranking_store):
-            old = spark.read.schema(rows.schema).parquet(ranking_store)
+            old = read_stage(spark, ranking_store, schema=rows.schema, partition_by=["bucket"])
             kept = old.join(tb.select("bucket").distinct(), "bucket").join(tb, ["query_id", "bucket"], "left_anti")
-            rows = kept.select(*rows.columns).unionByName(rows)
+            rows = with_emptied(kept.select(*rows.columns).unionByName(rows), tb, ["bucket"])
         staging = f"{state}/ranking_staging/{batch_id}"
         write_stage(rows, staging)
         write_stage(spark.read.schema(rows.schema).parquet(staging), ranking_store, ["bucket"])

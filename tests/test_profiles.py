@@ -55,9 +55,8 @@ def test_rank_in_groups_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("e").asc())
     exp = df.withColumn("pos", F.row_number().over(w))
     b = sorted((r.g or "", r.e, r.pos) for r in exp.collect())
-    for small_rows in (0, 10_000):
-        got = rank_in_groups(df, ["g"], [F.col("n").desc(), F.col("e").asc()], out="pos", start=1,
-                             small_rows=small_rows)
+    for df in (df, df.repartition(7)):
+        got = rank_in_groups(df, ["g"], [F.col("n").desc(), F.col("e").asc()], out="pos", start=1)
         assert sorted((r.g or "", r.e, r.pos) for r in got.collect()) == b
 
 

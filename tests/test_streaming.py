@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from genrelens.plans import stages as S
-from genrelens.sources.stages import read_stage
+from genrelens.plans.incremental import read_mentions_store
 from genrelens.sources.tables import Tables
 from genrelens.streaming import maintain
 
@@ -27,13 +27,13 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_dir, scratch):
     store, state = f"{scratch}/mentions", f"{scratch}/state"
     _arrive(t, f"{scratch}/in", [0, 1])
     maintain.run_review_mentions(spark, folders, t, store, state)
-    first = read_stage(spark, store).count()
+    first = read_mentions_store(spark, store).count()
     _arrive(t, f"{scratch}/in", [2, 3])
     maintain.run_review_mentions(spark, folders, t, store, state)
-    got = read_stage(spark, store).select(*S.MENTION_COLS)
+    got = read_mentions_store(spark, store).select(*S.MENTION_COLS)
     exp = S.build_mentions(spark, src)
     assert first <= exp.count()
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     maintain.run_review_mentions(spark, folders, t, store, state)
-    again = read_stage(spark, store).select(*S.MENTION_COLS)
+    again = read_mentions_store(spark, store).select(*S.MENTION_COLS)
     assert again.exceptAll(exp).count() == 0 and exp.exceptAll(again).count() == 0
