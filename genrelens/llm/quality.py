@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrelens.llm.common import BLANKS, read_table
+from genrelens.llm.common import BLANKS, read_table, saved
 
 #: characters that prose seldom needs
 SYMBOLS = "#*$%&|<>"
@@ -112,7 +112,9 @@ def failed_base(m: str = "m") -> Column:
 def keep_good(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that meet the rules, with all their columns; null texts go."""
     rows = measured(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")))
-    return rows.where(~failed_base() & verdict(rules)).select("row.*")
+    # a filter on the measures would make Spark write all their steps out in full, and plan for minutes;
+    # so the verdict is written beside its row, and the filter reads it
+    return saved(rows.select("row", (~failed_base() & verdict(rules)).alias("kept")), "rated-texts").where("kept").select("row.*")
 
 
 def rate_documents(docs: DataFrame, rules: list[Rule] = RULES, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from genrelens.llm.quality import Rule, rate_documents
+from genrelens.llm.quality import Rule, keep_good, rate_documents
 
 PROSE = "the cat sat on a mat and the dog ran to it in the rain with joy"
 
@@ -34,3 +34,12 @@ def test_table_decides(spark):
     assert kept([]) == {1, 2}
     assert kept([Rule("symbols_per_word", None, 0.1)]) == {1}
     assert kept([Rule("n_words", 100, None)]) == set()
+
+
+def test_filter_keeps_the_rows_that_the_verdict_keeps(spark):
+    rows = [(1, PROSE, "x"), (1, PROSE, "x"), (2, None, "y"), (3, "", "y"), (4, "a a a a a a a a a a a a", "z")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, kept string")
+    want = sorted(r.doc_id for r in rate_documents(docs).collect() if r.kept)
+    got = keep_good(docs)
+    assert got.columns == docs.columns
+    assert sorted(r.doc_id for r in got.collect()) == want == [1, 1]
