@@ -43,20 +43,19 @@ def text_share(text: str, share: float) -> Column:
 
 
 def map_groups(df: DataFrame, keys: list[str], func: Callable[[dict[str, np.ndarray | pa.Array]], pa.RecordBatch | None],
-               schema: str, least: int = 1) -> DataFrame:
+               schema: str) -> DataFrame:
     """Apply ``func`` to each group of rows with equal ``keys``, at no fixed cost per group beyond the call.
 
     Rows are dealt out by the keys and sorted by them, so a task reads its
     groups one after the other and holds one group and one Arrow batch at a
     time. Callers keep groups bounded (see ``pair_blocks``). ``func`` gets a
-    record batch and returns one with the columns of ``schema``, or None. It
-    gets whole groups together until they have ``least`` rows.
+    record batch and returns one with the columns of ``schema``, or None.
     """
     dealt = df.repartition(*keys).sortWithinPartitions(*keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_rows: list[pa.RecordBatch] = []
-        last, size = None, 0
+        last = None
 
         def close() -> pa.RecordBatch | None:
             whole = pa.Table.from_batches(open_rows).combine_chunks()
@@ -73,12 +72,10 @@ def map_groups(df: DataFrame, keys: list[str], func: Callable[[dict[str, np.ndar
             out = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 key = tuple(v[a] for v in k)
-                if size >= least and key != last:
+                if open_rows and key != last:
                     out.append(close())
                     open_rows.clear()
-                    size = 0
                 open_rows.append(batch.slice(a, b - a))
-                size += b - a
                 last = key
             out = [x for x in out if x is not None and x.num_rows]
             if out:

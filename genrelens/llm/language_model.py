@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrelens.llm.common import map_groups, read_table, saved
+from genrelens.llm.common import read_table, saved
 
 #: bytes of context at most
 DEPTH = 6
@@ -20,12 +22,17 @@ DEPTH = 6
 BLOCK_BYTES = 24_000_000
 #: added to every token count of the plain model
 SMOOTHING = 0.1
-#: strings whose trees are mixed in one step, about
+#: keys that gather, beyond twice the distinct ones, before their counts are merged
 STEP_ROWS = 500_000
+#: parts that words are dealt into
+WORD_PARTS = 1024
 
 #: marks the keys of words among those of byte strings
 _WORD = 1 << 62
+#: first part of words; those below hold byte strings
+_WORD_PART = 1 << 16
 _END = b"\n"
+_PACKER, _UNPACKER = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
 def canonical(text: str | None) -> bytes:
@@ -49,14 +56,48 @@ def word_keys(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
 
 
+def compress(raw: bytes) -> bytes:
+    return _PACKER.compress(raw)
+
+
+def decompress(packed: bytes) -> bytes:
+    return _UNPACKER.decompress(packed)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers of eight bytes, compressed byte by byte; sorted ones take little room."""
+    return compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(decompress(packed), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
+def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all tables (keys, counts) in order, and their summed counts."""
+    keys, at = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([c[1] for c in counts]), len(keys)).astype(np.int64)
+
+
+def in_parts(keys: np.ndarray, counts: np.ndarray) -> list[tuple[int, bytes, bytes]]:
+    """Sorted keys and their counts, packed by part: strings by their last two context bytes, words by hash."""
+    part = np.where(keys < _WORD, keys >> 8 & 0xFFFF, _WORD_PART + keys % WORD_PARTS)
+    order = np.argsort(part, kind="stable")
+    part, keys, counts = part[order], keys[order], counts[order]
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return [(int(part[a]), pack(keys[a:b]), pack(counts[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
 def blocks(docs: DataFrame) -> DataFrame:
     """Rows (id, training, text) gathered into blocks of texts, with the keys that occur in each block.
 
     A key is a byte string or a word; ``counts`` holds how often training
-    texts show it. A text longer than a block has a block of its own.
+    texts show it. The texts of a block stand in part -1, its keys in the
+    parts of ``in_parts``. A text longer than a block has a block of its own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, made = TaskContext.get().partitionId(), 0
+        task, made = TaskContext.get().partitionId(), 0
         rows: list[tuple] = []
 
         def close() -> pa.RecordBatch:
@@ -71,14 +112,14 @@ def blocks(docs: DataFrame) -> DataFrame:
                             keys, n = np.unique(np.concatenate(own), return_counts=True)
                             found.append((keys, n * weight))
                     recent, size = ([], []), 0
-            keys, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([f[1] for f in found]), len(keys)).astype(np.int64)
-            packed = zstandard.ZstdCompressor(level=1).compress(b"".join(r[2] for r in rows))
+            part, keys, counts = zip(*in_parts(*merged(found)))
+            none = [None] * len(part)
             return pa.record_batch([
-                pa.array([part << 32 | made], pa.int64()), pa.array([[r[0] for r in rows]], pa.list_(pa.int64())),
-                pa.array([[len(r[2]) for r in rows]], pa.list_(pa.int64())), pa.array([packed], pa.binary()),
-                pa.array([keys], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
-                ["block", "ids", "sizes", "bodies", "keys", "counts"])
+                pa.array([task << 32 | made] * (len(part) + 1), pa.int64()), pa.array([-1, *part], pa.int32()),
+                pa.array([[r[0] for r in rows], *none], pa.list_(pa.int64())), pa.array([[len(r[2]) for r in rows], *none], pa.list_(pa.int64())),
+                pa.array([compress(b"".join(r[2] for r in rows)), *none], pa.binary()),
+                pa.array([None, *keys], pa.binary()), pa.array([None, *counts], pa.binary())],
+                ["block", "part", "ids", "sizes", "bodies", "keys", "counts"])
 
         size = 0
         for batch in batches:
@@ -92,7 +133,7 @@ def blocks(docs: DataFrame) -> DataFrame:
         if rows:
             yield close()
 
-    return docs.mapInArrow(run, "block bigint, ids array<bigint>, sizes array<bigint>, bodies binary, keys array<bigint>, counts array<bigint>")
+    return docs.mapInArrow(run, "block bigint, part int, ids array<bigint>, sizes array<bigint>, bodies binary, keys binary, counts binary")
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -156,25 +197,53 @@ def climb(tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]], level: int) -
     return chance, grams[first], zeros, ones, total
 
 
-def score_strings(counted: DataFrame) -> DataFrame:
-    """Log10 probability of the last byte of every string (key, n) after its context.
+def summits(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Nodes above the two-byte contexts that all ``grams`` share: place in the upper table, zeros, ones, log probability below."""
+    tables = shorten(grams, n, 2)
+    found = [climb(tables, level)[1:] for level in range(8)]
+    # last context byte and node of the bit tree
+    node = np.concatenate([f[0] & 0xFF00 | 1 << level | (f[0] & 255) >> 8 - level for level, f in enumerate(found)])
+    return node, *(np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
+
 
-    Contexts that share their last two bytes form a group, whose part of the
-    tree is mixed on its own. What lies above has at most 256 x 255 nodes,
-    which are mixed from the groups' sums and sent to every task.
+def total_counts(counted: DataFrame) -> DataFrame:
+    """One row per part: its distinct keys and their counts over all blocks, and what the parts have to share.
+
+    That is, for byte strings, the nodes of ``summits``; for words, the number
+    of tokens and of distinct words in training texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((part.as_py(), keys.as_py(), n.as_py()) for batch in batches for part, keys, n in zip(*batch.columns))
+        for part, own in groupby(rows, itemgetter(0)):
+            held, size = [], 0
+            for _, keys, n in own:
+                held.append((unpack(keys), unpack(n)))
+                size += len(held[-1][0])
+                if size > 2 * len(held[0][0]) + STEP_ROWS:
+                    held = [merged(held)]
+                    size = len(held[0][0])
+            keys, n = merged(held)
+            word = part >= _WORD_PART
+            shared = [np.zeros(0)] * 4 if word else summits(keys, n)
+            yield pa.record_batch([
+                pa.array([part], pa.int32()), pa.array([pack(keys)], pa.binary()), pa.array([pack(n)], pa.binary()),
+                pa.array([int(n.sum()) * word]), pa.array([int((n > 0).sum()) * word]), pa.array([shared[0].astype(np.int64)], pa.list_(pa.int64())),
+                *(pa.array([x.astype(float)], pa.list_(pa.float64())) for x in shared[1:])],
+                ["part", "keys", "counts", "tokens", "words", "node", "zeros", "ones", "total"])
+
+    dealt = counted.select("part", "keys", "counts").repartition("part").sortWithinPartitions("part")
+    return dealt.mapInArrow(run, "part int, keys binary, counts binary, tokens bigint, words bigint, "
+                                 "node array<bigint>, zeros array<double>, ones array<double>, total array<double>")
+
+
+def key_values(totals: DataFrame) -> DataFrame:
+    """The value of every key: for a byte string the log10 probability of its last byte after the others, for a word its count.
+
+    Byte strings that share their last two context bytes form a part, whose
+    piece of the tree is mixed on its own. What lies above has at most
+    256 x 255 nodes, which are mixed from the parts' sums and sent to every task.
     """
-    grouped = saved(counted.withColumn("context", F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(0xFFFF))), "byte-strings")
-
-    def sums(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-        tables = shorten(grams, n, 2)
-        found = [climb(tables, level)[1:] for level in range(8)]
-        zeros, ones, total = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
-        # last context byte and node of the bit tree
-        last = np.concatenate([f[0] & 0xFF00 | 1 << level | (f[0] & 255) >> 8 - level for level, f in enumerate(found)])
-        return pa.record_batch([pa.array(last), pa.array(zeros), pa.array(ones), pa.array(total)], ["node", "zeros", "ones", "total"])
-
-    rows = map_groups(grouped, ["context"], sums, "node bigint, zeros double, ones double, total double", STEP_ROWS).groupBy("node").agg(
+    rows = totals.select(F.inline(F.arrays_zip("node", "zeros", "ones", "total"))).groupBy("node").agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("total")).orderBy("node").toArrow()
     node, zeros, ones, below = (rows[c].to_numpy() for c in ("node", "zeros", "ones", "total"))
     total, weight = weigh(estimate(zeros, ones), below)
@@ -182,23 +251,50 @@ def score_strings(counted: DataFrame) -> DataFrame:
     _, root_weight = weigh(estimate(root_zeros, root_ones), root_below)
     table = np.zeros((1 << 16, 3))
     table[node] = np.column_stack([weight, zeros, ones])
-    upper = counted.sparkSession.sparkContext.broadcast((table, np.column_stack([root_weight, root_zeros, root_ones])))
+    upper = totals.sparkSession.sparkContext.broadcast((table, np.column_stack([root_weight, root_zeros, root_ones])))
 
-    def chances(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
+    def chances(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
         first, root = upper.value
-        tables, out = shorten(grams, n, 2), np.zeros(len(grams))
+        tables, out, symbol = shorten(grams, n, 2), np.zeros(len(grams)), grams & 255
         for level in range(8):
-            symbol = grams & 255
             bit, at = symbol >> (7 - level) & 1, 1 << level | symbol >> (8 - level)
             chance = climb(tables, level)[0]
             for held in (first[(grams >> 8 & 255) << 8 | at], root[at]):
                 own = (np.where(bit, held[:, 2], held[:, 1]) + 0.5) / (held[:, 1] + held[:, 2] + 1.0)
                 chance = held[:, 0] * own + (1 - held[:, 0]) * chance
             out += np.log10(chance)
-        return pa.record_batch([batch.column("key"), pa.array(out)], ["key", "value"])
+        return out
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, keys, n in zip(*batch.columns):
+                own, counts = unpack(keys.as_py()), unpack(n.as_py())
+                value = counts.astype(float) if part.as_py() >= _WORD_PART else chances(own, counts)
+                yield pa.record_batch([pa.array([part.as_py()], pa.int32()), pa.array([keys.as_py()], pa.binary()),
+                                       pa.array([pack(value)], pa.binary())], ["part", "keys", "value"])
+
+    return totals.select("part", "keys", "counts").mapInArrow(run, "part int, keys binary, value binary")
+
+
+def look_up(held: DataFrame, values: DataFrame) -> DataFrame:
+    """The values of the keys that each block holds, as rows (block, keys, value)."""
+    both = values.select("part", F.lit(-1).cast("long").alias("block"), "keys", "value").union(
+        held.select("part", "block", "keys", F.lit(None).cast("binary")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = value = None
+        for batch in batches:
+            out = []
+            for _, block, keys, packed in zip(*batch.columns):
+                own = unpack(keys.as_py())
+                if packed.is_valid:  # the part's values come before its blocks
+                    known, value = own, unpack(packed.as_py(), np.float64)
+                else:
+                    out.append((block.as_py(), keys.as_py(), pack(value[np.searchsorted(known, own)])))
+            if out:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["block", "keys", "value"])
 
-    return map_groups(grouped, ["context"], chances, "key bigint, value double", STEP_ROWS)
+    return both.repartition("part").sortWithinPartitions("part", "block").mapInArrow(run, "block bigint, keys binary, value binary")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -207,40 +303,39 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     Returns, per row, ``id_col``, n_tokens (words and an end), n_known (tokens
     that training texts hold), train_tokens, base_score (smoothed word
     frequencies) and score (context-tree weighting over the bytes of the same
-    tokens). A null text is empty and has only its end. Repeated rows count
-    and are scored one by one; an empty table gives an empty result.
+    tokens). A null text is empty and has only its end; a null id stays null.
+    Repeated rows count and are scored one by one; an empty table gives an
+    empty result.
 
     The statistics cover all training texts and stay distributed: each block
-    of texts looks up just the strings and words that it holds.
+    of texts looks up just the strings and words that it holds. They travel as
+    packed, sorted arrays, a row per block and part.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     packed = saved(blocks(rows), "text-blocks")
-    held = packed.select("block", F.explode(F.arrays_zip("keys", "counts")).alias("x")).select("block", "x.keys", "x.counts").toDF("block", "key", "n")
-    sums = saved(held.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("blocks")), "text-counts")
-    words = sums.where(F.col("key") >= _WORD)
-    sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
+    held = packed.where("part >= 0").select("block", "part", "keys", "counts")
+    totals = saved(total_counts(held), "text-counts")
+    sizes = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("words"), F.lit(0)).alias("v")).first()
     total, distinct = sizes["n"], sizes["v"]
-    # a word that one block alone holds is counted there already
-    values = score_strings(sums.where(F.col("key") < _WORD).select("key", "n")).union(
-        words.where("blocks > 1").select("key", F.col("n").cast("double")))
-    found = held.select("block", "key").join(saved(values, "text-values"), "key")
 
     def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
-        ids, sizes, keys, value = (texts.column(c).combine_chunks().flatten().to_numpy() for c in ("ids", "sizes", "keys", "counts"))
-        value = value.astype(float)
-        value[np.searchsorted(keys, found.column("key").to_numpy())] = found.column("value").to_numpy()
-        body, at, known, out = zstandard.ZstdDecompressor().decompress(texts.column("bodies")[0].as_py()), 0, {}, []
-        for size in sizes.tolist():
+        keys = np.concatenate([unpack(k.as_py()) for k in found.column("keys")])
+        value = np.concatenate([unpack(v.as_py(), np.float64) for v in found.column("value")])
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        body, at, known, out = decompress(texts.column("bodies")[0].as_py()), 0, {}, []
+        for size in texts.column("sizes")[0].as_py():
             own = body[at:at + size]
             at += size
             seen = value[np.searchsorted(keys, word_keys(own[:-1].split() + [_END], known))]
             base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
             out.append((len(seen), int((seen > 0).sum()), base, value[np.searchsorted(keys, strings(own))].sum()))
         n, n_known, base, score = zip(*out)
-        return pa.table([pa.array(ids), pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(score)],
+        return pa.table([texts.column("ids")[0].values, pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(score)],
                         ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = packed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+    texts = packed.where("part = -1").select("block", "ids", "sizes", "bodies")
+    scored = texts.groupBy("block").cogroup(look_up(held, key_values(totals)).groupBy("block")).applyInArrow(
         score_block, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 

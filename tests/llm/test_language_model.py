@@ -4,18 +4,29 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from genrelens.llm.language_model import DEPTH, canonical, document_scores, score_strings, score_texts, strings
+from genrelens.llm.language_model import (
+    DEPTH, canonical, document_scores, in_parts, key_values, score_texts, strings, total_counts, unpack,
+)
 
 SCHEMA = "doc_id bigint, text string, block int, keys string"
 
 
+def string_chances(spark, counts):
+    """Log10 probability per byte string, from rows (string, count) that two blocks share."""
+    counts = sorted(counts)
+    packed = [x for half in (counts[::2], counts[1::2]) for x in in_parts(*np.array(half, dtype=np.int64).T.copy())]
+    values = key_values(total_counts(spark.createDataFrame(packed, "part int, keys binary, counts binary"))).collect()
+    return {k: v for r in values for k, v in zip(unpack(r["keys"]).tolist(), unpack(r["value"], np.float64).tolist())}
+
+
 def test_chances_of_the_next_byte_sum_to_one(spark):
     seen = Counter(strings(b"the cat sat on the mat and that hat\n" * 20).tolist())
     contexts = {k >> 8 for k in list(seen)[:6]} | {int.from_bytes(b"zzzz", "big")}
     rows = [(c << 8 | x, seen.pop(c << 8 | x, 0)) for c in contexts for x in range(256)] + list(seen.items())
-    got = {r.key: 10 ** r.value for r in score_strings(spark.createDataFrame(rows, "key bigint, n bigint")).collect()}
+    got = {k: 10 ** v for k, v in string_chances(spark, rows).items()}
     for c in contexts:
         assert abs(sum(got[c << 8 | x] for x in range(256)) - 1) < 1e-9
 
@@ -24,7 +35,7 @@ def test_chances_match_a_tree_walked_node_by_node(spark):
     seen = Counter(strings(b"a rat sat on a mat at a tea\n" * 3 + b"the end\n").tolist())
     held = [k for k in strings(b"a tame rat ate\n").tolist() if k not in seen]
     rows = [*seen.items(), *((k, 0) for k in set(held))]
-    got = {r.key: r.value for r in score_strings(spark.createDataFrame(rows, "key bigint, n bigint")).collect()}
+    got = string_chances(spark, rows)
     bits = defaultdict(lambda: [0, 0])
     children = defaultdict(set)
     for k, n in rows:
