@@ -136,18 +136,26 @@ def blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "block bigint, part int, ids array<bigint>, sizes array<bigint>, bodies binary, keys binary, counts binary")
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for positive numbers."""
-    product = np.ones_like(x)
-    for k in range(8):
-        product *= np.where(x < 8, x + k, 1.0)
-    y = np.where(x < 8, x + 8, x)
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(product)
+#: logarithms of the gamma function for the small counts that nearly all nodes have, plus a half and plus one
+_SMALL = np.arange(4096.0)
+_AT_HALF = np.cumsum(np.append(np.log(np.pi) / 2, np.log(_SMALL[:-1] + 0.5)))
+_AT_ONE = np.cumsum(np.append(0.0, np.log(_SMALL[1:])))
+
+
+def log_gamma(n: np.ndarray, table: np.ndarray, above: float) -> np.ndarray:
+    """Logarithm of the gamma function at counts ``n`` plus ``above``, which ``table`` holds for small counts."""
+    out = table[np.minimum(n, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= len(table))
+    if len(large):
+        x = n[large] + above
+        out[large] = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3)
+    return out
 
 
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of a node's bits under the Krichevsky-Trofimov estimator."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+    return (log_gamma(zeros, _AT_HALF, 0.5) + log_gamma(ones, _AT_HALF, 0.5)
+            - np.log(np.pi) - log_gamma(zeros + ones, _AT_ONE, 1.0))
 
 
 def weigh(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
