@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,7 +19,9 @@ from genrelens.llm.common import read_table, saved
 #: bytes of context at most
 DEPTH = 6
 #: bytes of text that share one lookup of the statistics, about
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
+#: bytes of text that are sorted at a time, about
+STEP_BYTES = 2_000_000
 #: added to every token count of the plain model
 SMOOTHING = 0.1
 #: keys that gather, beyond twice the distinct ones, before their counts are merged
@@ -80,6 +82,18 @@ def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(at, np.concatenate([c[1] for c in counts]), len(keys)).astype(np.int64)
 
 
+def merged_in_steps(tables: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``merged``, but holds little more than twice the distinct keys at a time."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += len(table[0])
+        if size > 2 * len(held[0][0]) + STEP_ROWS:
+            held = [merged(held)]
+            size = len(held[0][0])
+    return merged(held)
+
+
 def in_parts(keys: np.ndarray, counts: np.ndarray) -> list[tuple[int, bytes, bytes]]:
     """Sorted keys and their counts, packed by part: strings by their last two context bytes, words by hash."""
     part = np.where(keys < _WORD, keys >> 8 & 0xFFFF, _WORD_PART + keys % WORD_PARTS)
@@ -100,19 +114,21 @@ def blocks(docs: DataFrame) -> DataFrame:
         task, made = TaskContext.get().partitionId(), 0
         rows: list[tuple] = []
 
-        def close() -> pa.RecordBatch:
+        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             known: dict[bytes, int] = {}
-            recent, size, found = ([], []), 0, []
+            recent, size = ([], []), 0
             for k, (_, training, body) in enumerate(rows):
                 recent[training].extend([strings(body), word_keys(body[:-1].split() + [_END], known)])
                 size += len(body)
-                if size > 2_000_000 or k == len(rows) - 1:
+                if size > STEP_BYTES or k == len(rows) - 1:
                     for weight, own in enumerate(recent):
                         if own:
                             keys, n = np.unique(np.concatenate(own), return_counts=True)
-                            found.append((keys, n * weight))
+                            yield keys, n * weight
                     recent, size = ([], []), 0
-            part, keys, counts = zip(*in_parts(*merged(found)))
+
+        def close() -> pa.RecordBatch:
+            part, keys, counts = zip(*in_parts(*merged_in_steps(counted())))
             none = [None] * len(part)
             return pa.record_batch([
                 pa.array([task << 32 | made] * (len(part) + 1), pa.int64()), pa.array([-1, *part], pa.int32()),
@@ -223,14 +239,7 @@ def total_counts(counted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((part.as_py(), keys.as_py(), n.as_py()) for batch in batches for part, keys, n in zip(*batch.columns))
         for part, own in groupby(rows, itemgetter(0)):
-            held, size = [], 0
-            for _, keys, n in own:
-                held.append((unpack(keys), unpack(n)))
-                size += len(held[-1][0])
-                if size > 2 * len(held[0][0]) + STEP_ROWS:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-            keys, n = merged(held)
+            keys, n = merged_in_steps((unpack(keys), unpack(n)) for _, keys, n in own)
             word = part >= _WORD_PART
             shared = [np.zeros(0)] * 4 if word else summits(keys, n)
             yield pa.record_batch([
@@ -285,7 +294,10 @@ def key_values(totals: DataFrame) -> DataFrame:
 
 
 def look_up(held: DataFrame, values: DataFrame) -> DataFrame:
-    """The values of the keys that each block holds, as rows (block, keys, value)."""
+    """The values of the keys that each block holds, as rows (block, keys, value).
+
+    Values are rounded to multiples of 2**-24, which leaves bytes empty and so packs well. Counts stay exact.
+    """
     both = values.select("part", F.lit(-1).cast("long").alias("block"), "keys", "value").union(
         held.select("part", "block", "keys", F.lit(None).cast("binary")))
 
@@ -298,7 +310,7 @@ def look_up(held: DataFrame, values: DataFrame) -> DataFrame:
                 if packed.is_valid:  # the part's values come before its blocks
                     known, value = own, unpack(packed.as_py(), np.float64)
                 else:
-                    out.append((block.as_py(), keys.as_py(), pack(value[np.searchsorted(known, own)])))
+                    out.append((block.as_py(), keys.as_py(), pack(np.round(value[np.searchsorted(known, own)] * 2**24) / 2**24)))
             if out:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["block", "keys", "value"])
 
@@ -332,12 +344,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
         order = np.argsort(keys)
         keys, value = keys[order], value[order]
         body, at, known, out = decompress(texts.column("bodies")[0].as_py()), 0, {}, []
-        for size in texts.column("sizes")[0].as_py():
+        recent, done, sizes = [], 0, texts.column("sizes")[0].as_py()
+        for k, size in enumerate(sizes):
             own = body[at:at + size]
             at += size
-            seen = value[np.searchsorted(keys, word_keys(own[:-1].split() + [_END], known))]
-            base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
-            out.append((len(seen), int((seen > 0).sum()), base, value[np.searchsorted(keys, strings(own))].sum()))
+            recent.extend([word_keys(own[:-1].split() + [_END], known), strings(own)])
+            if at - done > STEP_BYTES or k == len(sizes) - 1:
+                # sorted keys are found several times faster than keys in the order of the text
+                near, place = np.unique(np.concatenate(recent), return_inverse=True)
+                values = np.split(value[np.searchsorted(keys, near)][place], np.cumsum([len(x) for x in recent])[:-1])
+                for seen, logs in zip(values[::2], values[1::2]):
+                    base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
+                    out.append((len(seen), int((seen > 0).sum()), base, logs.sum()))
+                recent, done = [], at
         n, n_known, base, score = zip(*out)
         return pa.table([texts.column("ids")[0].values, pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(score)],
                         ["id", "n_tokens", "n_known", "base_score", "score"])
