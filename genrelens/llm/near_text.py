@@ -14,10 +14,10 @@ from genrelens.llm.common import connected_components, forest, map_groups, pair_
 
 #: words in a shingle
 WORDS = 5
-#: documents are linked when 100 * intersection >= PERCENT * union of their shingle sets
+#: documents are linked when 100 * intersection >= percent * union of their shingle sets; the usual percent
 PERCENT = 85
-#: a band is a run of ROWS minima; two sets with similarity 0.85 share none of the bands once in 1.2 million pairs
-BANDS, ROWS = 30, 6
+#: minima in a signature, and how often at most two sets right at the limit may share none of the bands made of them
+MINIMA, MISSED = 180, 1e-6
 #: low bits kept of each minimum
 BITS = 4
 #: standard deviations that an estimate may lie below the limit before a pair is dropped
@@ -29,8 +29,8 @@ U = np.uint64
 _random = np.random.default_rng(20_240_607)
 _BYTE = _random.integers(1, 2**63, 256, dtype=U) | U(1)
 _STEP = U(0x9E3779B97F4A7C15)
-_PERMUTE = _random.integers(1, 2**63, BANDS * ROWS, dtype=U) | U(1)
-_SHIFT = _random.integers(1, 2**63, BANDS * ROWS, dtype=U)
+_PERMUTE = _random.integers(1, 2**63, MINIMA, dtype=U) | U(1)
+_SHIFT = _random.integers(1, 2**63, MINIMA, dtype=U)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,7 +75,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 def minima(items: np.ndarray) -> np.ndarray:
     """The 32-bit minimum of a set under each permutation; long sets are taken in pieces."""
-    low = np.full(BANDS * ROWS, np.iinfo(U).max, dtype=U)
+    low = np.full(MINIMA, np.iinfo(U).max, dtype=U)
     for i in range(0, len(items), 4096):
         low = np.minimum(low, (items[None, i:i + 4096] * _PERMUTE[:, None] + _SHIFT[:, None]).min(axis=1))
     return low >> U(32)
@@ -90,7 +90,7 @@ def pack(low: np.ndarray) -> bytes:
 
 def similarity(codes: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Estimated similarity of each code to each other one, corrected for minima that agree by chance."""
-    n = BANDS * ROWS
+    n = MINIMA
     differ = np.zeros((len(codes), len(other)), dtype=np.int32)
     for k in range(codes.shape[1]):
         x = codes[:, None, k] ^ other[None, :, k]
@@ -101,14 +101,25 @@ def similarity(codes: np.ndarray, other: np.ndarray) -> np.ndarray:
     return ((n - differ) / n - chance) / (1 - chance)
 
 
-def _least_estimate() -> float:
-    s, chance = PERCENT / 100, 1 / (1 << BITS)
+def band_rows(percent: int) -> int:
+    """Minima in a band: as many as possible while sets with this similarity still share a band but for ``MISSED``."""
+    fit = [k for k in range(1, MINIMA + 1) if MINIMA % k == 0 and (1 - (percent / 100) ** k) ** (MINIMA // k) <= MISSED]
+    if not fit:
+        raise ValueError(f"signatures of {MINIMA} minima cannot find sets that share {percent} %")
+    return max(fit)
+
+
+def least_estimate(percent: int) -> float:
+    """The estimated similarity below which a pair is not compared in full."""
+    s, chance = percent / 100, 1 / (1 << BITS)
     agree = s + (1 - s) * chance
-    return s - SPREAD * (agree * (1 - agree) / (BANDS * ROWS)) ** 0.5 / (1 - chance)
+    return s - SPREAD * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - chance)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, percent: int) -> DataFrame:
     """n_shingles, digest of the set, band keys and packed signature for the rows (id, text) of ``docs``."""
+    rows = band_rows(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -121,9 +132,9 @@ def sketches(docs: DataFrame) -> DataFrame:
                         digests.append(None), bands.append(None), codes.append(None)
                         continue
                     low = minima(items)
-                    keys = np.arange(BANDS, dtype=U)
-                    for k in range(ROWS):
-                        keys = mix(keys * _STEP + low[k::ROWS])
+                    keys = np.arange(MINIMA // rows, dtype=U)
+                    for k in range(rows):
+                        keys = mix(keys * _STEP + low[k::rows])
                     digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
                     bands.append(keys.view(np.int64))
                     codes.append(pack(low))
@@ -135,7 +146,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, n_shingles bigint, digest binary, bands array<bigint>, code binary")
 
 
-def candidates(reps: DataFrame) -> DataFrame:
+def candidates(reps: DataFrame, percent: int) -> DataFrame:
     """Edges that span the groups of sets which share a band and may be similar by their signatures.
 
     Members of a bucket are compared by signature inside the task that holds
@@ -145,7 +156,7 @@ def candidates(reps: DataFrame) -> DataFrame:
     shared = keys.groupBy("bucket").count().where("count > 1").select(
         "bucket", F.ceil(F.col("count") / BUCKET_PART).alias("parts"))
     rows = pair_blocks(keys, shared, "bucket", "id").join(reps.select("id", "code"), "id")
-    least = _least_estimate()
+    least = least_estimate(percent)
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         ids = batch.column("id").to_numpy()
@@ -158,7 +169,7 @@ def candidates(reps: DataFrame) -> DataFrame:
     return map_groups(rows.select("bucket", "block", "id", "code"), ["bucket", "block"], compare, "a bigint, b bigint")
 
 
-def confirmed(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def confirmed(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges that span the documents linked by their full sets, for ``groups`` (id, component, n_shingles).
 
     Sets that share a group meet in bounded blocks, where one sparse product
@@ -182,14 +193,14 @@ def confirmed(docs: DataFrame, groups: DataFrame) -> DataFrame:
         if len(ids) < 2:
             return None
         items = [np.frombuffer(x, dtype=U) for x in batch.column("items").to_pylist()]
-        a, b = forest(linked(items), ids)
+        a, b = forest(linked(items, percent), ids)
         return pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     return map_groups(placed.join(wanted, "id").select("component", "block", "id", "items"), ["component", "block"],
                       compare, "a bigint, b bigint")
 
 
-def linked(items: list[np.ndarray]) -> np.ndarray:
+def linked(items: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of these sets are similar enough, by exact counts of what they share."""
     sizes = np.array([len(x) for x in items])
     owner = np.repeat(np.arange(len(items)), sizes)
@@ -209,15 +220,16 @@ def linked(items: list[np.ndarray]) -> np.ndarray:
             part[owner[a:b], column[a:b] - start] = 1
             common += part @ part.T
     shared = np.rint(common).astype(np.int64)
-    return 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
 
 
-def near_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def near_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The group of similar documents that each row of ``docs`` belongs to.
 
     Words are split at space and U+0009 to U+000D after lower-casing A to Z. A
     document's set holds its distinct five-word shingles, or its whole word
-    sequence if that is shorter. Returns ``id_col``, n_shingles, component_id
+    sequence if that is shorter. Two documents are linked when their sets share
+    at least ``percent`` of all that they hold. Returns ``id_col``, n_shingles, component_id
     (smallest id reachable over links, itself included) and kept (its own
     component's id). Null texts and texts without words have no shingles and
     link with nothing. Rows that repeat an id give repeated rows; their texts
@@ -228,17 +240,17 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     and full sets confirm the links.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    sketched = saved(sketches(source), "sketches")
+    sketched = saved(sketches(source, percent), "sketches")
     sets = saved(sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("rep")), "sets")
     first = sketched.join(sets, "digest").where("id = rep").dropDuplicates(["id", "digest"])
     first = saved(first.select("id", "n_shingles", "bands", "code"), "representatives")
-    maybe = connected_components(candidates(first), "candidates")
+    maybe = connected_components(candidates(first, percent), "candidates")
     groups = saved(maybe.join(first.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id"), "groups")
     # an id with several texts ties their groups together
     several = sketched.join(sets, "digest").groupBy("id").agg(F.min("rep").alias("low"), F.max("rep").alias("high"))
     several = sketched.join(sets, "digest").join(several.where("low < high"), "id").select(
         F.col("id").alias("a"), F.col("rep").alias("b"))
-    near = connected_components(confirmed(source, groups).union(several), "near")
+    near = connected_components(confirmed(source, groups, percent).union(several), "near")
     sets = saved(sets.join(near.withColumnRenamed("id", "rep"), "rep", "left").select(
         "digest", F.coalesce("component", "rep").alias("component")), "set-components")
     component = F.coalesce("component", "id")
@@ -246,9 +258,9 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """``docs`` without the near copies of a document with a smaller id, and without repeated rows."""
-    copies = near_documents(docs, id_col, text).where("not kept").select(id_col).distinct()
+    copies = near_documents(docs, id_col, text, percent).where("not kept").select(id_col).distinct()
     return docs.join(copies, id_col, "left_anti").select(*docs.columns).dropDuplicates([id_col, text])
 
 

@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from genrelens.llm import near_text
 
 
@@ -65,3 +66,20 @@ def test_no_rows_and_repeated_ids(spark):
     rows = [(1, "a b c"), (2, "a b c"), (2, "d e f"), (3, "d e f"), (4, "g")]
     got = near_text.near_documents(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_the_corpus_stage_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    # one changed word in the middle changes 5 of 100 shingles: two leave 90 of 110 shared, four 80 of 120
+    change = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(words))
+    rows = [(1, " ".join(words)), (2, change(20, 60)), (3, change(10, 30, 50, 70))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+    assert {r.doc_id for r in near_text.keep_one_each(docs).collect()} == {1, 2, 3}
+
+
+def test_bands_follow_the_limit():
+    for percent in (50, 80, 85, 95):
+        rows = near_text.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (near_text.MINIMA // rows) <= 1e-6
+    assert near_text.band_rows(85) == 6
