@@ -51,3 +51,30 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
 
 def test_no_rows(spark):
     assert without_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def repeated_by_hand(rows, least):
+    """Words left in each text when all runs of ``least`` words known from smaller ids go."""
+    known, left = set(), {}
+    for i, text in sorted(rows):
+        words = text.split()
+        runs = [tuple(words[k:k + least]) for k in range(len(words) - least + 1)]
+        gone = {k + j for k, run in enumerate(runs) if run in known for j in range(least)}
+        left[i] = [w for k, w in enumerate(words) if k not in gone]
+        known.update(runs)
+    return left
+
+
+def test_passages_go_from_their_first_to_their_last_word(spark):
+    rng = random.Random(5)
+    passages = [prose(rng, rng.choice((49, 50, 51, 70))) for _ in range(40)] + [" ".join(rng.choices("abcdefgh", k=50)) for _ in range(20)]
+    rows = []
+    for i in range(200):
+        parts = [prose(rng, 60)]
+        for passage in rng.sample(passages, 3):
+            # a part of a passage, and the same words on other lines, are repeats as well
+            words = passage.split()[rng.choice((0, 0, 5)):]
+            parts += [rng.choice((" ", "\n", "  ")).join(words), prose(rng, rng.randrange(1, 60))]
+        rows.append((i, "\n".join(parts)))
+    got = without_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r.doc_id: r.text.split() for r in got} == repeated_by_hand(rows, 50)
