@@ -27,7 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that an earlier one holds."""
+    """All documents, without the passages that they or an earlier one hold before."""
     return passages.without_passages(docs).drop("removed_passages")
 
 

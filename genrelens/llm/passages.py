@@ -184,14 +184,14 @@ def shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Remove from each text the passages that a document with a smaller id holds as well.
+    """Remove from each text the passages that it or a document with a smaller id holds before.
 
     Returns all rows and columns of ``docs`` with ``text`` shortened, and
     removed_passages: an array of (begin, size, words, first_id) in bytes of
     the old text, empty where nothing was removed. A passage is a run of at
     least ``least_words`` words, or a whole text if that is shorter, and goes
     from its first to its last repeated word, however white space differs. The
-    smallest id keeps it, and repeats within one document stay. A null
+    first place in the smallest id keeps it; in one text, places that overlap are no repeats. A null
     text stays null and an empty one empty. Rows that repeat an id count as
     one document and keep each other's text. Rows with a null id stay as they are.
 
@@ -212,8 +212,8 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for body, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                left, gone = remove(body, found, least_words)
+            for body, i, found in zip(*(batch.column(c).to_pylist() for c in ("text", "id", "spans"))):
+                left, gone = remove(body, i, found, least_words)
                 kept.append(left)
                 removed.append(gone)
             passages = pa.array(removed, pa.list_(pa.struct([
@@ -227,23 +227,32 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
                       F.col("removed").alias("removed_passages"))
 
 
-def remove(text: str | None, spans: list[dict] | None, least_words: int) -> tuple[str | None, list[dict]]:
-    """The text without its repeated windows, and the passages that these make up."""
-    if text is None or not spans:
+def again(words: Words, width: int) -> np.ndarray:
+    """The places of windows that the text holds before, at least a window's length away."""
+    if len(words.begins) < 2 * width:
+        return np.empty(0, dtype=np.int64)
+    _, first, same = np.unique(words.hashes(width), return_index=True, return_inverse=True)
+    return np.flatnonzero(np.arange(len(same)) - first[same] >= width)
+
+
+def remove(text: str | None, id_: int | None, spans: list[dict] | None, least_words: int) -> tuple[str | None, list[dict]]:
+    """The text of document ``id_`` without its repeated windows, and the passages that these make up."""
+    if not text or id_ is None:
         return text, []
     raw = encoded(text)
     words = words_of(raw)
     own, width = version(raw), min(least_words, len(words.begins))
+    found = [(at, s["first_id"]) for s in spans or () if 0 <= (at := s["place"] - own) < 1 << 32]
+    found += [(at, id_) for at in again(words, width).tolist()] if width == least_words else []
+    if not found:
+        return text, []
     runs: list[list[int]] = []
-    for s in spans:
-        at = s["place"] - own
-        if not 0 <= at < 1 << 32:
-            continue
+    for at, first in sorted(found):
         if runs and at <= runs[-1][1]:
             runs[-1][1] = at + width
-            runs[-1][2] = min(runs[-1][2], s["first_id"])
+            runs[-1][2] = min(runs[-1][2], first)
         else:
-            runs.append([at, at + width, s["first_id"]])
+            runs.append([at, at + width, first])
     body, left, gone, last = raw.tobytes(), [], [], 0
     for a, b, first in runs:
         whole = b - a == len(words.begins)
@@ -256,7 +265,7 @@ def remove(text: str | None, spans: list[dict] | None, least_words: int) -> tupl
 
 
 def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one holds."""
+    """Every document without the passages that it or an earlier one holds before."""
     out = without_passages(read_table(spark, source_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", F.coalesce(F.aggregate(
         "removed_passages", F.lit(0).cast("long"), lambda n, p: n + p["size"]), F.lit(0)).alias("removed_bytes"),

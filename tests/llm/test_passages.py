@@ -78,3 +78,14 @@ def test_passages_go_from_their_first_to_their_last_word(spark):
         rows.append((i, "\n".join(parts)))
     got = without_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
     assert {r.doc_id: r.text.split() for r in got} == repeated_by_hand(rows, 50)
+
+
+def test_a_text_keeps_the_first_of_its_own_repeats(spark):
+    rng = random.Random(6)
+    section, a, b, c = prose(rng, 60), prose(rng, 30), prose(rng, 30), prose(rng, 30)
+    rows = [(1, f"{section} {a} {section}\n{b} {section}"), (2, "x " * 400), (3, f"{c} {section}"), (None, f"{section} {section}")]
+    got = {r.doc_id: r for r in without_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[1].text.split() == f"{section} {a} {b}".split()
+    assert [(p.words, p.first_id) for p in got[1].removed_passages] == [(60, 1), (60, 1)]
+    assert got[2].text.split() == ["x"] * 50
+    assert got[3].text.split() == c.split() and got[None].text == rows[3][1]
