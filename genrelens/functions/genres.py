@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 NA_GENRE = "NA"
 
-_WRAPPED = r"(?s)^b(['\"])(.*)\1$"
-_BASE64 = r"^[A-Za-z0-9+/]+={0,2}$"
+_WRAPPED = r"(?s)^b(['\"])(.*)\1\z"
+_BASE64 = r"^[A-Za-z0-9+/]+={0,2}\z"
 # a character that stands for no byte
 _NO_BYTE = r"[^\x00-\xFF]"
 # one token of printed bytes: \xNN, a one-letter escape, any other character, or a stray backslash
@@ -60,12 +60,13 @@ def _walk_items(s: Column, start: Column) -> Column:
 
     def step(acc: Column, _i: Column) -> Column:
         pos = acc["pos"]
-        n = (
+        # a length beyond the payload's own leads behind its end, where no marker stands
+        n = F.least(F.length(s), (
             _byte(s, pos + 1)
             + _byte(s, pos + 2) * 256
             + _byte(s, pos + 3) * 65536
             + _byte(s, pos + 4).cast("bigint") * 16777216
-        )
+        ))
         nxt = pos + 5 + n
         marker = s.substr(nxt.cast("int"), F.lit(1))
         memo = F.when(marker == "q", 2).otherwise(5)

@@ -38,17 +38,6 @@ def histogram_agg(x: Column | str) -> Column:
     return F.array(*[F.count_if(b == F.lit(i)) for i in range(HIST_BINS)])
 
 
-def histogram_of_values(values: Column | str) -> Column:
-    """Histogram of an array of sentiments (a bounded, per-query list)."""
-    v = F.col(values) if isinstance(values, str) else values
-    return F.array(
-        *[
-            F.size(F.filter(v, lambda x, i=i: hist_bin(x) == F.lit(i))).cast("bigint")
-            for i in range(HIST_BINS)
-        ]
-    )
-
-
 def clean_std(std: Column | str, fill: Column | float | None = 0.0) -> Column:
     """A sample deviation with the undefined single-value case (NULL or NaN) replaced by ``fill``."""
     s = F.col(std) if isinstance(std, str) else std

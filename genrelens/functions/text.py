@@ -27,7 +27,7 @@ def review_key(path: Column | str) -> Column:
     matches = name.rlike(REVIEW_NAME)
     digits = F.regexp_extract(name, REVIEW_NAME, 1)
     rest = F.regexp_extract(name, REVIEW_NAME, 2)
-    review_id = F.when(matches, _try_bigint(digits) + F.lit(1))
+    review_id = F.when(matches, F.try_add(_try_bigint(digits), F.lit(1)))
     rating = F.when(matches & rest.rlike(r"^[0-9]+\z"), _try_int(rest))
     return F.struct(
         collection.alias("collection"),

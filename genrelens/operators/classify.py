@@ -18,11 +18,14 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from genrelens.operators.joins import join_split
 from genrelens.session import bounded_broadcast
+from genrelens.sources.stages import write_stage
 
 # label indexes are held on the driver, as MLlib's indexers hold theirs
 MAX_LABELS = 100_000
 TOP_GENRES = 9
+THETA_COLS = ["genre", "genre_id", "entity", "idf", "weight", "theta"]
 
 
 def _labels(bags: DataFrame) -> list[str]:
@@ -33,13 +36,6 @@ def _labels(bags: DataFrame) -> list[str]:
     return sorted(r["genre"] for r in genres.collect())
 
 
-def label_index(bags: DataFrame) -> DataFrame:
-    """genre_id from 0 by bag frequency descending, then name ascending (byte order)."""
-    counts = bags.groupBy("genre").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy(F.col("__n").desc(), F.col("genre").asc())
-    return counts.withColumn("genre_id", (F.row_number().over(w) - 1).cast("int")).select("genre", "genre_id")
-
-
 class NaiveBayesModel:
     """A fitted genre classifier: vocabulary with idf, label index and theta table."""
 
@@ -51,15 +47,16 @@ class NaiveBayesModel:
         self.vocab_size = vocab_size
 
     # --- persistence -------------------------------------------------------------
-    def save(self, path: str) -> None:
-        """Save as one model folder, overwriting: vocabulary, labels, theta and parameters."""
+    def save(self, path: str) -> dict:
+        """Save as one model folder, overwriting: vocabulary, labels, theta and parameters. Returns a digest of theta."""
         spark = self.theta.sparkSession
         self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-        self.theta.write.mode("overwrite").parquet(f"{path}/theta")
+        written = write_stage(self.theta, f"{path}/theta")
         spark.createDataFrame([(g, i) for i, g in enumerate(self.labels)], "genre string, genre_id int") \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/labels")
         params = json.dumps({"n_genres": self.n_genres, "vocab_size": self.vocab_size, "smoothing": 1.0})
         spark.createDataFrame([(params,)], "params string").coalesce(1).write.mode("overwrite").text(f"{path}/params")
+        return written
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
@@ -82,7 +79,7 @@ class NaiveBayesModel:
         ``-ln(N)`` for every genre.
         """
         contrib = (
-            features.join(self.theta.select("entity", "genre", "theta"), "entity")
+            join_split(features, self.theta.select("entity", "genre", "theta"), "entity", key)
             .groupBy(*key, "genre")
             .agg(F.sum(F.col("x") * F.col("theta")).alias("__s"))
         )
@@ -231,13 +228,11 @@ def fit_forest(tfidf_min_tf: DataFrame, vocab: DataFrame, seed: int = 42, num_tr
     return rf.fit(train), labels, size
 
 
-def forest_idf(tfidf_min_tf: DataFrame, vocab: DataFrame, n_genres: int) -> DataFrame:
-    """The forest pipeline's idf: document frequency over the filtered bags."""
-    df_ = tfidf_min_tf.groupBy("entity").agg(F.count(F.lit(1)).alias("df"))
-    return vocab.select("entity", "vocab_index").join(df_, "entity", "left").select(
-        "entity", "vocab_index",
-        F.log(F.lit(n_genres + 1.0) / (F.coalesce("df", F.lit(0)) + F.lit(1.0))).alias("idf"),
-    )
+def forest_features(model, tfidf_min_tf: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The entities that the forest's trees ask for, with their place in its vectors and their training idf."""
+    used = [int(i) for i in model.featureImportances.indices]
+    weights = tfidf_min_tf.select("entity", "idf").distinct()
+    return vocab.where(F.col("vocab_index").isin(used)).select("entity", "vocab_index").join(weights, "entity")
 
 
 def forest_scores(model, labels: list[str], vectors: DataFrame, key: list[str]) -> DataFrame:
@@ -260,8 +255,8 @@ def rank_scores(scores: DataFrame, key: list[str], top: int = 3) -> DataFrame:
 
 
 __all__ = [
-    "NaiveBayesModel", "fit_naive_bayes", "classify", "relative_scores", "evaluate", "label_index",
-    "fit_forest", "forest_scores", "forest_idf", "rank_scores", "to_vectors",
+    "NaiveBayesModel", "fit_naive_bayes", "classify", "relative_scores", "evaluate",
+    "fit_forest", "forest_scores", "forest_features", "rank_scores", "to_vectors",
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genrelens.functions.similarity import weighted_jaccard, with_gaussian_overlap
+from genrelens.operators.joins import join_split
 from genrelens.operators.profiles import top_per_group
 
 PROFILE_KEY = ["collection", "orientation", "genre"]
@@ -14,14 +15,14 @@ PROFILE_KEY = ["collection", "orientation", "genre"]
 def gaussian_matches(q_stats: DataFrame, profile: DataFrame) -> DataFrame:
     """Overlap of the query's and the profile's normal curve for every shared entity.
 
-    The join on ``entity`` keeps entities on both sides only; adaptive
-    execution splits a hot entity's partition across tasks.
+    The join on ``entity`` keeps entities on both sides only; an entity that
+    many queries name is spread over several tasks.
     """
     q = q_stats.select(
         "query_id", "entity", F.col("avg_sent").alias("tst_avg_sent"), F.col("std_match").alias("tst_std_sent")
     )
     p = profile.select(*PROFILE_KEY, "entity", "tfidf", "avg_sent", "std_sent")
-    joined = p.join(q, "entity")
+    joined = join_split(q, p, "entity", ["query_id"])
     scored = with_gaussian_overlap(joined, "avg_sent", "std_sent", "tst_avg_sent", "tst_std_sent", "similarity")
     return scored.select(
         "query_id", *PROFILE_KEY, "entity", "tfidf", "avg_sent", "std_sent", "tst_avg_sent", "tst_std_sent",
@@ -41,7 +42,7 @@ def histogram_matches(q_stats: DataFrame, profile: DataFrame) -> DataFrame:
     """Smoothed weighted Jaccard of the two sentiment histograms for every shared entity."""
     q = q_stats.select("query_id", "entity", "tst_hist")
     p = profile.select(*PROFILE_KEY, "entity", "tfidf", "sent_hist")
-    return p.join(q, "entity").select(
+    return join_split(q, p, "entity", ["query_id"]).select(
         "query_id", *PROFILE_KEY, "entity", "tfidf", "sent_hist", "tst_hist",
         weighted_jaccard("sent_hist", "tst_hist").alias("similarity"),
     )

@@ -41,8 +41,11 @@ def entity_stats(facts: DataFrame, group: list[str] = GROUP) -> DataFrame:
 
 def entity_sentiment_stats(facts: DataFrame, group: list[str] = GROUP) -> DataFrame:
     """Statistics of every genre-entity pair, before the strength filter."""
-    st = entity_stats(facts, group)
-    return st.select(
+    return sentiment_report(entity_stats(facts, group), group)
+
+
+def sentiment_report(stats: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    return stats.select(
         *group, "genre", "entity", "avg_sent",
         clean_std("std_raw", None).alias("std_sent"), "num_sents", "sent_hist",
         is_strong("avg_sent").alias("strong"),

@@ -52,8 +52,6 @@ def query_summaries(qm: DataFrame) -> DataFrame:
 
 def pooled_query_sentiment(qm: DataFrame) -> DataFrame:
     """Per query and entity: the running pairwise average over text_no, then entity_pos."""
-    fold = fold_average(qm, ["query_id", "entity"], ["text_no", "entity_pos"], out="sentiment")
-    counts = qm.groupBy("query_id", "entity").agg(
-        F.count(F.lit(1)).alias("mentions"), F.countDistinct("text_no").alias("texts")
-    )
-    return fold.join(counts, ["query_id", "entity"]).select("query_id", "entity", "sentiment", "mentions", "texts")
+    # a run per text
+    fold = fold_average(qm, ["query_id", "entity"], ["text_no", "entity_pos"], out="sentiment", span=1)
+    return fold.select("query_id", "entity", "sentiment", F.col("n").alias("mentions"), F.col("runs").alias("texts"))

@@ -23,12 +23,14 @@ from genrelens.operators import queries as Q
 from genrelens.operators.folds import fold_average
 from genrelens.plans import stages as S
 from genrelens.session import Workspace, checkpointed, path_exists
-from genrelens.sources.stages import append_documents, read_stage, with_emptied, write_stage
+from genrelens.sources.manifests import Manifests
+from genrelens.sources.stages import append_documents, digest, read_stage, with_emptied, write_stage
 from genrelens.sources.tables import Tables
 
 TRAIN_COLLECTION = "reviews"
 TEST_COLLECTION = "test_reviews"
 TRAIN_ORIENTATION = "pos"
+FOREST_SCHEMA = "tree int, depth int, nodes int, num_features bigint, num_classes int"
 CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
@@ -109,8 +111,9 @@ def _facts(spark, source_dir) -> DataFrame:
     return S.facts_stage(spark, source_dir)
 
 
-def _stats(spark, source_dir) -> DataFrame:
-    return P.entity_stats(_facts(spark, source_dir))
+def _stats(spark, source_dir) -> tuple[DataFrame, DataFrame]:
+    """Statistics of genres and entities, and the vocabulary."""
+    return S.stats_stage(spark, source_dir)
 
 
 def _profiles(spark, source_dir) -> DataFrame:
@@ -167,26 +170,23 @@ def film_genre_reviews(spark: SparkSession, source_dir: str, genre: str = "Horro
 # --- weights and statistics --------------------------------------------------------
 
 def entity_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.vocabulary(_stats(spark, source_dir))
+    return _stats(spark, source_dir)[1]
 
 
 def genre_tfidf(spark: SparkSession, source_dir: str, min_doc_freq: int = 0) -> DataFrame:
-    st = _stats(spark, source_dir)
-    return P.genre_tfidf(st, P.vocabulary(st), min_doc_freq)
+    return P.genre_tfidf(*_stats(spark, source_dir), min_doc_freq)
 
 
 def genre_tfidf_min_tf(spark: SparkSession, source_dir: str, min_tf: float = 0.01) -> DataFrame:
-    st = _stats(spark, source_dir)
-    return P.genre_tfidf_min_tf(st, P.vocabulary(st), min_tf)
+    return P.genre_tfidf_min_tf(*_stats(spark, source_dir), min_tf)
 
 
 def term_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = _stats(spark, source_dir)
-    return P.term_weights(st, P.vocabulary(st))
+    return P.term_weights(*_stats(spark, source_dir))
 
 
 def genre_bags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.genre_bags(_stats(spark, source_dir))
+    return P.genre_bags(_stats(spark, source_dir)[0])
 
 
 def hashed_term_counts(spark: SparkSession, source_dir: str, num_features: int = 1024) -> DataFrame:
@@ -194,7 +194,7 @@ def hashed_term_counts(spark: SparkSession, source_dir: str, num_features: int =
 
 
 def entity_sentiment_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.entity_sentiment_stats(_facts(spark, source_dir))
+    return P.sentiment_report(_stats(spark, source_dir)[0])
 
 
 def genre_sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def most_positive_mentions(spark: SparkSession, source_dir: str, k: int = 20) ->
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = _facts(spark, source_dir)
     return P.stage_row_counts(
-        S.mentions_stage(spark, source_dir), facts, P.entity_stats(facts), _profiles(spark, source_dir)
+        S.mentions_stage(spark, source_dir), facts, _stats(spark, source_dir)[0], _profiles(spark, source_dir)
     )
 
 
@@ -231,8 +231,7 @@ def merge_duplicate_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
     m = S.mentions_stage(spark, source_dir)
     key = ["collection", "orientation", "review_id", "entity"]
     fold = fold_average(m, key, ["entity_pos"], out="fold_sentiment")
-    plain = m.groupBy(*key).agg(F.avg("sentiment").alias("mean_sentiment"), F.count(F.lit(1)).alias("mentions"))
-    return fold.join(plain, key).select(*key, "fold_sentiment", "mean_sentiment", "mentions")
+    return fold.select(*key, "fold_sentiment", (F.col("total") / F.col("n")).alias("mean_sentiment"), F.col("n").alias("mentions"))
 
 
 def genre_merged_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,8 +239,7 @@ def genre_merged_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     f = _facts(spark, source_dir)
     key = ["collection", "orientation", "genre", "entity"]
     fold = fold_average(f, key, ["review_id", "entity_pos"], out="sentiment")
-    n = f.groupBy(*key).agg(F.count(F.lit(1)).alias("facts"))
-    return fold.join(n, key).select(*key, "sentiment", "facts")
+    return fold.select(*key, "sentiment", F.col("n").alias("facts"))
 
 
 # --- mention lists ---------------------------------------------------------------------
@@ -287,9 +285,7 @@ def dump_mentions_json(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- query texts -------------------------------------------------------------------------
 
 def _query_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    return M.query_mentions(t.query_texts, t.analyzer_calls, t.analyzer_entities, t.noun_index,
-                            t.lemma_exceptions, t.suffix_rules)
+    return S.query_mentions_stage(spark, source_dir)
 
 
 def _analysed_queries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,27 +319,28 @@ def _train_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return f.where((F.col("collection") == TRAIN_COLLECTION) & (F.col("orientation") == TRAIN_ORIENTATION))
 
 
-def _fit(spark: SparkSession, source_dir: str):
-    st = P.entity_stats(_train_group(spark, source_dir))
-    return C.fit_naive_bayes(st.select("genre", "entity", "tf"), P.vocabulary(st))
+def _train_stats(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> list[DataFrame]:
+    """Statistics and vocabulary of the training bags."""
+    return [df.where((F.col("collection") == TRAIN_COLLECTION) & (F.col("orientation") == TRAIN_ORIENTATION))
+            for df in S.stats_stage(spark, source_dir, ws)]
 
 
-def train_genre_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_genre_classifier(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Fit Naive Bayes on the training bags; save the model folder and the TF-IDF table beside it."""
-    ws = _ws(spark, source_dir)
-    model, tfidf = _fit(spark, source_dir)
-    model.save(ws.path("model", "naive_bayes"))
-    write_stage(tfidf, ws.path("model", "naive_bayes_tfidf"))
-    ws.mark_complete("model", "naive_bayes")
-    return C.NaiveBayesModel.load(spark, ws.path("model", "naive_bayes")).theta.select(
-        "genre", "genre_id", "entity", "idf", "weight", "theta"
-    )
-
-
-def _model(spark: SparkSession, source_dir: str) -> C.NaiveBayesModel:
-    ws = _ws(spark, source_dir)
-    if not ws.exists("model", "naive_bayes"):
-        train_genre_classifier(spark, source_dir)
+    ws = ws or _ws(spark, source_dir)
+    with Manifests(ws).building("classifier", S.LABELLED_INPUTS) as entry:
+        stats, vocabulary = _train_stats(spark, source_dir, ws)
+        model, tfidf = C.fit_naive_bayes(stats.select("genre", "entity", "tf"), vocabulary)
+        entry["written"] = model.save(ws.path("model", "naive_bayes"))
+        write_stage(tfidf, ws.path("model", "naive_bayes_tfidf"))
+    return C.NaiveBayesModel.load(spark, ws.path("model", "naive_bayes")).theta.select(*C.THETA_COLS)
+
+
+def saved_classifier(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> C.NaiveBayesModel:
+    """The saved genre classifier; trained first where missing or out of date."""
+    ws = ws or _ws(spark, source_dir)
+    if not Manifests(ws).is_current("classifier", S.LABELLED_INPUTS):
+        train_genre_classifier(spark, source_dir, ws)
     return C.NaiveBayesModel.load(spark, ws.path("model", "naive_bayes"))
 
 
@@ -362,17 +359,17 @@ def genre_label_index(spark: SparkSession, source_dir: str) -> DataFrame:
 def classify_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine best genres of every analysed query by the saved Naive Bayes model."""
     qs = Q.query_entity_stats(_query_mentions(spark, source_dir))
-    return C.classify(qs, _analysed_queries(spark, source_dir), _model(spark, source_dir))
+    return C.classify(qs, _analysed_queries(spark, source_dir), saved_classifier(spark, source_dir))
 
 
 def classify_texts_raw_tf(spark: SparkSession, source_dir: str) -> DataFrame:
     qs = Q.query_entity_stats(_query_mentions(spark, source_dir))
-    return C.classify(qs, _analysed_queries(spark, source_dir), _model(spark, source_dir), raw_tf=True)
+    return C.classify(qs, _analysed_queries(spark, source_dir), saved_classifier(spark, source_dir), raw_tf=True)
 
 
 def relative_genre_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     qs = Q.query_entity_stats(_query_mentions(spark, source_dir))
-    return C.relative_scores(qs, _analysed_queries(spark, source_dir), _model(spark, source_dir))
+    return C.relative_scores(qs, _analysed_queries(spark, source_dir), saved_classifier(spark, source_dir))
 
 
 def _labelled_bags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,69 +382,68 @@ def _labelled_bags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evaluate_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted F1 and accuracy of the Naive Bayes model on training and test genre bags."""
-    return C.evaluate(_labelled_bags(spark, source_dir), _model(spark, source_dir))
+    return C.evaluate(_labelled_bags(spark, source_dir), saved_classifier(spark, source_dir))
 
 
 def save_reload_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Save the fitted model, reload it, and check the reloaded rankings equal the fitted ones."""
+    """Save the trained model to another folder, load it back, and check that it is the same and ranks alike."""
     ws = _ws(spark, source_dir)
-    model, _ = _fit(spark, source_dir)
+    model = saved_classifier(spark, source_dir)
+    path = ws.path("model", "naive_bayes_copy")
+    equal = model.save(path) == digest(model.theta)
+    copy = C.NaiveBayesModel.load(spark, path)
+    equal = equal and digest(copy.theta) == digest(model.theta) and digest(copy.vocabulary) == digest(model.vocabulary)
     qs = Q.query_entity_stats(_query_mentions(spark, source_dir))
     analysed = _analysed_queries(spark, source_dir)
-    before = C.classify(qs, analysed, model)
-    path = ws.path("model", "naive_bayes_copy")
-    model.save(path)
-    after = C.classify(qs, analysed, C.NaiveBayesModel.load(spark, path))
-    b = before.select("query_id", "rank", F.col("genre").alias("g0"), F.col("probability").alias("p0"))
-    return after.join(b, ["query_id", "rank"], "full").select(
-        "query_id", "rank", "genre", "probability",
-        F.coalesce((F.col("genre") == F.col("g0")) & (F.abs(F.col("probability") - F.col("p0")) <= 1e-12),
-                   F.lit(False)).alias("same"),
-    )
+    before = C.classify(qs, analysed, model).select("query_id", "rank", F.col("genre").alias("g0"), F.col("probability").alias("p0"))
+    # sums of the same numbers can differ in the last bit from run to run
+    same = (F.col("genre") == F.col("g0")) & (F.abs(F.col("probability") - F.col("p0")) <= 1e-12) & F.lit(equal)
+    return C.classify(qs, analysed, copy).join(before, ["query_id", "rank"], "full").select(
+        "query_id", "rank", "genre", "probability", F.coalesce(same, F.lit(False)).alias("same"))
 
 
 # --- random forest -------------------------------------------------------------------------------
 
-def _forest_inputs(spark: SparkSession, source_dir: str):
-    st = P.entity_stats(_train_group(spark, source_dir))
-    vocab = P.vocabulary(st)
-    return P.genre_tfidf_min_tf(st, vocab, 0.01), vocab
+def train_forest_classifier(spark: SparkSession, source_dir: str, seed: int = 42, ws: Workspace | None = None) -> DataFrame:
+    """Fit the random forest (20 trees, depth 5, Gini, 32 bins) and save it with its labels and features.
 
-
-def train_forest_classifier(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Fit the random forest (20 trees, depth 5, Gini, 32 bins) and save it with its labels and
-    vocabulary size; returns one row per tree (depth, nodes) with the feature and class counts."""
-    tf, vocab = _forest_inputs(spark, source_dir)
-    model, labels, size = C.fit_forest(tf, vocab, seed=seed)
-    ws = _ws(spark, source_dir)
-    model.write().overwrite().save(ws.path("model", "forest"))
-    spark.createDataFrame([(g, i, size) for i, g in enumerate(labels)], "genre string, genre_id int, size bigint") \
-        .coalesce(1).write.mode("overwrite").parquet(ws.path("model", "forest_labels"))
-    ws.mark_complete("model", "forest")
-    rows = [(i, t.depth, t.numNodes) for i, t in enumerate(model.trees)]
-    return spark.createDataFrame(rows, "tree int, depth int, nodes int").withColumn(
-        "num_features", F.lit(size)).withColumn("num_classes", F.lit(len(labels)))
+    Returns one row per tree (depth, nodes) with the feature and class counts.
+    """
+    ws = ws or _ws(spark, source_dir)
+    with Manifests(ws).building("forest", S.LABELLED_INPUTS) as entry:
+        stats, vocabulary = _train_stats(spark, source_dir, ws)
+        tf = P.genre_tfidf_min_tf(stats, vocabulary, 0.01)
+        model, labels, size = C.fit_forest(tf, vocabulary, seed=seed)
+        model.write().overwrite().save(ws.path("model", "forest"))
+        write_stage(C.forest_features(model, tf, vocabulary), ws.path("model", "forest_features"))
+        names = spark.createDataFrame([(g, i, size) for i, g in enumerate(labels)], "genre string, genre_id int, size bigint")
+        write_stage(names.coalesce(1), ws.path("model", "forest_labels"))
+        trees = [(i, t.depth, t.numNodes, size, len(labels)) for i, t in enumerate(model.trees)]
+        rows = spark.createDataFrame(trees, FOREST_SCHEMA)
+        entry["written"] = write_stage(rows.coalesce(1), ws.path("model", "forest_trees"))
+        entry["seed"] = seed
+    return read_stage(spark, ws.path("model", "forest_trees"), schema=FOREST_SCHEMA)
 
 
 def _forest(spark: SparkSession, source_dir: str, seed: int = 42):
-    """The saved forest (fitted first when missing), its labels, size and training inputs."""
+    """The saved forest (fitted first where missing or out of date), its labels, size and features."""
     from pyspark.ml.classification import RandomForestClassificationModel
 
     ws = _ws(spark, source_dir)
-    if not ws.exists("model", "forest"):
+    held = Manifests(ws)
+    if not held.is_current("forest", S.LABELLED_INPUTS) or held.entries("forest")[0]["seed"] != seed:
         train_forest_classifier(spark, source_dir, seed)
     model = RandomForestClassificationModel.load(ws.path("model", "forest"))
     lab = spark.read.parquet(ws.path("model", "forest_labels")).orderBy("genre_id").collect()
-    tf, vocab = _forest_inputs(spark, source_dir)
-    return model, [r.genre for r in lab], int(lab[0].size), tf, vocab
+    features = read_stage(spark, ws.path("model", "forest_features"))
+    return model, [r.genre for r in lab], int(lab[0]["size"]), features
 
 
 def classify_texts_forest(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """The three best genres of every query by the forest's raw vote score."""
-    model, labels, size, tf, vocab = _forest(spark, source_dir, seed)
-    idf = C.forest_idf(tf, vocab, len(labels))
+    model, labels, size, features = _forest(spark, source_dir, seed)
     qs = Q.query_entity_stats(_query_mentions(spark, source_dir))
-    kept = qs.where("strong").select("query_id", "entity").join(idf, "entity").select(
+    kept = qs.where("strong").select("query_id", "entity").join(features, "entity").select(
         "query_id", "vocab_index", F.col("idf").alias("x"))
     analysed = _analysed_queries(spark, source_dir)
     vec = analysed.join(C.to_vectors(kept, ["query_id"], size), "query_id", "left").select(
@@ -458,21 +454,23 @@ def classify_texts_forest(spark: SparkSession, source_dir: str, seed: int = 42)
 
 
 def evaluate_forest(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Accuracy of the forest on training and test genre bags (features: tf x forest idf)."""
-    model, labels, size, tf, vocab = _forest(spark, source_dir, seed)
-    idf = C.forest_idf(tf, vocab, len(labels))
-    bags = _labelled_bags(spark, source_dir).where(F.col("genre").isin(labels))
-    feats = bags.join(idf, "entity").select("split", "genre", "vocab_index", (F.col("tf") * F.col("idf")).alias("x"))
-    vec = C.to_vectors(feats, ["split", "genre"], size)
-    scores = C.forest_scores(model, labels, vec.withColumnRenamed("genre", "true_genre"), ["split", "true_genre"])
-    from pyspark.sql import Window
+    """Accuracy of the forest on training and test genre bags (features: tf x forest idf).
 
-    w = Window.partitionBy("split", "true_genre").orderBy(F.col("score").desc(), F.col("genre").asc())
-    pred = scores.withColumn("r", F.row_number().over(w)).where("r = 1")
-    return pred.groupBy("split").agg(
-        F.avg((F.col("genre") == F.col("true_genre")).cast("double")).alias("value"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select("split", F.lit("accuracy").alias("metric"), "value", "rows")
+    Bags of genres that the forest was not trained on are not scored; ``skipped`` counts them.
+    """
+    model, labels, size, features = _forest(spark, source_dir, seed)
+    bags = _labelled_bags(spark, source_dir)
+    genres = bags.select("split", F.col("genre").alias("true_genre")).distinct()
+    feats = bags.join(features, "entity").select("split", "genre", "vocab_index", (F.col("tf") * F.col("idf")).alias("x"))
+    vec = genres.join(C.to_vectors(feats.withColumnRenamed("genre", "true_genre"), ["split", "true_genre"], size), ["split", "true_genre"], "left")
+    vec = vec.withColumn("features", F.coalesce("features", C._sparse(F.lit(size), F.array().cast("array<struct<i:int,v:double>>"))))
+    known = vec.where(F.col("true_genre").isin(labels))
+    pred = P.top_per_group(C.forest_scores(model, labels, known, ["split", "true_genre"]), ["split", "true_genre"],
+                           [F.col("score").desc(), F.col("genre").asc()], 1)
+    hits = pred.select("split", "true_genre", (F.col("genre") == F.col("true_genre")).alias("hit"))
+    return genres.join(hits, ["split", "true_genre"], "left").groupBy("split").agg(
+        F.avg(F.col("hit").cast("double")).alias("value"), F.count("hit").alias("rows"), F.count_if(F.col("hit").isNull()).alias("skipped"),
+    ).select("split", F.lit("accuracy").alias("metric"), "value", "rows", "skipped")
 
 
 # --- matching ---------------------------------------------------------------------------------------
@@ -538,10 +536,7 @@ def append_profiles_store(spark: SparkSession, source_dir: str, collection: str
                           orientation: str = TRAIN_ORIENTATION, genre: str = "Drama",
                           fmt: str = "json", store: str | None = None) -> DataFrame:
     """Append one genre's profile rows as documents to an append-only store; return the appended rows."""
-    prof = S.read_profiles(spark, _ws(spark, source_dir).path("profiles"), [genre], orientation, collection) \
-        if _ws(spark, source_dir).exists("profiles") else \
-        _profiles(spark, source_dir).where(
-            (F.col("collection") == collection) & (F.col("orientation") == orientation) & (F.col("genre") == genre))
+    prof = S.profiles_stage(spark, source_dir, None, collection, orientation).where(F.col("genre") == genre)
     docs = prof.select(
         "collection", "orientation", "genre", "entity", "tfidf", "vocab_index", "avg_sent", "std_sent",
         "sent_hist", F.current_timestamp().alias("appended_at"),
@@ -628,14 +623,6 @@ def incremental_profiles(spark: SparkSession, source_dir: str, cutoff: dt.dateti
     return I.refresh_profiles(spark, store, after, ws.scratch("profile_refresh"))
 
 
-def analyze_entity_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Entity rows of every review text by the built-in lexicon analyzer (path, entity_pos, name, score, magnitude)."""
-    from genrelens.operators.analyzer import lexicon_entities
-
-    t = Tables(spark, source_dir)
-    return lexicon_entities(spark, t.review_files, t.noun_index)
-
-
 def cross_validate_classifier(spark: SparkSession, source_dir: str, folds: int = 3,
                               min_tf_grid: tuple[int, ...] = (1, 2), min_df_grid: tuple[int, ...] = (1, 2)) -> DataFrame:
     """k-fold cross-validation of the Naive Bayes classifier over minimum term and document frequency.

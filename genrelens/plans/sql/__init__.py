@@ -21,7 +21,8 @@ ORACLE_NAMES = [
     "film_genre_reviews", "pending_analysis", "stage_row_counts", "genre_stat_lists", "review_mention_lists",
     "read_reviews_joined", "genre_label_index", "upsert_mentions", "write_profiles_partitioned",
     "read_selected_profiles", "build_legacy_profiles", "save_reload_classifier", "unkeyed_review_files",
-    "label_na_counts", "incremental_profiles",
+    "label_na_counts", "incremental_profiles", "sorted_statistics_report", "rank_genres_by_match", "film_against_genre",
+    "evaluate_single_reviews",
 ]
 
 

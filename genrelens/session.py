@@ -36,22 +36,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 class Workspace:
-    """Folder layout of the stages derived from one source folder.
+    """Folder layout of the stages and models derived from one source folder.
 
-    ``root`` defaults to a folder under the shared checkpoint folder, keyed by
-    the source folder and the Spark application, so that jobs chained in
-    separate calls of one application find the stages written by earlier
-    ones, as the notebook stages did through Parquet, while a new
-    application starts from fresh stages.
+    ``root`` names the folder. Without it, ``spark.genrelens.workspace`` names
+    one for all sources, whose stages later applications find again. Without
+    that either, the folder lies under the shared checkpoint folder and
+    belongs to the running application.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         if root is None:
-            app = spark.sparkContext.applicationId
+            named = spark.conf.get("spark.genrelens.workspace", None)
+            app = "" if named else spark.sparkContext.applicationId
             key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{app}".encode()).hexdigest()[:12]
-            root = f"{shared_dir(spark)}/genrelens-{key}"
+            root = f"{named or shared_dir(spark)}/genrelens-{key}"
         self.root = root.rstrip("/")
 
     def path(self, *parts: str) -> str:
@@ -61,16 +61,6 @@ class Workspace:
         """A fresh folder for one run of a job, never reused."""
         return self.path("runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
-    def exists(self, *parts: str) -> bool:
-        return path_exists(self.spark, self.path(*parts, COMPLETE_MARKER))
-
-    def mark_complete(self, *parts: str) -> None:
-        """Record that a stage was written in full (dynamic overwrites leave no _SUCCESS)."""
-        touch(self.spark, self.path(*parts, COMPLETE_MARKER))
-
-
-COMPLETE_MARKER = "_STAGE_COMPLETE"
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -78,9 +68,26 @@ def _fs_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file to any store that Spark reaches, replacing an earlier one."""
+    fs, jpath = _fs_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file, or None where there is none."""
     fs, jpath = _fs_path(spark, path)
-    fs.create(jpath, True).close()
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,9 +10,25 @@ from pyspark.sql.types import StructType
 FILES_PER_PARTITION = 4
 
 
+def _digest(df: DataFrame) -> list:
+    """Aggregates that tell tables with different rows apart, in whatever order the rows and columns come."""
+    row = F.xxhash64(*sorted(df.columns))
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.bit_xor(row), F.lit(0)).alias("mark"),
+            F.coalesce(F.sum(row.bitwiseAND(F.lit(0x7FFFFFFF))), F.lit(0)).alias("total")]
+
+
+def _types(df: DataFrame) -> list:
+    return sorted([f.name, f.dataType.simpleString()] for f in df.schema)
+
+
+def digest(df: DataFrame) -> dict:
+    """What ``write_stage`` returns for the same rows."""
+    return df.agg(*_digest(df)).first().asDict() | {"types": _types(df)}
+
+
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, replace_all: bool = False,
-                cluster: bool = False) -> None:
-    """Write a stage as Parquet.
+                cluster: bool = False) -> dict:
+    """Write a stage as Parquet; returns a digest of the rows as they were written.
 
     Without partition columns, or with ``replace_all``, the whole stage is
     replaced. Otherwise only the partitions present in ``df`` are replaced
@@ -27,11 +43,23 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
         rest = [c for c in df.columns if c not in partition_by][:2]
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(FILES_PER_PARTITION)) if rest else F.lit(0)
         df = df.repartition(*[F.col(c) for c in partition_by], salt)
-    w = df.write.mode("overwrite")
+    seen = Observation()
+    w = df.observe(seen, *_digest(df)).write.mode("overwrite")
     if partition_by:
         mode = "static" if replace_all else "dynamic"
         w = w.option("partitionOverwriteMode", mode).partitionBy(*partition_by)
     w.parquet(path)
+    return dict(seen.get) | {"types": _types(df)}
+
+
+def replace_part(rows: DataFrame, path: str, old: DataFrame, partition_by: list[str], staging: str) -> None:
+    """Replace the rows ``old`` of a stage by ``rows``, also in partitions that end up empty.
+
+    The rows are computed once, into the folder ``staging``.
+    """
+    rows.write.parquet(staging)
+    held = rows.sparkSession.read.schema(rows.schema).parquet(staging)
+    write_stage(with_emptied(held, old, partition_by), path, partition_by, cluster=True)
 
 
 def with_emptied(rows: DataFrame, touched: DataFrame, partition_by: list[str]) -> DataFrame:

@@ -40,6 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "noun_index": _schema(("lemma", S)),
     "lemma_exceptions": _schema(("form", S), ("lemma", S), ("lemma_rank", I)),
     "suffix_rules": _schema(("rule_no", I), ("suffix", S), ("replacement", S)),
+    # words that express an opinion, with how favourable they are
+    "opinion_words": _schema(("word", S), ("score", D)),
 }
 
 

@@ -21,15 +21,18 @@ def test_damaged_payloads_decode_to_null(spark):
     good = pickle.dumps(["Drama"], protocol=2)
     bad_text = good.replace(b"Drama", b"Dr\xffma")
     no_memo = b"\x80\x02](X\x05\x00\x00\x00Dramae."
+    long = [good.replace(b"X\x05\x00\x00\x00", b"X" + n.to_bytes(4, "little")) for n in (6, 2**31 - 1, 2**31, 2**32 - 1)]
     rows = [(wrap(good),), (wrap(bad_text),), (wrap(no_memo),), (repr(good).replace("Drama", "Dramą"),), (repr(good),)]
+    rows += [(wrap(x),) for x in long] + [(repr(x),) for x in long] + [(wrap(good) + "\n",)]
     got = [r.d for r in with_decoded_genres(spark.createDataFrame(rows, "p string").coalesce(1), "p", "d").collect()]
-    assert got == [["Drama"], None, None, None, ["Drama"]]
+    assert got == [["Drama"], None, None, None, ["Drama"]] + [None] * 9
 
 
 def test_names_and_lines_end_where_the_text_ends(spark):
-    df = spark.createDataFrame([("reviews/pos/3_8.txt", "abc\n\n"), ("reviews/pos/3_8.txt\n", "a\r\nb\r\n")], "path string, text string")
+    df = spark.createDataFrame([("reviews/pos/3_8.txt", "abc\n\n"), ("reviews/pos/3_8.txt\n", "a\r\nb\r\n"),
+                                ("reviews/pos/9223372036854775807_1.txt", "")], "path string, text string")
     got = df.coalesce(1).select(review_key("path")["review_id"].alias("id"), joined_lines("text").alias("t")).collect()
-    assert [tuple(r) for r in got] == [(4, "abc "), (None, "a b")]
+    assert [tuple(r) for r in got] == [(4, "abc "), (None, "a b"), (None, "")]
 
 
 def test_equal_probabilities_rank_by_genre(spark):
