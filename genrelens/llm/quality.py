@@ -120,11 +120,13 @@ def keep_good(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") ->
 def rate_documents(docs: DataFrame, rules: list[Rule] = RULES, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Measures and verdict per row of ``docs``; repeated rows give repeated results, null texts fail.
 
-    ``base_failed`` tells ``failed_base``, which no table of rules lifts.
+    ``base_failed`` tells ``failed_base``, which no table of rules lifts. The
+    result is written first: Spark would push a filter on it through every
+    step of the measures, and plan for minutes.
     """
     rows = measured(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")))
     failed = failed_base()
-    return rows.select(F.col("id").alias(id_col), "m.*", failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept"))
+    return saved(rows.select(F.col("id").alias(id_col), "m.*", failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept")), "ratings")
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

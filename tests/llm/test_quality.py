@@ -43,3 +43,9 @@ def test_filter_keeps_the_rows_that_the_verdict_keeps(spark):
     got = keep_good(docs)
     assert got.columns == docs.columns
     assert sorted(r.doc_id for r in got.collect()) == want == [1, 1]
+
+
+def test_verdicts_can_be_filtered(spark):
+    docs = spark.createDataFrame([(1, "The cat sat on the mat, and it was a good mat for a cat."), (2, "x")], "doc_id bigint, text string")
+    assert [r.doc_id for r in rate_documents(docs).where("kept").collect()] == [1]
+    assert [r.doc_id for r in rate_documents(docs).where("base_failed or n_words < 5").collect()] == [2]
