@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,27 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+#: where ``saved`` notes the folders that it makes, innermost list last
+_notes: list[list[str]] = []
+
+
+@contextmanager
+def noted_tables(folders: list[str]) -> Iterator[None]:
+    """Note in ``folders`` what ``saved`` writes within the block, for ``remove_tables``."""
+    _notes.append(folders)
+    try:
+        yield
+    finally:
+        _notes.pop()
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Remove intermediate tables of this run that ``noted_tables`` has listed, once nothing is derived from them any more."""
+    while folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -28,6 +50,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    if _notes:
+        _notes[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
