@@ -90,6 +90,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def file_state(spark: SparkSession, path: str) -> list[int] | None:
+    """1, the size and the time of last change of a file; None for a folder."""
+    fs, jpath = _fs_path(spark, path)
+    status = fs.getFileStatus(jpath)
+    return None if status.isDirectory() else [1, status.getLen(), status.getModificationTime()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath))

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from genrelens.session import Workspace, read_text, write_text
+from genrelens.session import Workspace, file_state, read_text, write_text
 
 #: raised when stages change their meaning, so that older ones are rebuilt
 FORMAT = 1
@@ -18,17 +18,21 @@ FORMAT = 1
 def table_states(spark: SparkSession, source_dir: str, tables: list[str]) -> dict[str, list]:
     """Files, bytes and a fingerprint of the names, sizes and times of each input table's files.
 
-    Spark lists the files and reads none of them, so a table can have very
-    many. A file that is replaced, added or removed changes the fingerprint.
+    Spark lists the files of folders and reads none of them, so a table can
+    have very many. A file that is replaced, added or removed changes the
+    fingerprint.
     """
-    root = source_dir.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{root}/{t}.parquet" for t in tables])
-    name = F.regexp_extract("path", rf"/({'|'.join(tables)})\.parquet(/.*)?$", 1)
-    inner = F.regexp_extract("path", rf"/({'|'.join(tables)})\.parquet(/.*)?$", 2)
-    states = files.groupBy(name.alias("name")).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes"),
-        F.bit_xor(F.xxhash64(inner, "modificationTime", "length")).alias("mark"))
-    return {r["name"]: [r["files"], r["bytes"], r["mark"]] for r in states.collect()}
+    paths = {t: f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables}
+    states = {t: file_state(spark, path) for t, path in paths.items()}
+    folders = [t for t in tables if states[t] is None]
+    if folders:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([paths[t] for t in folders])
+        part = lambda k: F.regexp_extract("path", rf"/({'|'.join(folders)})\.parquet(/.*)$", k)
+        found = files.groupBy(part(1).alias("name")).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes"),
+            F.bit_xor(F.xxhash64(part(2), "modificationTime", "length")).alias("mark"))
+        states |= {r["name"]: [r["files"], r["bytes"], r["mark"]] for r in found.collect()}
+    return states
 
 
 class Manifests:
