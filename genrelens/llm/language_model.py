@@ -8,7 +8,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +25,8 @@ STEP_BYTES = 2_000_000
 SMOOTHING = 0.1
 #: keys that gather, beyond twice the distinct ones, before their counts are merged
 STEP_ROWS = 500_000
+#: steps per unit that log probabilities are rounded to on their way to the texts
+STEPS = 1 << 22
 #: parts that words are dealt into
 WORD_PARTS = 1024
 
@@ -34,6 +35,11 @@ _WORD = 1 << 62
 #: first part of words; those below hold byte strings
 _WORD_PART = 1 << 16
 _END = b"\n"
+_END_KEY = _WORD
+#: an odd base and multiplier, and a number for every byte, for the keys of words
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+_BYTE_VALUES = np.random.default_rng(64).integers(0, 1 << 64, 256, dtype=np.uint64)
+_POWERS: tuple = (np.zeros(0, dtype=np.uint64),) * 2
 _PACKER, _UNPACKER = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
@@ -51,11 +57,31 @@ def strings(body: bytes) -> np.ndarray:
     return out
 
 
-def word_keys(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    for w in words:
-        if w not in known:
-            known[w] = xxhash.xxh3_64_intdigest(w) >> 2 | _WORD
-    return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+def word_keys(body: bytes) -> np.ndarray:
+    """Keys of the words before the end mark, and of the end itself.
+
+    A word's key is a polynomial in its bytes, so all words of a text come
+    from one running sum. A byte stands for a random number there.
+    """
+    raw = np.frombuffer(body, dtype=np.uint8)
+    cuts = np.flatnonzero((raw == 32) | (raw == 10))
+    if len(body) == 1:
+        return np.array([_END_KEY])
+    power, inverse = powers(len(body))
+    total = np.cumsum(_BYTE_VALUES[raw] * power[:len(raw)])
+    before = np.append(np.uint64(0), total[cuts[:-1]])
+    first = np.append(0, cuts[:-1] + 1)
+    found = (total[cuts - 1] - before) * inverse[first]
+    return np.append((found ^ found >> np.uint64(31)) * _MIX >> np.uint64(2), np.uint64(_END_KEY)).astype(np.int64) | _WORD
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash's base and of its inverse, modulo 2**64."""
+    global _POWERS
+    if len(_POWERS[0]) < n:
+        size = 1 << n.bit_length()
+        _POWERS = tuple(np.cumprod(np.append(np.uint64(1), np.full(size, x, dtype=np.uint64))) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+    return _POWERS
 
 
 def compress(raw: bytes) -> bytes:
@@ -94,9 +120,14 @@ def merged_in_steps(tables: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np
     return merged(held)
 
 
+def part_of(keys: np.ndarray) -> np.ndarray:
+    """The part of each key: strings by their last two context bytes, words by hash."""
+    return np.where(keys < _WORD, keys >> 8 & 0xFFFF, _WORD_PART + keys % WORD_PARTS)
+
+
 def in_parts(keys: np.ndarray, counts: np.ndarray) -> list[tuple[int, bytes, bytes]]:
-    """Sorted keys and their counts, packed by part: strings by their last two context bytes, words by hash."""
-    part = np.where(keys < _WORD, keys >> 8 & 0xFFFF, _WORD_PART + keys % WORD_PARTS)
+    """Sorted keys and their counts, packed by part."""
+    part = part_of(keys)
     order = np.argsort(part, kind="stable")
     part, keys, counts = part[order], keys[order], counts[order]
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
@@ -115,10 +146,9 @@ def blocks(docs: DataFrame) -> DataFrame:
         rows: list[tuple] = []
 
         def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            known: dict[bytes, int] = {}
             recent, size = ([], []), 0
             for k, (_, training, body) in enumerate(rows):
-                recent[training].extend([strings(body), word_keys(body[:-1].split() + [_END], known)])
+                recent[training].extend([strings(body), word_keys(body)])
                 size += len(body)
                 if size > STEP_BYTES or k == len(rows) - 1:
                     for weight, own in enumerate(recent):
@@ -294,9 +324,10 @@ def key_values(totals: DataFrame) -> DataFrame:
 
 
 def look_up(held: DataFrame, values: DataFrame) -> DataFrame:
-    """The values of the keys that each block holds, as rows (block, keys, value).
+    """The values of the keys that each block holds, as rows (block, part, value), in the order of the keys.
 
-    Values are rounded to multiples of 2**-24, which leaves bytes empty and so packs well. Counts stay exact.
+    The keys stay behind, as a block knows its own. Values are rounded to
+    multiples of 1 / ``STEPS``, whole numbers that pack well. Counts stay exact.
     """
     both = values.select("part", F.lit(-1).cast("long").alias("block"), "keys", "value").union(
         held.select("part", "block", "keys", F.lit(None).cast("binary")))
@@ -305,16 +336,17 @@ def look_up(held: DataFrame, values: DataFrame) -> DataFrame:
         known = value = None
         for batch in batches:
             out = []
-            for _, block, keys, packed in zip(*batch.columns):
+            for part, block, keys, packed in zip(*batch.columns):
                 own = unpack(keys.as_py())
                 if packed.is_valid:  # the part's values come before its blocks
                     known, value = own, unpack(packed.as_py(), np.float64)
                 else:
-                    out.append((block.as_py(), keys.as_py(), pack(np.round(value[np.searchsorted(known, own)] * 2**24) / 2**24)))
+                    scale = 1 if part.as_py() >= _WORD_PART else -STEPS
+                    out.append((block.as_py(), part.as_py(), pack(np.round(value[np.searchsorted(known, own)] * scale).astype(np.int64))))
             if out:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["block", "keys", "value"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.binary()))], ["block", "part", "value"])
 
-    return both.repartition("part").sortWithinPartitions("part", "block").mapInArrow(run, "block bigint, keys binary, value binary")
+    return both.repartition("part").sortWithinPartitions("part", "block").mapInArrow(run, "block bigint, part int, value binary")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -339,24 +371,26 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     total, distinct = sizes["n"], sizes["v"]
 
     def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpack(k.as_py()) for k in found.column("keys")])
-        value = np.concatenate([unpack(v.as_py(), np.float64) for v in found.column("value")])
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        body, at, known, out = decompress(texts.column("bodies")[0].as_py()), 0, {}, []
-        recent, done, sizes = [], 0, texts.column("sizes")[0].as_py()
+        body, sizes = decompress(texts.column("bodies")[0].as_py()), texts.column("sizes")[0].as_py()
+        steps, recent, at, done = [], [], 0, 0
         for k, size in enumerate(sizes):
             own = body[at:at + size]
             at += size
-            recent.extend([word_keys(own[:-1].split() + [_END], known), strings(own)])
+            recent.extend([word_keys(own), strings(own)])
             if at - done > STEP_BYTES or k == len(sizes) - 1:
-                # sorted keys are found several times faster than keys in the order of the text
                 near, place = np.unique(np.concatenate(recent), return_inverse=True)
-                values = np.split(value[np.searchsorted(keys, near)][place], np.cumsum([len(x) for x in recent])[:-1])
-                for seen, logs in zip(values[::2], values[1::2]):
-                    base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
-                    out.append((len(seen), int((seen > 0).sum()), base, logs.sum()))
+                steps.append((near, place.astype(np.int32), np.cumsum([len(x) for x in recent])[:-1]))
                 recent, done = [], at
+        keys = np.unique(np.concatenate([near for near, _, _ in steps]))
+        value = np.empty(len(keys))
+        order = np.argsort(found.column("part").to_numpy())
+        value[np.argsort(part_of(keys), kind="stable")] = np.concatenate([unpack(found.column("value")[int(i)].as_py()) for i in order])
+        out = []
+        for near, place, cuts in steps:
+            values = np.split(value[np.searchsorted(keys, near)][place], cuts)
+            for seen, logs in zip(values[::2], values[1::2]):
+                base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
+                out.append((len(seen), int((seen > 0).sum()), base, -logs.sum() / STEPS))
         n, n_known, base, score = zip(*out)
         return pa.table([texts.column("ids")[0].values, pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base), pa.array(score)],
                         ["id", "n_tokens", "n_known", "base_score", "score"])
