@@ -48,12 +48,16 @@ def histogram_matches(q_stats: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def weighted_scores(gaussian: DataFrame, histogram: DataFrame) -> DataFrame:
-    """similarity x tfidf for both methods."""
-    cols = ["query_id", *PROFILE_KEY, "entity", "similarity", "tfidf"]
-    g = gaussian.select(F.lit("gaussian").alias("method"), *cols)
-    h = histogram.select(F.lit("histogram").alias("method"), *cols)
-    return g.unionByName(h).withColumn("weighted", F.col("similarity") * F.col("tfidf"))
+def weighted_scores(q_stats: DataFrame, profile: DataFrame) -> DataFrame:
+    """similarity x tfidf of every shared entity, one row per method; both methods score the rows of one join."""
+    q = q_stats.select("query_id", "entity", F.col("avg_sent").alias("tst_avg_sent"), F.col("std_match").alias("tst_std_sent"), "tst_hist")
+    p = profile.select(*PROFILE_KEY, "entity", "tfidf", "avg_sent", "std_sent", "sent_hist")
+    joined = join_split(q, p, "entity", ["query_id"])
+    scored = with_gaussian_overlap(joined, "avg_sent", "std_sent", "tst_avg_sent", "tst_std_sent", "gaussian")
+    methods = F.create_map(F.lit("gaussian"), "gaussian", F.lit("histogram"), weighted_jaccard("sent_hist", "tst_hist"))
+    key = ["query_id", *PROFILE_KEY, "entity"]
+    rows = scored.select(*key, "tfidf", F.explode(methods).alias("method", "similarity"))
+    return rows.select("method", *key, "similarity", "tfidf", (F.col("similarity") * F.col("tfidf")).alias("weighted"))
 
 
 def compare_orientations(gaussian: DataFrame) -> DataFrame:

@@ -493,9 +493,7 @@ def match_texts_premerged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weighted_match_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    qs = _q_stats(spark, source_dir)
-    prof = _profiles(spark, source_dir)
-    return X.weighted_scores(X.gaussian_matches(qs, prof), X.histogram_matches(qs, prof))
+    return X.weighted_scores(_q_stats(spark, source_dir), _profiles(spark, source_dir))
 
 
 def compare_orientations(spark: SparkSession, source_dir: str) -> DataFrame:

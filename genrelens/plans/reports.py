@@ -1,20 +1,28 @@
-"""Reports for readers: genres by resemblance, films against their genres, single reviews, and sorted statistics."""
+"""Reports for readers: genres by resemblance and why, films against their genres, how well the methods do, and sorted statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genrelens.operators import classify as C
 from genrelens.operators import labels as L
+from genrelens.operators import matching as X
 from genrelens.operators import queries as Q
+from genrelens.operators.joins import join_split
 from genrelens.operators.ranking import rank_in_groups
 from genrelens.plans import jobs
 from genrelens.plans import stages as S
+from genrelens.session import checkpointed
 from genrelens.sources.stages import read_stage, write_stage
 from genrelens.sources.tables import Tables
 
 
+def _review() -> Column:
+    """A review in the place of a query."""
+    return F.struct("orientation", "review_id").alias("query_id")
+
+
 def sorted_statistics(stats: DataFrame) -> DataFrame:
     """Strongly felt entities, numbered within their group by genre and entity, both descending."""
     rows = stats.where("strong").withColumn("std_sent", F.coalesce("std_sent", F.lit(0.0)))
@@ -95,8 +103,74 @@ def evaluate_single_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the saved classifier names the genre of single test reviews."""
     facts = S.facts_stage(spark, source_dir).where(F.col("collection") == jobs.TEST_COLLECTION)
     truth = facts.select("orientation", "review_id", "genre").distinct()
-    review = F.struct("orientation", "review_id").alias("query_id")
-    mentions = S.mentions_stage(spark, source_dir).where(F.col("collection") == jobs.TEST_COLLECTION)
-    stats = Q.query_entity_stats(mentions.select(review, "entity", "sentiment"))
-    best = C.classify(stats, truth.select(review).distinct(), jobs.saved_classifier(spark, source_dir), top=1)
+    reviews = truth.select(_review()).distinct()
+    best = C.classify(review_stats(spark, source_dir), reviews, jobs.saved_classifier(spark, source_dir), top=1)
     return single_review_scores(truth, best.select("query_id.*", "genre"))
+
+
+def review_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entity statistics of every test review, as if each were a query; ``query_id`` holds its orientation and id."""
+    mentions = S.mentions_stage(spark, source_dir).where(F.col("collection") == jobs.TEST_COLLECTION)
+    return Q.query_entity_stats(mentions.select(_review(), "entity", "sentiment"))
+
+
+def told_orientations(truth: DataFrame, stats: DataFrame, profile: DataFrame) -> DataFrame:
+    """How often each matching method tells a review's orientation by the pos and neg profiles of its genres.
+
+    ``truth`` holds (orientation, review_id, genre), one row per review and
+    genre; ``stats`` the entities of the reviews. A review is undecided where
+    both profiles score the same or one has no score. Entities are joined
+    within the genre, so a review meets the profiles of its own genres only.
+    """
+    within = F.struct("genre", "entity").alias("entity")
+    felt = stats.join(truth.select(_review(), "genre"), "query_id").select("query_id", within, "avg_sent", "std_match", "tst_hist")
+    matches = X.weighted_scores(felt, profile.withColumn("entity", within))
+
+    def score(side: str) -> Column:
+        of_side = lambda c: F.sum(F.when(F.col("orientation") == side, F.col(c)))
+        return F.round(F.try_divide(of_side("weighted"), of_side("tfidf")), 9).alias(side)
+
+    told = F.when(F.col("pos") > F.col("neg"), "pos").when(F.col("pos") < F.col("neg"), "neg")
+    decided = matches.groupBy("method", "query_id", "genre").agg(score("pos"), score("neg")).withColumn("told", told).where("told is not null")
+    key = ["method", "orientation", "genre"]
+    hits = decided.groupBy("method", F.col("query_id.orientation").alias("orientation"), "genre").agg(
+        F.count(F.lit(1)).alias("decided"), F.count_if(F.col("told") == F.col("query_id.orientation")).alias("correct"))
+    reviews = truth.groupBy("orientation", "genre").agg(F.count(F.lit(1)).alias("reviews")).withColumn(
+        "method", F.explode(F.array(F.lit("gaussian"), F.lit("histogram"))))
+    n, correct = F.coalesce("decided", F.lit(0)), F.coalesce("correct", F.lit(0))
+    return reviews.join(hits, key, "left").select(
+        *key, "reviews", (F.col("reviews") - n).alias("undecided"), correct.cast("bigint").alias("correct"),
+        F.try_divide(correct.cast("double"), n).alias("accuracy"))
+
+
+def evaluate_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each matching method tells positive test reviews from negative ones by the stored profiles."""
+    facts = S.facts_stage(spark, source_dir).where(F.col("collection") == jobs.TEST_COLLECTION)
+    truth = facts.select("orientation", "review_id", "genre").distinct()
+    profile = S.profiles_stage(spark, source_dir, collection=jobs.TRAIN_COLLECTION)
+    return told_orientations(truth, review_stats(spark, source_dir), profile)
+
+
+def choice_contributions(ranks: DataFrame, stats: DataFrame, theta: DataFrame) -> DataFrame:
+    """How much each entity of a query speaks for its first genre (positive) or for its second (negative).
+
+    ``ranks`` holds the first two genres of the queries, ``stats`` their
+    entities and ``theta`` the classifier's weights. The contributions of a
+    query add up to the difference between the log scores of the two genres.
+    """
+    placed = lambda rank: F.max(F.when(F.col("rank") == rank, F.col("genre")))
+    choices = ranks.groupBy("query_id").agg(placed(1).alias("genre"), placed(2).alias("runner_up")).where("runner_up is not null")
+    sides = F.explode(F.create_map("genre", F.lit(1.0), "runner_up", F.lit(-1.0))).alias("side", "sign")
+    key = ["query_id", "entity", "genre", "runner_up", "avg_sent"]
+    used = stats.where("strong").join(choices, "query_id").select(*key, sides).withColumn("term", F.struct("entity", F.col("side").alias("genre")))
+    weights = theta.select(F.struct("entity", "genre").alias("term"), (F.col("idf") * F.col("theta")).alias("weight"))
+    parts = join_split(used, weights, "term", ["query_id"]).groupBy(*key).agg(
+        (F.round(F.sum(F.col("sign") * F.col("weight")), 9) + F.lit(0.0)).alias("contribution"))
+    ranked = rank_in_groups(parts, ["query_id"], [F.col("contribution").desc(), F.col("entity").asc()], start=1)
+    return ranked.select("query_id", F.col("position").cast("int"), "entity", "genre", "runner_up", "avg_sent", "contribution")
+
+
+def explain_genre_choice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which entities of a query made the saved classifier prefer its first genre to the second."""
+    ranks = checkpointed(jobs.classify_texts(spark, source_dir).where("rank <= 2").select("query_id", "rank", "genre"))
+    return choice_contributions(ranks, jobs.query_entity_stats(spark, source_dir), jobs.saved_classifier(spark, source_dir).theta)

@@ -22,7 +22,7 @@ ORACLE_NAMES = [
     "read_reviews_joined", "genre_label_index", "upsert_mentions", "write_profiles_partitioned",
     "read_selected_profiles", "build_legacy_profiles", "save_reload_classifier", "unkeyed_review_files",
     "label_na_counts", "incremental_profiles", "sorted_statistics_report", "rank_genres_by_match", "film_against_genre",
-    "evaluate_single_reviews",
+    "evaluate_single_reviews", "evaluate_matching", "explain_genre_choice", "fill_missing_genres",
 ]
 
 

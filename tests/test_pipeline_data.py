@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from genrelens.plans import jobs, reports, sql
+from genrelens.plans import jobs, labelling, reports, sql
 from genrelens.plans import stages as S
 
 TABLES = ["review_files", "label_rows", "analyzer_calls", "analyzer_entities", "query_texts", "noun_index",
@@ -118,7 +118,8 @@ def test_job_equals_sql(spark, data_dir, name, scale):
     for t in TABLES:
         c.execute(f"CREATE VIEW {t} AS SELECT * FROM '{src}/{t}.parquet'")
     exp = c.execute(sql.load(name)).df()
-    got = getattr(jobs if hasattr(jobs, name) else reports, name)(spark, src).toPandas()
+    job = next(getattr(m, name) for m in (jobs, reports, labelling) if hasattr(m, name))
+    got = job(spark, src).toPandas()
     assert list(exp.columns) == list(got.columns)
     assert _rows(exp, list(got.columns)) == _rows(got, list(got.columns))
 

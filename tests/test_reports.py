@@ -2,8 +2,9 @@
 
 import pytest
 
+from genrelens.operators.classify import NaiveBayesModel
 from genrelens.operators.joins import join_split
-from genrelens.plans import reports, texts
+from genrelens.plans import labelling, reports, texts
 
 
 def rows(df, *order):
@@ -73,3 +74,53 @@ def test_frequent_keys_are_dealt_to_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert tasks > 2
+
+
+def test_profiles_tell_the_orientation_of_reviews(spark):
+    # made-up reviews: 1 resembles the positive profile, 2 both alike, 3 meets one profile only, 4 none
+    review = "struct<orientation:string,review_id:bigint>"
+    felt = [("pos", 1, "plot", 1.0), ("neg", 2, "plot", 0.0), ("neg", 3, "cast", 1.0), ("neg", 4, "music", 1.0)]
+    stats = spark.createDataFrame([((o, i), e, s, 0.0, [0]) for o, i, e, s in felt],
+                                  f"query_id {review}, entity string, avg_sent double, std_match double, tst_hist array<bigint>")
+    truth = spark.createDataFrame([(o, i, "A") for o, i, _, _ in felt] + [("pos", 1, "B")], "orientation string, review_id bigint, genre string")
+    profile = spark.createDataFrame(
+        [("reviews", o, g, e, w, s, 0.0, [0]) for o, g, e, w, s in (
+            ("pos", "A", "plot", 1.0, 1.0), ("neg", "A", "plot", 2.0, -1.0), ("pos", "A", "cast", 1.0, 1.0),
+            ("pos", "B", "plot", 1.0, -1.0), ("neg", "B", "plot", 1.0, 1.0), ("neg", "A", "music", 0.0, 1.0), ("pos", "A", "music", 0.0, 1.0))],
+        "collection string, orientation string, genre string, entity string, tfidf double, avg_sent double, std_sent double, sent_hist array<bigint>")
+    got = rows(reports.told_orientations(truth, stats, profile), "method", "orientation", "genre")
+    assert got == [("gaussian", "neg", "A", 3, 3, 0, None), ("gaussian", "pos", "A", 1, 0, 1, 1.0), ("gaussian", "pos", "B", 1, 0, 0, 0.0),
+                   ("histogram", "neg", "A", 3, 3, 0, None), ("histogram", "pos", "A", 1, 1, 0, None), ("histogram", "pos", "B", 1, 1, 0, None)]
+
+
+def test_contributions_order_the_entities_of_a_choice(spark):
+    ranks = spark.createDataFrame([(1, 1, "A"), (1, 2, "B"), (2, 1, "A")], "query_id bigint, rank int, genre string")
+    stats = spark.createDataFrame([(q, e, 0.5, strong) for q, e, strong in (
+        (1, "plot", True), (1, "", True), (1, "cast", True), (1, "weak", False), (1, "unknown", True), (2, "plot", True))],
+        "query_id bigint, entity string, avg_sent double, strong boolean")
+    theta = spark.createDataFrame([("A", "plot", 2.0, -1.0), ("B", "plot", 2.0, -1.5), ("C", "plot", 2.0, 9.0), ("A", "", 0.0, -3.0), ("B", "", 0.0, -1.0),
+                                   ("A", "cast", 1.0, -2.0), ("B", "cast", 1.0, -1.0), ("A", "weak", 1.0, -2.0), ("B", "weak", 1.0, -1.0)],
+                                  "genre string, entity string, idf double, theta double")
+    assert rows(reports.choice_contributions(ranks, stats, theta), "query_id", "position") == [
+        (1, 1, "plot", "A", "B", 0.5, 1.0), (1, 2, "", "A", "B", 0.5, 0.0), (1, 3, "cast", "A", "B", 0.5, -1.0)]
+
+
+def test_missing_genres_come_from_the_film_or_the_classifier(spark):
+    key = "collection string, orientation string, review_id bigint"
+    reviews = spark.createDataFrame([("c", "o", i) for i in (1, 2, 3, 4, 4)], key)
+    lines = [("c", "o", 1, 1, "007", ["Drama"]), ("c", "o", 2, 2, "007", ["NA"]), ("c", "o", 3, 3, "7", ["NA"]),
+             (None, None, None, 4, "007", ["Action", "Drama"]), (None, None, None, 5, None, ["War"])]
+    decoded = spark.createDataFrame([(c, o, i, n, "", f, g) for c, o, i, n, f, g in lines],
+                                    "collection string, orientation string, review_index bigint, line_no bigint, payload string, film_id string, genres array<string>")
+    guesses = spark.createDataFrame([("c", "o", 2, "War"), ("c", "o", 4, "War")], f"{key}, genre string")
+    lacking = labelling.reviews_without_genres(reviews, decoded)
+    assert rows(labelling.filled_genres(lacking, guesses), "review_id") == [
+        ("c", "o", 2, "007", "film", ["Action", "Drama"]), ("c", "o", 3, "7", "none", []), ("c", "o", 4, None, "classifier", ["War"])]
+
+
+def test_the_na_genre_is_never_guessed(spark):
+    stats = spark.createDataFrame([(1, "plot", True), (2, "plot", False), (3, "unknown", True)], "query_id bigint, entity string, strong boolean")
+    theta = spark.createDataFrame([("NA", "plot", -1.0), ("A", "plot", -3.0), ("B", "plot", -2.0)], "genre string, entity string, theta double")
+    vocabulary = spark.createDataFrame([("plot", 0, 1.0)], "entity string, vocab_index int, idf double")
+    model = NaiveBayesModel(vocabulary, theta, ["A", "B", "NA"], 3, 1)
+    assert rows(labelling.likeliest_genres(stats, model), "query_id") == [(1, "B")]
