@@ -16,9 +16,9 @@ from genrelens.llm.common import connected_components, forest, map_groups, pair_
 #: vectors are linked from this cosine on
 COSINE = 0.9
 #: share of the pairs at exactly that cosine which meet in a bucket; closer pairs meet more often
-RECALL = 0.95
-#: vectors per bucket that the number of key bits aims at
-BUCKET_ROWS = 16
+RECALL = 0.999
+#: vectors per bucket that the number of key bits aims at; larger buckets need fewer keys for the same share
+BUCKET_ROWS = 128
 #: code bits; shorter vectors are padded, which makes the estimates finer
 CODE_BITS = 256
 #: standard deviations of an estimate's error within which a pair is computed exactly

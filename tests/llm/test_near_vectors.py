@@ -54,3 +54,16 @@ def test_estimates_are_unbiased_and_within_their_bounds():
 
 def test_no_rows(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
+
+
+def test_pairs_at_the_limit_are_found(spark):
+    """Vectors that have one partner only, barely within the limit, meet no one who could connect them otherwise."""
+    rng = np.random.default_rng(8)
+    a, b = (rng.standard_normal((4000, 64)) for _ in range(2))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    rows = np.concatenate([a, 0.9001 * a + (1 - 0.9001 ** 2) ** 0.5 * b])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    got = near_vectors.near_vectors(table).where("vec_id >= 4000")
+    assert got.where("n_links = 1 and component_id = vec_id - 4000").count() >= 3980
