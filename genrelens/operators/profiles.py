@@ -9,10 +9,10 @@ work on that aggregate, whose size is bounded by distinct genre-entity pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genrelens.functions.stats import clean_std, histogram_agg, is_strong
+from genrelens.functions.stats import HIST_BINS, clean_std, histogram_agg, is_strong
 from genrelens.operators.ranking import rank_in_groups
 from genrelens.session import bounded_broadcast
 
@@ -24,11 +24,11 @@ PROFILE_COLS = [
 ]
 
 
-def entity_stats(facts: DataFrame, group: list[str] = GROUP) -> DataFrame:
+def entity_stats(facts: DataFrame, group: list[str] = GROUP, *more: Column) -> DataFrame:
     """Per group, genre and entity: tf, avg_sent, raw sample deviation, num_sents, sent_hist.
 
     ``std_raw`` is null for a single value. Out-of-range sentiments count
-    in the moments but not in the histogram.
+    in the moments but not in the histogram. ``more`` aggregates may follow.
     """
     s = F.col("sentiment")
     return facts.groupBy(*group, "genre", "entity").agg(
@@ -36,9 +36,34 @@ def entity_stats(facts: DataFrame, group: list[str] = GROUP) -> DataFrame:
         F.avg(s).alias("avg_sent"),
         F.stddev_samp(s).alias("std_raw"),
         histogram_agg(s).alias("sent_hist"),
+        *more,
     ).withColumn("num_sents", F.col("tf"))
 
 
+def stats_parts(facts: DataFrame, part: list[str]) -> DataFrame:
+    """``entity_stats`` of parts of the groups, with what ``merged_stats`` needs to put them together."""
+    return entity_stats(facts, part, F.sum("sentiment").alias("total"), F.min("sentiment").alias("lowest"), F.max("sentiment").alias("highest"))
+
+
+def merged_stats(parts: DataFrame, group: list[str] = GROUP) -> DataFrame:
+    """``entity_stats`` of whole groups from those of their parts.
+
+    Squared deviations add up, each part's own and those between the means
+    of the parts. An entity brings one small row per part, so the list of its
+    means is as short as the number of parts. Equal values have deviation 0
+    whatever the rounding of their means.
+    """
+    own = F.coalesce(F.pow("std_raw", F.lit(2.0)) * (F.col("tf") - 1), F.lit(0.0))
+    rows = parts.groupBy(*group, "genre", "entity").agg(
+        F.sum("tf").alias("tf"), F.sum("total").alias("total"), F.sum(own).alias("within"),
+        F.collect_list(F.struct("tf", "avg_sent")).alias("means"), (F.min("lowest") == F.max("highest")).alias("equal"),
+        F.array(*[F.sum(F.col("sent_hist")[i]) for i in range(HIST_BINS)]).alias("sent_hist"),
+    ).withColumn("avg_sent", F.col("total") / F.col("tf"))
+    between = F.aggregate("means", F.lit(0.0), lambda acc, m: acc + m["tf"] * F.pow(m["avg_sent"] - F.col("avg_sent"), F.lit(2.0)))
+    std = F.when(F.col("tf") > 1, F.when(F.col("equal"), 0.0).otherwise(F.sqrt((F.col("within") + between) / (F.col("tf") - 1))))
+    return rows.select(*group, "genre", "entity", "tf", "avg_sent", std.alias("std_raw"), "sent_hist", F.col("tf").alias("num_sents"))
+
+
 def entity_sentiment_stats(facts: DataFrame, group: list[str] = GROUP) -> DataFrame:
     """Statistics of every genre-entity pair, before the strength filter."""
     return sentiment_report(entity_stats(facts, group), group)

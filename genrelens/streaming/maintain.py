@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from genrelens.operators import mentions as M
 from genrelens.plans import incremental as I
-from genrelens.session import path_exists
+from genrelens.session import checkpointed, path_exists
 from genrelens.sources.stages import read_stage, with_emptied, write_stage
 from genrelens.sources.tables import SCHEMAS
 
@@ -166,25 +166,40 @@ def run_review_mentions(
 def profile_updater(spark: SparkSession, tables, mentions_store: str, profile_store: str, state: str):
     """A batch hook that refreshes the profiles of every group a batch touched.
 
-    Any change in a group's facts can change its genre count N and so every
-    tfidf of the group, so the whole group is recomputed from the mentions
-    store; only genres whose rows differ are rewritten.
+    ``<state>/statistics`` keeps the count, sums and histogram of every genre
+    and entity for each bucket of reviews. A batch counts only the buckets
+    that it touched again, which takes back replaced analyses and makes a
+    repeated batch harmless. Any change in a group's facts can change its
+    genre count N and so every tfidf of the group, so weights are derived for
+    the whole group, from these statistics; only genres whose rows differ are
+    rewritten. Labels are read once, when the hook is made.
     """
     from genrelens.operators import labels as L
     from genrelens.operators import profiles as P
 
+    labels = checkpointed(L.review_labels(L.decoded_labels(tables.label_rows)))
+    statistics = f"{state}/statistics"
+
     def hook(batch_id: int, reviews: DataFrame, raw: RawTables, new: dict, inputs) -> None:
-        groups = reviews.select("collection", "orientation").distinct()
-        mentions = I.read_mentions_store(spark, mentions_store).drop("call_id", "bucket").join(
-            groups, ["collection", "orientation"])
-        facts = L.fan_out(mentions, L.review_labels(L.decoded_labels(tables.label_rows)))
-        stats = P.entity_stats(facts).persist()
+        bucket = I._bucket(I.MENTION_BUCKETS)
+        touched = reviews.withColumn("bucket", bucket).select(*I.STORE_KEY).distinct().persist()
+        mentions = I.read_mentions_store(spark, mentions_store).join(touched, I.STORE_KEY)
+        parts = P.stats_parts(L.fan_out(mentions, labels).withColumn("bucket", bucket), I.STORE_KEY)
+        parts = parts.select(*[c for c in parts.columns if c not in I.STORE_KEY], *I.STORE_KEY)
+        staging = f"{state}/statistics_staging/{batch_id}"
+        write_stage(parts, staging)
+        held = spark.read.schema(parts.schema).parquet(staging)
+        write_stage(with_emptied(held, touched, I.STORE_KEY), statistics, I.STORE_KEY, cluster=True)
+        groups = touched.select("collection", "orientation").distinct()
+        known = read_stage(spark, statistics, schema=parts.schema, partition_by=I.STORE_KEY)
+        stats = P.merged_stats(known.join(groups, ["collection", "orientation"])).persist()
         after = P.profiles(stats, P.vocabulary(stats))
         if not path_exists(spark, profile_store):
             write_stage(after, profile_store, ["collection", "orientation", "genre"])
         else:
             I.refresh_profiles(spark, profile_store, after, f"{state}/profile_refresh/{batch_id}", groups)
         stats.unpersist()
+        touched.unpersist()
 
     return hook
 

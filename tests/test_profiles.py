@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,3 +75,19 @@ def test_profiles_threshold_and_single_value(spark):
     stats = {r.entity: r for r in P.entity_sentiment_stats(facts).collect()}
     assert stats["z"].std_sent is None and stats["w"].std_sent == 0.0
     assert prof["w"].tfidf == pytest.approx(2 * math.log(3 / 2))
+
+
+def test_statistics_merge_from_parts(spark):
+    rng = np.random.default_rng(3)
+    values = [(i % 5, "A", e, float(x)) for e, xs in (
+        ("many", rng.normal(1e3, 1e-3, 400)), ("equal", [0.1] * 31), ("one", [0.3]), ("two", [-5.0, 7.0])) for i, x in enumerate(xs)]
+    facts = spark.createDataFrame([("c", "o", *v) for v in values], "collection string, orientation string, bucket int, genre string, entity string, sentiment double")
+    got = {r.entity: r for r in P.merged_stats(P.stats_parts(facts, ["collection", "orientation", "bucket"])).collect()}
+    want = P.entity_stats(facts)
+    assert set(got) == {"many", "equal", "one", "two"}
+    for r in want.collect():
+        m = got[r.entity]
+        assert (m.tf, m.num_sents, list(m.sent_hist)) == (r.tf, r.num_sents, list(r.sent_hist))
+        assert m.avg_sent == pytest.approx(r.avg_sent, rel=1e-12)
+        assert m.std_raw == (None if r.std_raw is None else pytest.approx(r.std_raw, rel=1e-6))
+    assert got["equal"].std_raw == 0 and got["one"].std_raw is None
