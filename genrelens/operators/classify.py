@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genrelens.operators.joins import join_split
+from genrelens.operators.profiles import VOCAB_CAP
 from genrelens.session import bounded_broadcast
 from genrelens.sources.stages import write_stage
 
@@ -260,7 +261,7 @@ __all__ = [
 ]
 
 
-def cross_validate_nb(facts: DataFrame, folds: int, grid: list[tuple[int, int]], cap: int = 262_144) -> DataFrame:
+def cross_validate_nb(facts: DataFrame, folds: int, grid: list[tuple[int, int]], cap: int = VOCAB_CAP) -> DataFrame:
     """Held-out accuracy of Naive Bayes for every (min_tf, min_df) setting and fold, in one keyed job.
 
     ``facts`` carries a ``fold`` column (0..folds-1, drawn by review). Counts
