@@ -14,9 +14,10 @@ import json
 import math
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from genrelens.operators.joins import join_split
 from genrelens.operators.profiles import VOCAB_CAP
@@ -197,31 +198,34 @@ def evaluate(bags: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 # --- random forest --------------------------------------------------------------
 
-@F.udf(VectorUDT())
-def _sparse(size, entries):
-    """A sparse vector from (index, value) pairs sorted by index."""
-    return SparseVector(size, [e[0] for e in entries], [float(e[1]) for e in entries])
+def to_vectors(entries: DataFrame, keys: DataFrame, size: int, path: str, index: str = "vocab_index", value: str = "x") -> DataFrame:
+    """The rows of ``keys``, each with the sparse vector ``features`` of its (index, value) rows in ``entries``.
 
-
-def to_vectors(long: DataFrame, key: list[str], size: int, index: str = "vocab_index", value: str = "x") -> DataFrame:
-    """One sparse vector per key from long (key, index, value) rows.
-
-    A vector holds at most ``size`` entries, the capped vocabulary.
+    Keys without entries get a vector of zeros. Spark SQL puts the vectors
+    together in the form in which Parquet holds them; they are written to the
+    new folder ``path`` and read back as vectors, so no Python runs on
+    executors. A vector holds at most ``size`` entries, the capped vocabulary.
     """
-    return long.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(index).cast("int").alias("i"), F.col(value).alias("v")))).alias("__e")
-    ).select(*key, _sparse(F.lit(size), "__e").alias("features"))
-
-
-def fit_forest(tfidf_min_tf: DataFrame, vocab: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5):
-    """Random forest on per-genre TF-IDF vectors; returns (model, labels, vocab with idf, size)."""
+    pair = F.struct(F.col(index).cast("int").alias("i"), F.col(value).cast("double").alias("v"))
+    pairs = entries.groupBy(*keys.columns).agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
+    held = F.coalesce("pairs", F.array().cast("array<struct<i:int,v:double>>"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(size).cast("int").alias("size"),
+        held["i"].alias("indices"), held["v"].alias("values"))
+    keys.join(pairs, keys.columns, "left").select(*keys.columns, sparse.alias("features")).write.parquet(path)
+    schema = StructType([*keys.schema.fields, StructField("features", VectorUDT())])
+    return keys.sparkSession.read.schema(schema).parquet(path)
+
+
+def fit_forest(tfidf_min_tf: DataFrame, vocab: DataFrame, path: str, seed: int = 42, num_trees: int = 20, max_depth: int = 5):
+    """Random forest on per-genre TF-IDF vectors, kept in the new folder ``path``; returns (model, labels, size)."""
     labels = _labels(tfidf_min_tf)
     size = vocab.count()
     rows = tfidf_min_tf.join(vocab.select("entity", "vocab_index"), "entity").select(
         "genre", "vocab_index", F.col("tfidf").alias("x")
     )
     label_map = F.create_map(*[x for i, g in enumerate(labels) for x in (F.lit(g), F.lit(float(i)))])
-    train = to_vectors(rows, ["genre"], size).withColumn("label", label_map[F.col("genre")])
+    train = to_vectors(rows, rows.select("genre").distinct(), size, path).withColumn("label", label_map[F.col("genre")])
     rf = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, impurity="gini", maxBins=32, seed=seed,
         featuresCol="features", labelCol="label",

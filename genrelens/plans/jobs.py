@@ -413,7 +413,7 @@ def train_forest_classifier(spark: SparkSession, source_dir: str, seed: int = 42
     with Manifests(ws).building("forest", S.LABELLED_INPUTS) as entry:
         stats, vocabulary = _train_stats(spark, source_dir, ws)
         tf = P.genre_tfidf_min_tf(stats, vocabulary, 0.01)
-        model, labels, size = C.fit_forest(tf, vocabulary, seed=seed)
+        model, labels, size = C.fit_forest(tf, vocabulary, ws.scratch("forest_vectors"), seed=seed)
         model.write().overwrite().save(ws.path("model", "forest"))
         write_stage(C.forest_features(model, tf, vocabulary), ws.path("model", "forest_features"))
         names = spark.createDataFrame([(g, i, size) for i, g in enumerate(labels)], "genre string, genre_id int, size bigint")
@@ -446,9 +446,7 @@ def classify_texts_forest(spark: SparkSession, source_dir: str, seed: int = 42)
     kept = qs.where("strong").select("query_id", "entity").join(features, "entity").select(
         "query_id", "vocab_index", F.col("idf").alias("x"))
     analysed = _analysed_queries(spark, source_dir)
-    vec = analysed.join(C.to_vectors(kept, ["query_id"], size), "query_id", "left").select(
-        "query_id", F.coalesce("features", C._sparse(F.lit(size), F.array().cast("array<struct<i:int,v:double>>")))
-        .alias("features"))
+    vec = C.to_vectors(kept, analysed, size, _ws(spark, source_dir).scratch("query_vectors"))
     scores = C.forest_scores(model, labels, vec, ["query_id"])
     return C.rank_scores(scores, ["query_id"], 3).select("query_id", "rank", "genre", "score", "relative")
 
@@ -461,10 +459,9 @@ def evaluate_forest(spark: SparkSession, source_dir: str, seed: int = 42) -> Dat
     model, labels, size, features = _forest(spark, source_dir, seed)
     bags = _labelled_bags(spark, source_dir)
     genres = bags.select("split", F.col("genre").alias("true_genre")).distinct()
-    feats = bags.join(features, "entity").select("split", "genre", "vocab_index", (F.col("tf") * F.col("idf")).alias("x"))
-    vec = genres.join(C.to_vectors(feats.withColumnRenamed("genre", "true_genre"), ["split", "true_genre"], size), ["split", "true_genre"], "left")
-    vec = vec.withColumn("features", F.coalesce("features", C._sparse(F.lit(size), F.array().cast("array<struct<i:int,v:double>>"))))
-    known = vec.where(F.col("true_genre").isin(labels))
+    feats = bags.join(features, "entity").select(
+        "split", F.col("genre").alias("true_genre"), "vocab_index", (F.col("tf") * F.col("idf")).alias("x"))
+    known = C.to_vectors(feats, genres.where(F.col("true_genre").isin(labels)), size, _ws(spark, source_dir).scratch("bag_vectors"))
     pred = P.top_per_group(C.forest_scores(model, labels, known, ["split", "true_genre"]), ["split", "true_genre"],
                            [F.col("score").desc(), F.col("genre").asc()], 1)
     hits = pred.select("split", "true_genre", (F.col("genre") == F.col("true_genre")).alias("hit"))

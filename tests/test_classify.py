@@ -2,7 +2,7 @@ import math
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,3 +109,10 @@ def test_keyed_cross_validation_equals_per_fold_fits(spark):
                 .withColumn("split", F.lit("x"))
             acc = C.evaluate(test, model).where("metric = 'accuracy'").first().value
             assert keyed[(min_tf, min_df, f)] == pytest.approx(acc)
+
+
+def test_vectors_are_sparse_and_cover_every_key(spark, scratch):
+    entries = spark.createDataFrame([("a", 7, 0.5), ("a", 2, 3.0), ("b", 0, 1.0), ("z", 1, 1.0)], "k string, vocab_index int, x double")
+    keys = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    got = {r.k: r.features for r in C.to_vectors(entries, keys, 9, f"{scratch}/vectors").collect()}
+    assert got == {"a": SparseVector(9, {2: 3.0, 7: 0.5}), "b": SparseVector(9, {0: 1.0}), "c": SparseVector(9, {})}
