@@ -46,19 +46,19 @@ def test_theta_matches_mllib(spark):
 
 def test_weighted_f1_literal_case(spark):
     labels = [f"g{i:02d}" for i in range(29)]
-    # two wrong predictions on different genres
+    # each genre has one entity that speaks for it alone
+    theta = spark.createDataFrame(
+        [(g, i, e, 1.0, 0.0, 0.0 if g == e else -5.0) for i, g in enumerate(labels) for e in labels],
+        "genre string, genre_id int, entity string, idf double, weight double, theta double")
+    vocabulary = spark.createDataFrame([(e, i, 1.0) for i, e in enumerate(labels)], "entity string, vocab_index int, idf double")
+    model = C.NaiveBayesModel(vocabulary, theta, labels, len(labels), len(labels))
+    # two wrong predictions on different genres, and one genre that the model does not know
     preds = {labels[0]: labels[1], labels[2]: labels[3]}
-    rows = [(t, preds.get(t, t)) for t in labels]
-    pred = spark.createDataFrame(rows, "true_genre string, pred string").withColumn("split", F.lit("train"))
-    tp = pred.groupBy("split", F.col("true_genre").alias("g")).agg(
-        F.count(F.lit(1)).alias("actual"), F.count_if(F.col("true_genre") == F.col("pred")).alias("tp"))
-    pp = pred.groupBy("split", F.col("pred").alias("g")).agg(F.count(F.lit(1)).alias("predicted"))
-    f1 = tp.join(pp, ["split", "g"], "left").withColumn(
-        "f1", F.when(F.col("tp") > 0, 2.0 * F.col("tp") / (F.col("actual") + F.col("predicted"))).otherwise(0.0))
-    r = f1.agg((F.sum(F.col("f1") * F.col("actual")) / F.sum("actual")).alias("w"),
-               (F.sum("tp") / F.sum("actual")).alias("acc")).first()
-    assert r.w == pytest.approx(79 / 87)
-    assert r.acc == pytest.approx(27 / 29)
+    rows = [("train", g, preds.get(g, g), 3) for g in [*labels, "unknown"]]
+    got = C.evaluate(spark.createDataFrame(rows, "split string, genre string, entity string, tf bigint"), model).collect()
+    value = {r.metric: r.value for r in got}
+    assert value == {"weighted_f1": pytest.approx(79 / 87), "accuracy": pytest.approx(27 / 29)}
+    assert {(r.split, r["rows"], r.skipped) for r in got} == {("train", 29, 1)}
 
 
 def test_classify_scores_and_probabilities(spark):
