@@ -42,17 +42,19 @@ def remove_tables(spark: SparkSession, folders: list[str]) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     The files survive lost executors and fix the rows, so everything that is
-    derived from them later sees the same ones.
+    derived from them later sees the same ones. A Parquet file is written and
+    read one row group at a time, by default some thousand rows; where a row
+    holds megabytes, ``rows_at_once`` bounds how many of them a task holds.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
     if _notes:
         _notes[-1].append(path)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -237,7 +237,7 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, id_col: str = "d
     every task; only other pairs are shuffled, once per block of texts.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    blocks = saved(aligned_blocks(rows, path_a, path_b), "aligned-blocks")
+    blocks = saved(aligned_blocks(rows, path_a, path_b), "aligned-blocks", rows_at_once=1)
     others = other_pairs(blocks, path_a, path_b)
     counted = saved(others.groupBy("pair").agg(F.sum("docs").alias("n")), "pair-counts")
     # at most one row per A id

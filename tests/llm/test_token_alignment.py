@@ -3,11 +3,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from genrelens.llm import token_alignment
+from genrelens.llm.common import noted_tables, remove_tables, saved
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +94,13 @@ def test_short_blocks_and_no_rows(spark, paths, monkeypatch):
     check(spark, paths, list(enumerate(texts())))
     check(spark, paths, [(1, None), (2, "")])
     check(spark, paths, [])
+
+
+def test_tables_of_large_rows_are_read_a_few_rows_at_a_time(spark):
+    folders: list[str] = []
+    with noted_tables(folders):
+        rows = saved(spark.range(6, numPartitions=1), "large-rows", rows_at_once=2)
+    files = [pq.ParquetFile(x.removeprefix("file://").removeprefix("file:")).metadata for x in rows.inputFiles()]
+    assert [[m.row_group(i).num_rows for i in range(m.num_row_groups)] for m in files] == [[2, 2, 2]]
+    assert sorted(r.id for r in rows.collect()) == list(range(6))
+    remove_tables(spark, folders)
