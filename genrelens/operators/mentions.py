@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genrelens.functions.text import entity_from_name, mention_sentiment, review_key, sentiment_defaulted
+from genrelens.operators.joins import in_tasks
 from genrelens.session import bounded_broadcast
 
 REVIEW_KEY = ["collection", "orientation", "review_id"]
@@ -157,7 +158,7 @@ def review_mentions(
         files = files.where(F.col("orientation") == orientation)
     cur = current_calls(calls, ["review_path"]).withColumnRenamed("review_path", "path")
     reviews = files.join(cur, "path").drop("path")
-    rows = entity_rows(entities, reviews)
+    rows = entity_rows(in_tasks(entities, entities.count(), "call_id"), reviews)
     if lemmas:
         rows = lemmatize(rows, entity_lemmas(name_forms(entities), nouns, exceptions, rules))
     cols = REVIEW_KEY + ["entity_pos", "name", "entity", "sentiment"]

@@ -14,6 +14,7 @@ from genrelens.functions.text import review_key
 from genrelens.operators import labels as L
 from genrelens.operators import mentions as M
 from genrelens.operators import profiles as P
+from genrelens.operators.joins import in_tasks
 from genrelens.session import Workspace, path_exists
 from genrelens.sources.manifests import Manifests
 from genrelens.sources.stages import read_stage, replace_part, write_stage
@@ -122,6 +123,7 @@ def build_facts(
     t = Tables(spark, source_dir)
     with Manifests(ws).building("facts", LABELLED_INPUTS) as entry:
         mentions = mentions_stage(spark, source_dir, ws)
+        mentions = in_tasks(mentions, mentions.count(), *M.REVIEW_KEY)
         labels = L.review_labels(L.decoded_labels(t.label_rows))
         entry["written"] = write_stage(L.fan_out(mentions, labels), ws.path("facts"), GROUP, replace_all=True)
     return _read_facts(spark, ws)
@@ -147,7 +149,9 @@ def stats_stage(spark: SparkSession, source_dir: str, ws: Workspace | None = Non
     stats, vocabulary = ws.path("stats"), ws.path("vocabulary")
     if not Manifests(ws).is_current("stats", LABELLED_INPUTS):
         with Manifests(ws).building("stats", LABELLED_INPUTS) as entry:
-            entry["written"] = write_stage(P.entity_stats(facts_stage(spark, source_dir, ws)), stats)
+            facts = facts_stage(spark, source_dir, ws)
+            facts = in_tasks(facts.select(*PROFILE_KEY, "entity", "sentiment"), facts.count(), *PROFILE_KEY, "entity")
+            entry["written"] = write_stage(P.entity_stats(facts), stats)
             write_stage(P.vocabulary(read_stage(spark, stats, schema=STATS_SCHEMA)), vocabulary)
     return read_stage(spark, stats, schema=STATS_SCHEMA), read_stage(spark, vocabulary, schema=VOCABULARY_SCHEMA)
 
