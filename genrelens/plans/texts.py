@@ -13,11 +13,15 @@ from genrelens.operators import analyzer as A
 from genrelens.operators import classify as C
 from genrelens.operators import mentions as M
 from genrelens.operators import queries as Q
+from genrelens.operators.joins import in_tasks
 from genrelens.plans import stages as S
 from genrelens.plans.jobs import saved_classifier
 from genrelens.session import checkpointed
 from genrelens.sources.tables import Tables
 
+# reviews whose mentions a task compares, about
+REVIEWS_PER_TASK = 20_000
+
 
 def _lexicon(t: Tables) -> A.Lexicon:
     return A.Lexicon.from_tables(t.noun_index, t.lemma_exceptions, t.suffix_rules, t.opinion_words)
@@ -78,7 +82,7 @@ def compare_analyses(reviews: DataFrame, logged: DataFrame, other: DataFrame) ->
     group = ["collection", "orientation"]
     sides = logged.select(*M.REVIEW_KEY, "entity", F.col("sentiment").alias("a"), F.lit(None).cast("double").alias("b")).unionByName(
         other.select(*M.REVIEW_KEY, "entity", F.lit(None).cast("double").alias("a"), F.col("sentiment").alias("b")))
-    pairs = sides.groupBy(*M.REVIEW_KEY, "entity").agg(F.avg("a").alias("a"), F.avg("b").alias("b"))
+    pairs = in_tasks(sides, reviews.count(), *M.REVIEW_KEY, rows_per_task=REVIEWS_PER_TASK).groupBy(*M.REVIEW_KEY, "entity").agg(F.avg("a").alias("a"), F.avg("b").alias("b"))
     shared = F.col("a").isNotNull() & F.col("b").isNotNull()
     sign = lambda c: F.when(F.abs(c) <= 1e-6, 0.0).otherwise(F.signum(c))
     both = lambda c: F.when(shared, F.col(c))
