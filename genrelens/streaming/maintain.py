@@ -117,9 +117,10 @@ def upsert_reviews(spark: SparkSession, store: str, rows: DataFrame, reviews: Da
     if path_exists(spark, store):
         kept = I.read_mentions_store(spark, store).join(touched, I.STORE_KEY).join(
             reviews, I.REVIEW + ["bucket"], "left_anti")
-        new_rows = with_emptied(kept.unionByName(new_rows), touched, I.STORE_KEY)
+        new_rows = kept.unionByName(new_rows)
+    # computed once; looking for emptied buckets reads the staged rows
     write_stage(new_rows, staging)
-    write_stage(spark.read.schema(new_rows.schema).parquet(staging), store, I.STORE_KEY)
+    write_stage(with_emptied(spark.read.schema(new_rows.schema).parquet(staging), touched, I.STORE_KEY), store, I.STORE_KEY)
     reviews.unpersist()
 
 
@@ -230,10 +231,10 @@ def ranking_updater(spark: SparkSession, tables, model, ranking_store: str, stat
         if path_exists(spark, ranking_store):
             old = read_stage(spark, ranking_store, schema=rows.schema, partition_by=["bucket"])
             kept = old.join(tb.select("bucket").distinct(), "bucket").join(tb, ["query_id", "bucket"], "left_anti")
-            rows = with_emptied(kept.select(*rows.columns).unionByName(rows), tb, ["bucket"])
+            rows = kept.select(*rows.columns).unionByName(rows)
         staging = f"{state}/ranking_staging/{batch_id}"
         write_stage(rows, staging)
-        write_stage(spark.read.schema(rows.schema).parquet(staging), ranking_store, ["bucket"])
+        write_stage(with_emptied(spark.read.schema(rows.schema).parquet(staging), tb, ["bucket"]), ranking_store, ["bucket"])
         touched.unpersist()
 
     return hook
