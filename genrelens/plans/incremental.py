@@ -19,6 +19,7 @@ from genrelens.operators import labels as L
 from genrelens.operators import mentions as M
 from genrelens.operators import profiles as P
 from genrelens.plans import stages as S
+from genrelens.session import checkpointed
 from genrelens.sources.stages import read_stage, with_emptied, write_stage
 from genrelens.sources.tables import Tables
 
@@ -67,8 +68,8 @@ def upsert_mentions(
     rows = kept.select(*STORE_COLS, "bucket").unionByName(
         incoming.withColumn("bucket", _bucket(buckets)).select(*STORE_COLS, "bucket"))
     staging = staging or f"{store}_staging"
-    write_stage(with_emptied(rows, touched, STORE_KEY), staging)
-    write_stage(spark.read.schema(STORE_SCHEMA).parquet(staging), store, STORE_KEY)
+    write_stage(rows, staging)
+    write_stage(with_emptied(spark.read.schema(STORE_SCHEMA).parquet(staging), touched, STORE_KEY), store, STORE_KEY)
     changed_reviews.unpersist()
 
 
@@ -84,7 +85,8 @@ def write_mentions_store(spark: SparkSession, store: str, rows: DataFrame, bucke
 def profiles_from_mentions(t: Tables, mentions: DataFrame) -> DataFrame:
     labels = L.review_labels(L.decoded_labels(t.label_rows))
     facts = L.fan_out(mentions, labels)
-    stats = P.entity_stats(facts)
+    # the vocabulary and the weights both start from these
+    stats = checkpointed(P.entity_stats(facts))
     return P.profiles(stats, P.vocabulary(stats))
 
 
@@ -122,7 +124,7 @@ def refresh_profiles(spark: SparkSession, store: str, after: DataFrame, staging:
     write_stage(per_genre, f"{staging}/summary")
     summary = read_stage(spark, f"{staging}/summary")
     changed = summary.where("changed").select(*key)
-    write_stage(with_emptied(after.join(changed, key), changed, key), f"{staging}/rows")
-    write_stage(spark.read.schema(S.PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS), store, key,
-                cluster=True)
+    write_stage(after.join(changed, key), f"{staging}/rows")
+    held = spark.read.schema(S.PROFILE_SCHEMA).parquet(f"{staging}/rows").select(*P.PROFILE_COLS)
+    write_stage(with_emptied(held, changed, key), store, key, cluster=True)
     return summary.select(*key, "rows_before", "rows_after", "changed")
