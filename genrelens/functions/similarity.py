@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +50,46 @@ def normal_cdf(z: Column | str) -> Column:
     return F.when(z > F.lit(0.0), F.lit(1.0) - tail).otherwise(tail)
 
 
-def _clamp(x: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
+def _normal_mass(z: np.ndarray) -> np.ndarray:
+    """``normal_cdf`` of an array."""
+    a = np.abs(z)
+    e = np.exp(-a * a / 2)
+    frac = a + 0.65
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = a + k / frac
+    tail = np.where(a < HART_SWITCH, e * np.polyval(HART_NUM, a) / np.polyval(HART_DEN, a), e / frac / SQRT_2PI)
+    tail[a > 37] = 0
+    return np.where(z > 0, 1 - tail, tail)
+
+
+def overlap_area(m1: np.ndarray, s1: np.ndarray, m2: np.ndarray, s2: np.ndarray, lo: float, hi: float) -> np.ndarray:
+    """Area under the lower of the densities N(m1, s1) and N(m2, s2) on [lo, hi], for deviations above 0.
+
+    The curves cross where ``a x^2 + b x + c = 0``; between the
+    crossings the wider curve is the lower one, outside them the narrower
+    one. With equal deviations there is one crossing at the midpoint, left
+    of which the higher-mean curve is lower. Identical curves score their
+    mass on [lo, hi]. Clamping the crossings to [lo, hi] turns every case
+    into three segments, each the mass of one curve.
+    """
+    with np.errstate(all="ignore"):
+        a = 1 / (2 * s1 * s1) - 1 / (2 * s2 * s2)
+        b = m2 / (s2 * s2) - m1 / (s1 * s1)
+        c = m1 * m1 / (2 * s1 * s1) - m2 * m2 / (2 * s2 * s2) - np.log(s2 / s1)
+        q = -(b + np.where(b < 0, -1.0, 1.0) * np.sqrt(np.maximum(b * b - 4 * a * c, 0))) / 2
+        two, one = a != 0, (a == 0) & (b != 0)
+        r1, r2, single = q / a, np.where(q != 0, c / q, 0.0), -c / b
+        cross = lambda pick: np.clip(np.where(two, pick(r1, r2), np.where(one, single, hi)), lo, hi)
+        p1, p2 = cross(np.minimum), cross(np.maximum)
+        # whether the first curve is the lower one left of, between and right of the crossings
+        left = np.where(two, s1 < s2, ~one | (m1 > m2))
+        middle = np.where(two, s1 >= s2, left)
+        right = np.where(two, left, ~one | (m1 <= m2))
+        area = np.zeros(len(m1))
+        for first, start, end in ((left, lo, p1), (middle, p1, p2), (right, p2, hi)):
+            m, s = np.where(first, m1, m2), np.where(first, s1, s2)
+            area += _normal_mass((end - m) / s) - _normal_mass((start - m) / s)
+        return area
 
 
 def with_gaussian_overlap(
@@ -63,79 +104,22 @@ def with_gaussian_overlap(
 ) -> DataFrame:
     """Add ``out``: similarity of N(m1, s1) and N(m2, s2).
 
-    If either deviation is 0 the similarity is ``1 - |m1 - m2|`` (it can be
+    If either deviation is 0 or null the similarity is ``1 - |m1 - m2|`` (it can be
     negative). Otherwise it is the area under the lower of the two densities
-    on [lo, hi]. The curves cross where ``a x^2 + b x + c = 0``; between the
-    crossings the wider curve is the lower one, outside them the narrower
-    one. With equal deviations there is one crossing at the midpoint, left
-    of which the higher-mean curve is lower. Identical curves score their
-    mass on [lo, hi]. Clamping the crossings to [lo, hi] turns every case
-    into three segments, each the mass of one curve:
-    ``[lo, p1]`` under curve A, ``[p1, p2]`` under B and ``[p2, hi]`` under C.
-
-    The work is staged in separate projections so that each normal CDF is
-    evaluated on a plain column and the generated code stays small.
+    on [lo, hi], see ``overlap_area``. It is computed for a batch of rows at a
+    time: as a column expression it is too long for the JVM to compile, and
+    takes many times as long.
     """
-    c = F.col
-    x1, d1, x2, d2 = c(m1).cast("double"), c(s1).cast("double"), c(m2).cast("double"), c(s2).cast("double")
-    t = "__go_"
-    names = [f"{t}{n}" for n in ("m1", "s1", "m2", "s2")]
-    df = df.withColumns(dict(zip(names, [x1, d1, x2, d2])))
-    M1, S1, M2, S2 = (c(n) for n in names)
-    qa = F.lit(1.0) / (F.lit(2.0) * S1 * S1) - F.lit(1.0) / (F.lit(2.0) * S2 * S2)
-    qb = M2 / (S2 * S2) - M1 / (S1 * S1)
-    qc = M1 * M1 / (F.lit(2.0) * S1 * S1) - M2 * M2 / (F.lit(2.0) * S2 * S2) - F.log(S2 / S1)
-    degenerate = (S1 == 0) | (S2 == 0) | S1.isNull() | S2.isNull()
-    df = df.withColumns(
-        {
-            f"{t}a": F.when(~degenerate, qa),
-            f"{t}b": F.when(~degenerate, qb),
-            f"{t}c": F.when(~degenerate, qc),
-        }
-    )
-    A, B, C = c(f"{t}a"), c(f"{t}b"), c(f"{t}c")
-    sq = F.sqrt(F.greatest(B * B - F.lit(4.0) * A * C, F.lit(0.0)))
-    sgn = F.when(B < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    df = df.withColumn(f"{t}q", -(B + sgn * sq) / F.lit(2.0))
-    Q = c(f"{t}q")
-    r1 = F.when(A != 0, Q / A)
-    r2 = F.when(A != 0, F.when(Q != 0, C / Q).otherwise(F.lit(0.0)))
-    single = F.when((A == 0) & (B != 0), -C / B)
-    df = df.withColumns({f"{t}r1": r1, f"{t}r2": r2, f"{t}x0": single})
-    R1, R2, X0 = c(f"{t}r1"), c(f"{t}r2"), c(f"{t}x0")
-    two = A != 0
-    one = (A == 0) & (B != 0)
-    narrow_is_1 = S1 < S2
-    hi_is_1 = M1 > M2
-    p1 = F.when(two, _clamp(F.least(R1, R2), lo, hi)).when(one, _clamp(X0, lo, hi)).otherwise(F.lit(hi))
-    p2 = F.when(two, _clamp(F.greatest(R1, R2), lo, hi)).when(one, _clamp(X0, lo, hi)).otherwise(F.lit(hi))
-    # curves of the three segments: 1 or 2
-    ca = F.when(two, F.when(narrow_is_1, 1).otherwise(2)).when(one, F.when(hi_is_1, 1).otherwise(2)).otherwise(1)
-    cb = F.when(two, F.when(narrow_is_1, 2).otherwise(1)).otherwise(ca)
-    cc = F.when(two, ca).when(one, F.when(hi_is_1, 2).otherwise(1)).otherwise(1)
-    df = df.withColumns({f"{t}p1": p1, f"{t}p2": p2, f"{t}ca": ca, f"{t}cb": cb, f"{t}cc": cc})
-    P1, P2 = c(f"{t}p1"), c(f"{t}p2")
-
-    def z(curve: str, x: Column) -> Column:
-        k = c(f"{t}{curve}")
-        return F.when(k == 1, (x - M1) / S1).otherwise((x - M2) / S2)
-
-    zs = {
-        "za1": z("ca", F.lit(lo)), "za2": z("ca", P1),
-        "zb1": z("cb", P1), "zb2": z("cb", P2),
-        "zc1": z("cc", P2), "zc2": z("cc", F.lit(hi)),
-    }
-    df = df.withColumns({f"{t}{k}": F.when(~degenerate, v) for k, v in zs.items()})
-    df = df.withColumns({f"{t}f{k}": normal_cdf(c(f"{t}{k}")) for k in zs})
-    def f(k: str) -> Column:
-        return c(f"{t}f{k}")
-
-    overlap = (f("za2") - f("za1")) + (f("zb2") - f("zb1")) + (f("zc2") - f("zc1"))
-    df = df.withColumn(
-        out,
-        F.when(degenerate, F.lit(1.0) - F.abs(M1 - M2)).otherwise(overlap),
-    )
-    return df.drop(*[n for n in df.columns if n.startswith(t)])
+    @F.arrow_udf("double")
+    def similarity(m1: pa.Array, s1: pa.Array, m2: pa.Array, s2: pa.Array) -> pa.Array:
+        unknown = pc.or_(m1.is_null(), m2.is_null()).to_numpy(zero_copy_only=False)
+        a, s, b, t = (pc.fill_null(x, 0.0).to_numpy(zero_copy_only=False) for x in (m1, s1, m2, s2))
+        found = 1 - np.abs(a - b)
+        curved = np.flatnonzero((s != 0) & (t != 0) & ~unknown)
+        found[curved] = overlap_area(a[curved], s[curved], b[curved], t[curved], lo, hi)
+        return pa.array(found, pa.float64(), mask=unknown)
+
+    return df.withColumn(out, similarity(*[F.col(c).cast("double") for c in (m1, s1, m2, s2)]))
 
 
 def weighted_jaccard(h1: Column | str, h2: Column | str) -> Column:

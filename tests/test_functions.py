@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -109,3 +110,11 @@ def test_weighted_jaccard(spark):
     assert out[1] == 1.0 and out[2] == 1.0
     sym = [r[0] for r in df.select(weighted_jaccard("b", "a")).collect()]
     assert sym == out
+
+
+def test_the_jvm_compiles_the_code_that_scores_matches(spark, capsys):
+    stats = spark.range(9).selectExpr("rand(1) m1", "rand(2) s1", "rand(3) m2", "rand(4) s2", "array(id, 1L) a", "array(2L, id) b")
+    with_gaussian_overlap(stats, "m1", "s1", "m2", "s2").withColumn("j", weighted_jaccard("a", "b")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # methods of more than 8,000 bytes are interpreted
+    assert sizes and max(sizes) <= 8000
