@@ -127,10 +127,16 @@ def weighted_jaccard(h1: Column | str, h2: Column | str) -> Column:
 
     Compared over the shorter length; two empty arrays score 1.
     """
-    a = F.col(h1) if isinstance(h1, str) else h1
-    b = F.col(h2) if isinstance(h2, str) else h2
-    n = F.least(F.size(a), F.size(b))
-    sa, sb = F.slice(a, 1, n), F.slice(b, 1, n)
-    mins = F.aggregate(F.zip_with(sa, sb, lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-    maxs = F.aggregate(F.zip_with(sa, sb, lambda x, y: F.greatest(x, y)), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-    return (F.lit(1.0) + mins.cast("double")) / (F.lit(1.0) + maxs.cast("double"))
+    @F.arrow_udf("double")
+    def similarity(h1: pa.Array, h2: pa.Array) -> pa.Array:
+        unknown = pc.or_(h1.is_null(), h2.is_null()).to_numpy(zero_copy_only=False)
+        sizes = [pc.fill_null(pc.list_value_length(h), 0).to_numpy(zero_copy_only=False) for h in (h1, h2)]
+        shared = np.minimum(*sizes)
+        place = np.arange(shared.max(initial=0))
+        inside = place < shared[:, None]
+        counts = np.zeros((2, *inside.shape), dtype=np.int64)
+        for side, h, n in zip(counts, (h1, h2), sizes):
+            side[inside] = h.flatten().to_numpy(zero_copy_only=False)[((np.cumsum(n) - n)[:, None] + place)[inside]]
+        return pa.array((1.0 + counts.min(axis=0).sum(axis=1)) / (1.0 + counts.max(axis=0).sum(axis=1)), mask=unknown)
+
+    return similarity(*[F.col(h) if isinstance(h, str) else h for h in (h1, h2)])
