@@ -78,10 +78,11 @@ class NaiveBayesModel:
 
         ``features`` holds ``key + [entity, x]``; entities outside the
         vocabulary are ignored. Keys of ``universe`` without features score
-        ``-ln(N)`` for every genre.
+        ``-ln(N)`` for every genre. Features of weight 0, such as entities that
+        every genre uses, add nothing to any score and are not joined.
         """
         contrib = (
-            join_split(features, self.theta.select("entity", "genre", "theta"), "entity", key)
+            join_split(features.where("x <> 0"), self.theta.select("entity", "genre", "theta"), "entity", key)
             .groupBy(*key, "genre")
             .agg(F.sum(F.col("x") * F.col("theta")).alias("__s"))
         )

@@ -82,6 +82,18 @@ def test_classify_scores_and_probabilities(spark):
     assert len(rel) == 12
 
 
+def test_entities_without_weight_are_not_joined(spark, monkeypatch):
+    theta = spark.createDataFrame([(g, e, t) for g, t in (("a", -1.0), ("b", -2.0)) for e in ("film", "plot")], "genre string, entity string, theta double")
+    joined = []
+    join = C.join_split
+    monkeypatch.setattr(C, "join_split", lambda large, *rest: joined.append(large.count()) or join(large, *rest))
+    features = spark.createDataFrame([(1, "film", 0.0), (1, "plot", 0.5), (2, "film", 0.0)], "query_id int, entity string, x double")
+    got = C.NaiveBayesModel(None, theta, ["a", "b"], 2, 2).scores(features, ["query_id"], features).collect()
+    assert joined == [1]
+    assert {(r.query_id, r.genre): r.log_score for r in got} == {
+        (q, g): pytest.approx(-math.log(2) + s) for q, g, s in ((1, "a", -0.5), (1, "b", -1.0), (2, "a", 0), (2, "b", 0))}
+
+
 def test_keyed_cross_validation_equals_per_fold_fits(spark):
     import random
 
