@@ -42,7 +42,8 @@ class Model(NamedTuple):
     scores: tuple[float, ...]
 
 
-@lru_cache(500_000)
+# a worker keeps this cache while it serves later stages, at about 250 bytes a word
+@lru_cache(50_000)
 def spell(word: bytes) -> bytes:
     return hashlib.blake2b(word, digest_size=SPELLING).digest()
 

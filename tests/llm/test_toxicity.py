@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+from genrelens.llm import toxicity
 from genrelens.llm.toxicity import score_texts, train
 
 SCHEMA = "doc_id bigint, text string, toxic int, saving int"
@@ -30,3 +32,13 @@ def test_one_class_or_no_rows(spark):
     rows = spark.createDataFrame([(1, "a b", 0, 0), (2, "c", 0, 0)], SCHEMA)
     assert {r.predicted for r in score_texts(rows, train(rows)).collect()} == {0}
     assert [r.predicted for r in score_texts(rows, train(rows.limit(0))).collect()] == [0, 0]
+
+
+def test_spelling_many_words_keeps_little_memory():
+    toxicity.spell.cache_clear()
+    tracemalloc.start()
+    for i in range(200_000):
+        toxicity.spell(b"word%d" % i)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 20_000_000
