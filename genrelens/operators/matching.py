@@ -12,17 +12,18 @@ from genrelens.operators.profiles import top_per_group
 PROFILE_KEY = ["collection", "orientation", "genre"]
 
 
-def gaussian_matches(q_stats: DataFrame, profile: DataFrame) -> DataFrame:
+def gaussian_matches(q_stats: DataFrame, profile: DataFrame, then_by: list[str] | None = None) -> DataFrame:
     """Overlap of the query's and the profile's normal curve for every shared entity.
 
     The join on ``entity`` keeps entities on both sides only; an entity that
-    many queries name is spread over several tasks.
+    many queries name is spread over several tasks. ``then_by`` names the
+    columns that the matches are grouped by next, if any.
     """
     q = q_stats.select(
         "query_id", "entity", F.col("avg_sent").alias("tst_avg_sent"), F.col("std_match").alias("tst_std_sent")
     )
     p = profile.select(*PROFILE_KEY, "entity", "tfidf", "avg_sent", "std_sent")
-    joined = join_split(q, p, "entity", ["query_id"])
+    joined = join_split(q, p, "entity", ["query_id"], then_by=then_by)
     scored = with_gaussian_overlap(joined, "avg_sent", "std_sent", "tst_avg_sent", "tst_std_sent", "similarity")
     return scored.select(
         "query_id", *PROFILE_KEY, "entity", "tfidf", "avg_sent", "std_sent", "tst_avg_sent", "tst_std_sent",
@@ -38,11 +39,11 @@ def premerged_matches(pooled: DataFrame, profile: DataFrame) -> DataFrame:
     return gaussian_matches(q, profile)
 
 
-def histogram_matches(q_stats: DataFrame, profile: DataFrame) -> DataFrame:
+def histogram_matches(q_stats: DataFrame, profile: DataFrame, then_by: list[str] | None = None) -> DataFrame:
     """Smoothed weighted Jaccard of the two sentiment histograms for every shared entity."""
     q = q_stats.select("query_id", "entity", "tst_hist")
     p = profile.select(*PROFILE_KEY, "entity", "tfidf", "sent_hist")
-    return join_split(q, p, "entity", ["query_id"]).select(
+    return join_split(q, p, "entity", ["query_id"], then_by=then_by).select(
         "query_id", *PROFILE_KEY, "entity", "tfidf", "sent_hist", "tst_hist",
         weighted_jaccard("sent_hist", "tst_hist").alias("similarity"),
     )

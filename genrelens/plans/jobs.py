@@ -476,12 +476,12 @@ def _q_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.query_entity_stats(_query_mentions(spark, source_dir))
 
 
-def match_texts_gaussian(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.gaussian_matches(_q_stats(spark, source_dir), _profiles(spark, source_dir))
+def match_texts_gaussian(spark: SparkSession, source_dir: str, then_by: list[str] | None = None) -> DataFrame:
+    return X.gaussian_matches(_q_stats(spark, source_dir), _profiles(spark, source_dir), then_by)
 
 
-def match_texts_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.histogram_matches(_q_stats(spark, source_dir), _profiles(spark, source_dir))
+def match_texts_histogram(spark: SparkSession, source_dir: str, then_by: list[str] | None = None) -> DataFrame:
+    return X.histogram_matches(_q_stats(spark, source_dir), _profiles(spark, source_dir), then_by)
 
 
 def match_texts_premerged(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def weighted_match_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_orientations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.compare_orientations(match_texts_gaussian(spark, source_dir))
+    return X.compare_orientations(match_texts_gaussian(spark, source_dir, ["query_id", "collection", "genre", "entity"]))
 
 
 def orientation_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,6 +30,16 @@ def test_joined_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
     assert most_in_a_task(joined) < 40_000
 
 
+def test_joined_rows_are_dealt_by_what_groups_them_next(spark):
+    large = spark.range(400).select((F.col("id") % 4).alias("k"), F.col("id").alias("a"))
+    small = spark.range(400).select((F.col("id") % 4).alias("k"), F.col("id").alias("b"))
+    joined = join_split(large, small, "k", ["a"], rows_per_task=4_000, then_by=["b"])
+    tasks = joined.groupBy("b", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 40_000
+    assert len(tasks) == 400
+    assert len({r.task for r in tasks}) > 5
+
+
 def test_rows_are_dealt_by_their_number(spark):
     rows = spark.range(100_000, numPartitions=2)
     assert most_in_a_task(in_tasks(rows, 100_000, "id", rows_per_task=5_000)) < 7_000
