@@ -502,8 +502,8 @@ def orientation_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_match_entities(spark: SparkSession, source_dir: str, k: int = 100, method: str = "gaussian") -> DataFrame:
-    m = match_texts_histogram(spark, source_dir) if method == "histogram" else match_texts_gaussian(spark, source_dir)
-    return X.top_match_entities(m, k)
+    match = match_texts_histogram if method == "histogram" else match_texts_gaussian
+    return X.top_match_entities(match(spark, source_dir, ["query_id", *X.PROFILE_KEY]), k)
 
 
 # --- profile stores ------------------------------------------------------------------------------------
