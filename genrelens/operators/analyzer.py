@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genrelens.functions.text import entity_from_name, mention_sentiment
-from genrelens.operators.mentions import entity_lemmas, lemmatize
+from genrelens.operators.mentions import changed_lemmas, lemmatize
 from genrelens.session import path_exists
 
 Analyzer = Callable[[str], Iterable[tuple[str, float, float]]]
@@ -158,4 +158,4 @@ def analysed_mentions(analyses: DataFrame, keys: list[str], nouns: DataFrame, ex
     rows = analyses.select(*keys, F.posexplode("entities").alias("entity_pos", "e")).select(
         *keys, "entity_pos", F.col("e.name").alias("name"), entity_from_name("e.name").alias("entity"),
         mention_sentiment(F.col("e.score"), F.col("e.magnitude")).alias("sentiment"))
-    return lemmatize(rows, entity_lemmas(rows.select(F.col("entity").alias("form")), nouns, exceptions, rules))
+    return lemmatize(rows, changed_lemmas(nouns, exceptions, rules))

@@ -61,15 +61,6 @@ def mention_sentiments(entities: DataFrame) -> DataFrame:
     )
 
 
-def name_forms(entities: DataFrame) -> DataFrame:
-    """Distinct normalised forms of all entity names: a one-column scan, no join.
-
-    A superset of the forms of any selection of calls, so the lemma map is
-    computed once and independently of the current-call join.
-    """
-    return entities.select(entity_from_name("name").alias("form")).distinct()
-
-
 def entity_lemmas(
     forms: DataFrame, nouns: DataFrame, exceptions: DataFrame, rules: DataFrame, form: str = "form"
 ) -> DataFrame:
@@ -118,12 +109,29 @@ def entity_lemmas(
     )
 
 
+def changed_lemmas(nouns: DataFrame, exceptions: DataFrame, rules: DataFrame) -> DataFrame:
+    """``form, lemma`` of every form whose lemma is another word, derived from the dictionaries alone.
+
+    Such a form is an exception, or a noun with a rule's replacement at its
+    end put back to the suffix. So the map grows with the dictionaries and
+    not with the names that texts bring along.
+    """
+    n = F.length("lemma")
+    ends = nouns.select("lemma").distinct().select("lemma", F.explode(F.sequence(F.lit(0), n)).alias("k")).select(
+        F.col("lemma").substr(F.lit(1), n - F.col("k")).alias("stem"),
+        F.col("lemma").substr(n - F.col("k") + 1, F.col("k")).alias("replacement"),
+    )
+    by_rule = ends.join(rules.select("suffix", "replacement"), "replacement").select(F.concat("stem", "suffix").alias("form"))
+    forms = exceptions.select("form").unionByName(by_rule)
+    return entity_lemmas(forms, nouns, exceptions, rules).where(F.col("lemma") != F.col("form")).select("form", "lemma")
+
+
 def lemmatize(df: DataFrame, lemmas: DataFrame, column: str = "entity") -> DataFrame:
-    """Replace ``column`` by its lemma (a left join on the distinct forms).
+    """Replace ``column`` by its lemma; forms that ``lemmas`` does not hold are their own.
 
-    A few forms (``movie``, ``film``) carry a large share of all mentions, so
-    a shuffle join on the form would load one task with them; the map has
-    one row per distinct form and is broadcast when a count proves it small.
+    A few forms (``movies``, ``films``) carry a large share of all mentions, so
+    a shuffle join on the form would load one task with them; the map is as
+    small as the dictionaries and is broadcast when a count proves it.
     """
     lm = bounded_broadcast(
         lemmas.select(F.col("form").alias(column), F.col("lemma").alias("__lemma")), DICTIONARY_ROWS
@@ -160,7 +168,7 @@ def review_mentions(
     reviews = files.join(cur, "path").drop("path")
     rows = entity_rows(in_tasks(entities, entities.count(), "call_id"), reviews)
     if lemmas:
-        rows = lemmatize(rows, entity_lemmas(name_forms(entities), nouns, exceptions, rules))
+        rows = lemmatize(rows, changed_lemmas(nouns, exceptions, rules))
     cols = REVIEW_KEY + ["entity_pos", "name", "entity", "sentiment"]
     return rows.select(*cols, *(["call_id"] if with_call_id else []))
 
@@ -177,6 +185,5 @@ def query_mentions(
     texts = query_texts.select(*QUERY_TEXT_KEY).distinct()
     cur = current_calls(calls, QUERY_TEXT_KEY).join(texts, QUERY_TEXT_KEY)
     rows = entity_rows(entities, cur)
-    # query texts are few: lemmatise only their own forms
-    rows = lemmatize(rows, entity_lemmas(rows.select(F.col("entity").alias("form")), nouns, exceptions, rules))
+    rows = lemmatize(rows, changed_lemmas(nouns, exceptions, rules))
     return rows.select(*QUERY_TEXT_KEY, "entity_pos", "name", "entity", "sentiment")
