@@ -183,7 +183,8 @@ def query_mentions(
 ) -> DataFrame:
     """Mention rows of each listed query text's current analysis, with the review rules."""
     texts = query_texts.select(*QUERY_TEXT_KEY).distinct()
-    cur = current_calls(calls, QUERY_TEXT_KEY).join(texts, QUERY_TEXT_KEY)
+    # few calls are about query texts: the entity rows of all others need no shuffle
+    cur = bounded_broadcast(current_calls(calls, QUERY_TEXT_KEY).join(texts, QUERY_TEXT_KEY))
     rows = entity_rows(entities, cur)
     rows = lemmatize(rows, changed_lemmas(nouns, exceptions, rules))
     return rows.select(*QUERY_TEXT_KEY, "entity_pos", "name", "entity", "sentiment")

@@ -120,7 +120,9 @@ def upsert_reviews(spark: SparkSession, store: str, rows: DataFrame, reviews: Da
         new_rows = kept.unionByName(new_rows)
     # computed once; looking for emptied buckets reads the staged rows
     write_stage(new_rows, staging)
-    write_stage(with_emptied(spark.read.schema(new_rows.schema).parquet(staging), touched, I.STORE_KEY), store, I.STORE_KEY)
+    held = spark.read.schema(new_rows.schema).parquet(staging)
+    # clustered: else every task writes a file to every bucket
+    write_stage(with_emptied(held, touched, I.STORE_KEY), store, I.STORE_KEY, cluster=True)
     reviews.unpersist()
 
 
@@ -220,8 +222,9 @@ def ranking_updater(spark: SparkSession, tables, model, ranking_store: str, stat
             touched = touched.unionByName(new["query_texts"].select("query_id"))
         touched = touched.distinct().persist()
         texts = inputs.query_texts.join(touched, "query_id")
-        qm = M.query_mentions(texts, calls, raw.table("analyzer_entities"), tables.noun_index,
-                              tables.lemma_exceptions, tables.suffix_rules)
+        # ranking reads them several times
+        qm = checkpointed(M.query_mentions(texts, calls, raw.table("analyzer_entities"), tables.noun_index,
+                                           tables.lemma_exceptions, tables.suffix_rules))
         analysed = M.current_calls(calls, ["query_id", "text_no"]).join(
             texts.select("query_id", "text_no").distinct(), ["query_id", "text_no"]).select("query_id").distinct()
         ranks = C.classify(Q.query_entity_stats(qm), analysed, model)

@@ -72,3 +72,11 @@ def test_profiles_count_the_mentions_once(spark):
     rows = I.profiles_from_mentions(Labels, counted(mentions(spark, 0, 30).drop("call_id"), seen)).collect()
     assert [(r.genre, r.entity, r.tf) for r in rows] == [("NA", "plot", 30)]
     assert seen.value == 30
+
+
+def test_an_upsert_writes_few_files_to_a_bucket(spark, scratch):
+    rows = mentions(spark, 0, 20_000).repartition(32)
+    upsert_reviews(spark, f"{scratch}/store", rows, mentions(spark, 0, 20_000).select(*I.REVIEW), f"{scratch}/a")
+    held = I.read_mentions_store(spark, f"{scratch}/store")
+    assert held.count() == 20_000
+    assert len(held.inputFiles()) < 2 * I.MENTION_BUCKETS
